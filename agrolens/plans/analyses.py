@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from agrolens import constants as K
 from agrolens.functions.dates import year_month
-from agrolens.functions.numeric import pct_times_first, ratio
+from agrolens.functions.numeric import pct_times_first, ratio, rounded_mean
 from agrolens.operators.derive import band_of, period_of
 from agrolens.operators.joins import customer_activity, join_calendar
 from agrolens.operators.ordering import top_k
@@ -138,14 +138,13 @@ def device_health_of(readings: DataFrame) -> DataFrame:
     g = readings.groupBy("division_name").agg(
         F.count("*").alias("total_readings"),
         F.count_if("alert_flag").alias("alert_readings"),
-        F.avg("soil_moisture_pct").alias("_m"),
-        F.avg("soil_ph").alias("_p"),
+        rounded_mean("soil_moisture_pct", 1).alias("avg_soil_moisture_pct"),
+        rounded_mean("soil_ph", 2).alias("avg_soil_ph"),
     )
     return g.select(
         "division_name", "total_readings", "alert_readings",
         F.round(pct_times_first("alert_readings", "total_readings"), 2).alias("alert_rate_pct"),
-        F.round("_m", 1).alias("avg_soil_moisture_pct"),
-        F.round("_p", 2).alias("avg_soil_ph"),
+        "avg_soil_moisture_pct", "avg_soil_ph",
     ).orderBy(F.col("alert_rate_pct").desc())
 
 
@@ -157,11 +156,11 @@ def device_health(spark: SparkSession, base: str) -> DataFrame:
 def support_sla_of(tickets: DataFrame) -> DataFrame:
     t = tickets.withColumn("period", period_of("date", K.CUTOVER, K.SUPPORT_PERIODS))
     g = t.groupBy("category", "period").agg(
-        F.count("*").alias("tickets"), F.avg("resolution_time_hrs").alias("_r"), F.avg("csat_score").alias("_c")
+        F.count("*").alias("tickets"),
+        rounded_mean("resolution_time_hrs", 1).alias("avg_resolution_hrs"),
+        rounded_mean("csat_score", 2).alias("avg_csat"),
     )
-    return g.select(
-        "category", "period", "tickets", F.round("_r", 1).alias("avg_resolution_hrs"), F.round("_c", 2).alias("avg_csat")
-    ).orderBy("category", "period")
+    return g.orderBy("category", "period")
 
 
 def support_sla(spark: SparkSession, base: str) -> DataFrame:

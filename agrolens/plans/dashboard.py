@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agrolens import constants as K
 from agrolens.functions.dates import year_month
-from agrolens.functions.numeric import pct
+from agrolens.functions.numeric import pct, rounded_mean
 from agrolens.operators.derive import filter_selection
 from agrolens.operators.joins import dimension_grid, drill_across
 from agrolens.plans.analyses import top_districts_of
@@ -24,20 +24,13 @@ def _zero_money():
 
 def telemetry_monthly_of(readings: DataFrame) -> DataFrame:
     g = readings.groupBy(year_month("date").alias("year_month"), "division_name").agg(
-        F.avg("soil_moisture_pct").alias("_m"),
-        F.avg("soil_ph").alias("_p"),
-        F.avg("battery_pct").alias("_b"),
-        pct(F.count_if("alert_flag"), F.count("*")).alias("_a"),
+        rounded_mean("soil_moisture_pct", 1, half_even=True).alias("avg_soil_moisture_pct"),
+        rounded_mean("soil_ph", 2, half_even=True).alias("avg_soil_ph"),
+        rounded_mean("battery_pct", 1, half_even=True).alias("avg_battery_pct"),
+        F.bround(pct(F.count_if("alert_flag"), F.count("*")), 2).alias("alert_rate_pct"),
         F.count_distinct("device_id").alias("active_devices"),
     )
-    return g.select(
-        "year_month", "division_name",
-        F.bround("_m", 1).alias("avg_soil_moisture_pct"),
-        F.bround("_p", 2).alias("avg_soil_ph"),
-        F.bround("_b", 1).alias("avg_battery_pct"),
-        F.bround("_a", 2).alias("alert_rate_pct"),
-        "active_devices",
-    )
+    return g
 
 
 def telemetry_monthly(spark: SparkSession, base: str) -> DataFrame:

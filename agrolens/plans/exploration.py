@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agrolens import constants as K
 from agrolens.functions.dates import year_month
-from agrolens.functions.numeric import pct, ratio
+from agrolens.functions.numeric import exact_mean, pct, ratio
 from agrolens.operators.joins import join_calendar, unique_lookup
 from agrolens.operators.stats import welch_ttest as welch
 from agrolens.operators.windows import share_of_total
@@ -28,10 +28,10 @@ def before_after_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row: mean rate and sessions per day per period (2 places) and both lifts (1 place)."""
     t = join_calendar(traffic, calendar, "inner", ["period_flag"])
     per_period = t.groupBy("period_flag").agg(
-        F.avg("conversion_rate_pct").alias("rate"),
-        ratio(F.sum("sessions"), F.count_distinct("date")).alias("daily"),
+        exact_mean("conversion_rate_pct", 2).alias("rate"),
+        F.try_divide(F.sum("sessions").cast("decimal(38,0)"), F.count_distinct("date")).alias("daily"),
     )
-    pick = lambda label, c: F.max(F.when(F.col("period_flag") == label, F.bround(c, 2)))
+    pick = lambda label, c: F.max(F.when(F.col("period_flag") == label, F.bround(c, 2).cast("double")))
     row = per_period.agg(
         pick(PRE, F.col("rate")).alias("pre_avg_conversion_rate_pct"),
         pick(POST, F.col("rate")).alias("post_avg_conversion_rate_pct"),

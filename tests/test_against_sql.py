@@ -25,13 +25,23 @@ def find_query(name):
 SQL = oracle_queries()
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_query_matches_sql(spark, sf001, name):
-    df = find_query(name)(spark, sf001)
-    con = duckdb_views(sf001)
+def check(spark, folder, name):
+    df = find_query(name)(spark, folder)
+    con = duckdb_views(folder)
     res = con.execute(SQL[name])
     duck_cols = [d[0] for d in res.description]
     duck_rows = res.fetchall()
     assert df.columns == duck_cols
     diff = rows_equal([tuple(r) for r in df.collect()], duck_rows)
     assert diff == "", diff
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_sql(spark, sf001, name):
+    check(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_query_matches_sql_on_odd_rows(spark, odd, name):
+    """The copy of the tables with NULLs, repeated rows and repeated keys."""
+    check(spark, odd, name)
