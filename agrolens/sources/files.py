@@ -36,12 +36,21 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)
 
 
+# Marker the CSV parser substitutes for an unquoted empty field, which is then read as NULL; a quoted
+# empty field ("") stays an empty string. A private-use character never appears in business text.
+_NULL_MARK = "\ue000"
+
+
 def read_typed_csv(spark: SparkSession, path: str, schema: StructType = None) -> DataFrame:
     """Read a headered CSV with declared types; every column is text when no schema is given.
 
+    An unquoted empty field is NULL and a quoted empty field is an empty string, mirroring ``write_csv``.
     ``multiLine`` lets quoted fields hold line breaks.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+    reader = (
+        spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+        .option("nullValue", _NULL_MARK).option("emptyValue", "")
+    )
     if schema is None:
         return reader.option("inferSchema", "false").csv(path)
     return reader.schema(schema).csv(path)

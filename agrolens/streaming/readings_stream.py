@@ -107,17 +107,18 @@ def daily_alerts(curated: DataFrame) -> DataFrame:
     ).select("division_name", utc_date(F.col("day.start")).alias("date"), "readings", "alerts")
 
 
-def alert_stream_daily(spark: SparkSession, base: str) -> DataFrame:
-    """Daily readings and alerts per division from the telemetry stream.
+def daily_alerts_to_table(spark: SparkSession, feed_path: str, base: str, out: str,
+                          max_files_per_trigger: int = None, max_lateness: str = MAX_LATENESS) -> DataFrame:
+    """Run the daily alert stream over every not yet consumed feed file; returns all days seen so far.
 
-    Finalised days are appended to the daily table as the watermark passes them. The result is that
-    table plus the days still open in the state, which no more input can change once the feed has been
-    consumed.
+    Finalised days are appended to ``out/daily`` as the watermark passes them. The result is that table
+    plus the days still open in the aggregation state, which no more input can change once the feed has
+    been consumed.
     """
-    out = output_dir(spark, base, "alert_stream_daily")
     t = Tables(spark, base)
     owners = owner_snapshot(spark, base, f"{out}/owners")
-    curated = curate_stream(read_feed(spark, f"{base.rstrip('/')}/sensor_readings.parquet"), t.device_models, owners, t.division_ref)
+    feed = read_feed(spark, feed_path, max_files_per_trigger)
+    curated = curate_stream(feed, t.device_models, owners, t.division_ref, max_lateness)
     query = (
         daily_alerts(curated).writeStream.format("parquet")
         .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/daily")
@@ -130,3 +131,9 @@ def alert_stream_daily(spark: SparkSession, base: str) -> DataFrame:
         "division_name", "date", F.col("readings").cast("bigint"), F.col("alerts").cast("bigint"),
         F.bround(pct("alerts", "readings"), 2).alias("alert_rate_pct"),
     )
+
+
+def alert_stream_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Daily readings and alerts per division from the telemetry stream, each day final once closed."""
+    out = output_dir(spark, base, "alert_stream_daily")
+    return daily_alerts_to_table(spark, f"{base.rstrip('/')}/sensor_readings.parquet", base, out)
