@@ -244,15 +244,20 @@ def _with_month(df: DataFrame) -> DataFrame:
     return df.withColumn("year_month", year_month("date"))
 
 
-def dashboard_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the detail facts (partitioned by month) and the summary tables under one folder.
+class PublishedStar:
+    """The star as read back from a publication: facts come from the written files, not recomputed."""
 
-    Every dataset is written with overwrite, so a rerun replaces the previous publication. The returned
-    counts are read back from what was written.
-    """
-    star = Star(spark, base)
-    out = output_dir(spark, base, "dashboard_publish")
-    summaries = {
+    def __init__(self, star: Star, facts: dict):
+        self.raw = star.raw
+        self.sales = facts["fact_sales"]
+        self.traffic = facts["fact_web_traffic"]
+        self.readings = facts["fact_iot_readings"]
+        self.tickets = facts["fact_support_tickets"]
+
+
+def summaries_of(star) -> dict:
+    """The dashboard's summary tables, each small (bounded by months, divisions, models or channels)."""
+    return {
         "monthly_trend": monthly_trend_of(star),
         "division_summary": division_summary_of(star),
         "product_summary": product_summary_of(star.sales, star.raw.device_models),
@@ -261,16 +266,30 @@ def dashboard_publish(spark: SparkSession, base: str) -> DataFrame:
         "top_districts": top_districts_of(star.sales),
         "telemetry_monthly": telemetry_monthly_of(star.readings),
     }
-    results = []
+
+
+def dashboard_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the detail facts (partitioned by month) and the summary tables under one folder.
+
+    Facts are cleaned once and written with a rebalance on the month, so adaptive execution sizes the
+    files of each month (splitting a heavy month, merging light ones). The summaries are then computed
+    from the written facts instead of re-running the cleaning. Every dataset is written with overwrite,
+    so a rerun replaces the previous publication; the returned counts are read back from what was written.
+    """
+    star = Star(spark, base)
+    out = output_dir(spark, base, "dashboard_publish")
+    published, results = {}, []
     for name, fact in star.facts().items():
-        write_table(_with_month(fact), f"{out}/{name}", partition_by=["year_month"])
-        written = read_written(spark, f"{out}/{name}")
+        monthly = _with_month(fact)
+        write_table(monthly.hint("rebalance", "year_month"), f"{out}/{name}", partition_by=["year_month"])
+        written = spark.read.schema(monthly.schema).parquet(f"{out}/{name}")
+        published[name] = written.drop("year_month")
         results.append(written.agg(
             F.count("*").alias("n_rows"),
             (F.count_distinct("year_month") + F.max(F.col("year_month").isNull().cast("int"))).alias("n_partitions"),
         ).select(F.lit(name).alias("dataset"), "n_rows", F.col("n_partitions").cast("bigint")))
-    for name, df in summaries.items():
-        write_table(df, f"{out}/{name}")
+    for name, df in summaries_of(PublishedStar(star, published)).items():
+        write_table(df.coalesce(1), f"{out}/{name}")
         written = read_written(spark, f"{out}/{name}")
         results.append(written.agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows", F.lit(1).cast("bigint").alias("n_partitions")
