@@ -29,6 +29,19 @@ def attach_keys(df: DataFrame, dim: DataFrame, on, cols, broadcast: bool = False
     return df.join(F.broadcast(lookup) if broadcast else lookup, on, "left")
 
 
+def denormalize(fact: DataFrame, lookups) -> DataFrame:
+    """Copy dimension attributes onto fact rows by chained left lookups; row count is unchanged.
+
+    ``lookups`` holds (dimension, key, columns, broadcast) tuples applied in order, so a later lookup may
+    use a column an earlier one added. Broadcast only dimensions of fixed size; data-sized dimensions are
+    left to the planner (a broadcast when small, else a sort-merge join with skew splitting).
+    """
+    out = fact
+    for dim, key, cols, broadcast in lookups:
+        out = attach_keys(out, dim, key, cols, broadcast)
+    return out
+
+
 def customer_activity(customers: DataFrame, sales: DataFrame, signup_col: str = "signup_date") -> DataFrame:
     """Per customer: orders, revenue, and revenue in the signup calendar month; non-buyers are kept.
 

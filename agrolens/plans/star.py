@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from agrolens import constants as K
 from agrolens.functions.dates import utc_date
 from agrolens.operators.derive import band_of, build_calendar, classify_alerts, clip_values, has_sensor, mask_unsupported
-from agrolens.operators.joins import unique_lookup
+from agrolens.operators.joins import attach_keys, denormalize
 from agrolens.plans.cleaning_jobs import clean_customers, clean_sales, clean_traffic
+from agrolens.sources.catalog import load_tables
 from agrolens.sources.files import read_written, write_table
 from agrolens.sources.tables import Tables
 from agrolens.workspace import output_dir
@@ -27,11 +28,8 @@ def customer_keys(customers: DataFrame, districts: DataFrame, divisions: DataFra
     Both references are fixed-size tables reduced to one row per key, so the lookups are broadcast and
     never change the row count.
     """
-    by_pair = unique_lookup(districts, ["district_name", "division_name"], ["district_id"])
-    by_division = unique_lookup(divisions, ["division_name"], ["division_id"])
-    return customers.join(F.broadcast(by_pair), ["district_name", "division_name"], "left").join(
-        F.broadcast(by_division), "division_name", "left"
-    )
+    keyed = attach_keys(customers, districts, ["district_name", "division_name"], ["district_id"], broadcast=True)
+    return attach_keys(keyed, divisions, "division_name", ["division_id"], broadcast=True)
 
 
 def customer_dimension_of(customers_clean: DataFrame, districts: DataFrame, divisions: DataFrame) -> DataFrame:
@@ -62,15 +60,15 @@ def enrich_readings(unique: DataFrame, models: DataFrame, customers_clean: DataF
     execution splits. Works unchanged on a stream (stream-static joins).
     """
     caps = models.select("product_id", "device_model", has_sensor("sensors_included").alias("_npk"))
-    caps = unique_lookup(caps, ["product_id"], ["device_model", "_npk"])
-    r = unique.join(F.broadcast(caps), "product_id", "left")
+    r = attach_keys(unique, caps, "product_id", ["device_model", "_npk"], broadcast=True)
     r = mask_unsupported(r, F.col("_npk"))
     r = classify_alerts(r)
     r = clip_values(r)
     r = r.withColumn("date", utc_date("reading_ts"))
-    owners = customers_clean.select("customer_id", "division_name", "district_name")
-    r = r.join(owners, "customer_id", "left")
-    r = r.join(F.broadcast(unique_lookup(divisions, ["division_name"], ["division_id"])), "division_name", "left")
+    r = denormalize(r, [
+        (customers_clean, "customer_id", ["division_name", "district_name"], False),
+        (divisions, "division_name", ["division_id"], True),
+    ])
     return r.select(*READING_COLUMNS, *keep)
 
 
@@ -155,19 +153,7 @@ def star_load(spark: SparkSession, base: str) -> DataFrame:
     Each table is written as Parquet under the job folder and registered as an external table, replacing
     any table of the same name, so a rerun leaves the same tables. Sizes are counted from what was loaded.
     """
-    out = output_dir(spark, base, "star_load")
-    rows = []
-    for name, df in Star(spark, base).tables().items():
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        df.write.mode("overwrite").option("path", f"{out}/{name}").saveAsTable(name)
-        loaded = spark.table(name)
-        rows.append(loaded.agg(F.count("*").alias("n_rows")).select(
-            F.lit(name).alias("table"), F.col("n_rows").cast("bigint"), F.lit(len(loaded.columns)).cast("bigint").alias("n_cols")
-        ))
-    result = rows[0]
-    for r in rows[1:]:
-        result = result.unionByName(r)
-    return result
+    return load_tables(spark, Star(spark, base).tables(), output_dir(spark, base, "star_load"))
 
 
 # Which dimension filters which fact, and through which key.
