@@ -43,11 +43,14 @@ def impute_group_median(df: DataFrame, cols, by: str, suffix: str = "_missing")
 
 
 def repair_invalid(df: DataFrame, col: str, valid: Column, flag: str) -> DataFrame:
-    """Invalid values become missing; every missing value then takes the exact median of the valid ones."""
-    median = df.agg(F.median(F.when(valid & F.col(col).isNotNull(), F.col(col).cast("double"))).alias("_median"))
-    marked = df.withColumn(flag, F.col(col).isNotNull() & ~valid)
+    """Invalid values become missing; every missing value then takes the exact median of the valid ones.
+
+    The median is an uncorrelated scalar subquery: one aggregate job whose single value every task
+    receives, and which Catalyst drops entirely when ``col`` is not used downstream.
+    """
+    median = df.agg(F.median(F.when(valid & F.col(col).isNotNull(), F.col(col).cast("double")))).scalar()
     value = F.when(valid, F.col(col).cast("double"))
-    return marked.crossJoin(F.broadcast(median)).withColumn(col, F.coalesce(value, F.col("_median"))).drop("_median")
+    return df.withColumn(flag, F.col(col).isNotNull() & ~valid).withColumn(col, F.coalesce(value, median))
 
 
 def impute_from_lookup(df: DataFrame, col: str, lookup: DataFrame, key: Column, lookup_key: str, lookup_value: str) -> DataFrame:

@@ -22,41 +22,47 @@ def unique_lookup(dim: DataFrame, keys, values) -> DataFrame:
     return dim.groupBy(*keys).agg(*[F.min(v).alias(v) for v in values])
 
 
-def attach_keys(df: DataFrame, dim: DataFrame, on, cols, broadcast: bool = False) -> DataFrame:
-    """Left lookup of ``cols`` by a single or composite natural key; row count is unchanged."""
+def attach_keys(df: DataFrame, dim: DataFrame, on, cols, broadcast: bool = False, key_is_unique: bool = False) -> DataFrame:
+    """Left lookup of ``cols`` by a single or composite natural key; row count is unchanged.
+
+    The dimension is first reduced to one row per key, unless the caller knows the key is unique
+    (``key_is_unique``), which saves a shuffle of a large dimension.
+    """
     on = [on] if isinstance(on, str) else list(on)
-    lookup = unique_lookup(dim, on, cols)
+    lookup = dim.select(*on, *cols) if key_is_unique else unique_lookup(dim, on, cols)
     return df.join(F.broadcast(lookup) if broadcast else lookup, on, "left")
 
 
 def denormalize(fact: DataFrame, lookups) -> DataFrame:
     """Copy dimension attributes onto fact rows by chained left lookups; row count is unchanged.
 
-    ``lookups`` holds (dimension, key, columns, broadcast) tuples applied in order, so a later lookup may
-    use a column an earlier one added. Broadcast only dimensions of fixed size; data-sized dimensions are
-    left to the planner (a broadcast when small, else a sort-merge join with skew splitting).
+    ``lookups`` holds (dimension, key, columns, broadcast, key_is_unique) tuples applied in order, so a
+    later lookup may use a column an earlier one added. Broadcast only dimensions of fixed size;
+    data-sized dimensions are left to the planner (a broadcast when small, else a sort-merge join with
+    skew splitting).
     """
     out = fact
-    for dim, key, cols, broadcast in lookups:
-        out = attach_keys(out, dim, key, cols, broadcast)
+    for dim, key, cols, broadcast, key_is_unique in lookups:
+        out = attach_keys(out, dim, key, cols, broadcast, key_is_unique)
     return out
 
 
-def customer_activity(customers: DataFrame, sales: DataFrame, signup_col: str = "signup_date") -> DataFrame:
+def customer_activity(customers: DataFrame, sales: DataFrame, signup_col: str = "signup_date", keep=()) -> DataFrame:
     """Per customer: orders, revenue, and revenue in the signup calendar month; non-buyers are kept.
 
     Sales are first reduced to one row per customer and month (map-side combined, so a customer who
     orders very often costs no more than any other), and only then joined to the customers, so the join
-    is one-to-few on both sides. Sales of unknown customers drop out of the left join.
+    is one-to-few on both sides. Sales of unknown customers drop out of the left join. ``keep`` names
+    customer columns to carry through (for example a segment to group by afterwards).
     """
     monthly = (
         sales.groupBy("customer_id", year_month("date").alias("_ym"))
         .agg(F.count("*").alias("_n"), F.sum("total_amount_bdt").alias("_rev"))
     )
-    cust = customers.select("customer_id", year_month(signup_col).alias("signup_month"))
+    cust = customers.select("customer_id", year_month(signup_col).alias("signup_month"), *keep)
     joined = cust.join(monthly, "customer_id", "left")
     same = F.when(F.col("_ym") == F.col("signup_month"), F.col("_rev"))
-    return joined.groupBy("customer_id", "signup_month").agg(
+    return joined.groupBy("customer_id", "signup_month", *keep).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orders"),
         F.sum("_rev").alias("revenue_bdt"),
         F.coalesce(F.sum(same), F.lit(0).cast("decimal(28,2)")).cast("decimal(28,2)").alias("same_month_revenue_bdt"),

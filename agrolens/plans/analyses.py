@@ -109,8 +109,7 @@ def top_districts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _customer_value(customers: DataFrame, sales: DataFrame, by: str) -> DataFrame:
-    activity = customer_activity(customers, sales)
-    per_customer = customers.select("customer_id", by).join(activity.select("customer_id", "orders", "revenue_bdt"), "customer_id", "left")
+    per_customer = customer_activity(customers, sales, keep=(by,))
     return per_customer.groupBy(by).agg(
         F.count_distinct("customer_id").alias("customers"),
         F.sum("orders").cast("bigint").alias("orders"),

@@ -21,18 +21,13 @@ from agrolens.operators.derive import (
 from agrolens.operators.cleaning import drop_duplicate_rows
 from agrolens.operators.joins import join_calendar, unique_lookup
 from agrolens.operators.windows import assign_keys, first_qualifying
-from agrolens.plans.star import Star, customer_keys
+from agrolens.plans.star import Star, customer_keys, unique_readings
 from agrolens.sources.tables import Tables
 
 
-def unique_readings(raw: DataFrame) -> DataFrame:
-    """Resends share a reading_id and are copies, so one row per reading_id is kept."""
-    return raw.dropDuplicates(["reading_id"])
-
-
 def label_season(spark: SparkSession, base: str) -> DataFrame:
     """Farming season of every sensor reading, by the UTC date of its measurement."""
-    r = unique_readings(Tables(spark, base).sensor_readings).withColumn("date", utc_date("reading_ts"))
+    r = unique_readings(Tables(spark, base).sensor_readings, ["reading_id", "reading_ts"]).withColumn("date", utc_date("reading_ts"))
     return r.select("reading_id", "date", season_of("date").alias("agri_season"))
 
 
@@ -59,7 +54,7 @@ def order_amount_check(spark: SparkSession, base: str) -> DataFrame:
 
 def clip_readings(spark: SparkSession, base: str) -> DataFrame:
     """Every sensor measure clamped to its valid range and rounded half to even to its stored places."""
-    r = clip_values(unique_readings(Tables(spark, base).sensor_readings))
+    r = clip_values(unique_readings(Tables(spark, base).sensor_readings, ["reading_id", *K.READING_BOUNDS]))
     return r.select("reading_id", *K.READING_BOUNDS.keys())
 
 
@@ -67,13 +62,13 @@ def mask_unsupported_nutrients(spark: SparkSession, base: str) -> DataFrame:
     """Nutrient readings blanked for devices whose model has no nutrient sensor (or an unknown model)."""
     t = Tables(spark, base)
     caps = unique_lookup(t.device_models.select("product_id", has_sensor("sensors_included").alias("_npk")), ["product_id"], ["_npk"])
-    r = unique_readings(t.sensor_readings).join(F.broadcast(caps), "product_id", "left")
+    r = unique_readings(t.sensor_readings, ["reading_id", "product_id", *K.NUTRIENT_COLUMNS]).join(F.broadcast(caps), "product_id", "left")
     return mask_unsupported(r, F.col("_npk")).select("reading_id", "product_id", *K.NUTRIENT_COLUMNS)
 
 
 def classify_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Alert type of every raw reading by ordered threshold rules on unrounded values."""
-    r = unique_readings(Tables(spark, base).sensor_readings)
+    r = unique_readings(Tables(spark, base).sensor_readings, ["reading_id", "battery_pct", "soil_ph", "soil_moisture_pct"])
     t = alert_type_of()
     return r.select("reading_id", (t != F.lit(K.ALERT_NONE)).alias("alert_flag"), t.alias("alert_type"))
 

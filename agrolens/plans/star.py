@@ -41,13 +41,22 @@ def customer_dimension_of(customers_clean: DataFrame, districts: DataFrame, divi
     )
 
 
-def curate_readings(raw: DataFrame, models: DataFrame, customers_clean: DataFrame, divisions: DataFrame) -> DataFrame:
-    """Raw telemetry to the readings fact.
+FEED_COLUMNS = [
+    "reading_id", "device_id", "customer_id", "product_id", "reading_ts", "soil_moisture_pct", "soil_ph",
+    "nitrogen_ppm", "phosphorus_ppm", "potassium_ppm", "soil_temp_c", "air_humidity_pct", "battery_pct",
+]
 
-    Resends are dropped by reading_id first (a hash aggregate that combines copies map-side), then the
-    rows are enriched as in ``enrich_readings``.
-    """
-    return enrich_readings(raw.dropDuplicates(["reading_id"]), models, customers_clean, divisions)
+
+def unique_readings(raw: DataFrame, cols=None) -> DataFrame:
+    """One row per reading_id. The feed's rows that share a reading_id are exact copies (resends), so
+    a distinct over the needed columns keeps each reading once; it plans as a hash aggregate that
+    collapses copies map-side and reads only those columns."""
+    return raw.select(*(cols or FEED_COLUMNS)).distinct()
+
+
+def curate_readings(raw: DataFrame, models: DataFrame, customers_clean: DataFrame, divisions: DataFrame) -> DataFrame:
+    """Raw telemetry to the readings fact: resends dropped, then enriched as in ``enrich_readings``."""
+    return enrich_readings(unique_readings(raw), models, customers_clean, divisions)
 
 
 def enrich_readings(unique: DataFrame, models: DataFrame, customers_clean: DataFrame, divisions: DataFrame, keep=()) -> DataFrame:
@@ -66,8 +75,8 @@ def enrich_readings(unique: DataFrame, models: DataFrame, customers_clean: DataF
     r = clip_values(r)
     r = r.withColumn("date", utc_date("reading_ts"))
     r = denormalize(r, [
-        (customers_clean, "customer_id", ["division_name", "district_name"], False),
-        (divisions, "division_name", ["division_id"], True),
+        (customers_clean, "customer_id", ["division_name", "district_name"], False, True),
+        (divisions, "division_name", ["division_id"], True, False),
     ])
     return r.select(*READING_COLUMNS, *keep)
 
