@@ -74,8 +74,13 @@ NUTRIENT_COLUMNS = ("nitrogen_ppm", "phosphorus_ppm", "potassium_ppm")
 # Support ticket status that counts as resolved.
 STATUS_RESOLVED = "Resolved"
 
-# Day-first and ISO layouts accepted for raw order dates, tried in this order.
-ORDER_DATE_FORMATS = ("yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "d/M/yyyy")
+# Layouts accepted for raw order dates, tried in this order: ISO date, ISO date and time (the time is
+# dropped), day-first with optional leading zeros. Each comes with the text shape it can parse.
+ORDER_DATE_FORMATS = (
+    ("yyyy-MM-dd", r"^\d{4}-\d{2}-\d{2}$"),
+    ("yyyy-MM-dd HH:mm:ss", r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
+    ("d/M/yyyy", r"^\d{1,2}/\d{1,2}/\d{4}$"),
+)
 
 # Placeholder texts that raw exports use for a missing value.
 NULL_TOKENS = ("N/A", "")

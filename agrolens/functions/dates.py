@@ -30,9 +30,13 @@ def month_start(d) -> Column:
 
 
 def parse_mixed_dates(c, formats=ORDER_DATE_FORMATS) -> Column:
-    """First format that parses the stripped text; impossible dates and junk give NULL."""
+    """First (format, shape) whose shape matches the stripped text and whose format parses it.
+
+    Impossible dates (31/02/2025) and junk give NULL. Matching the shape first means a value is only
+    handed to the parsers that can read it, which keeps failed parses (costly) to impossible dates.
+    """
     s = strip_ws(c)
-    return F.coalesce(*[F.try_to_date(s, f) for f in formats])
+    return F.coalesce(*[F.when(s.rlike(shape), F.try_to_date(s, fmt)) for fmt, shape in formats])
 
 
 def date_lit(d: _dt.date) -> Column:

@@ -56,3 +56,16 @@ def rounded_mean(c, places: int, half_even: bool = False, scale: int = 3) -> Col
     """``exact_mean`` rounded to ``places`` (half to even or half away from zero), as a double."""
     rounder = F.bround if half_even else F.round
     return rounder(exact_mean(c, scale), places).cast("double")
+
+
+# Text shapes of a decimal number (optional sign, digits with an optional fraction, optional exponent)
+# and of an integer.
+NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+INTEGER_SHAPE = r"^[+-]?\d{1,18}$"
+
+
+def parse_number(text, to: str = "double") -> Column:
+    """Text read as a number when it has the shape of one, else NULL (no failed casts are attempted)."""
+    t = _col(text)
+    shape = INTEGER_SHAPE if to in ("bigint", "long", "int") else NUMBER_SHAPE
+    return F.when(t.rlike(shape), t.try_cast(to))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from agrolens.functions.numeric import parse_number
 from agrolens.functions.text import canonical_label, strip_ws, title_case
 
 
@@ -23,7 +24,7 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 def coerce_numeric(c) -> Column:
     """Trimmed text read as a double; empty, non-numeric and non-finite text gives NULL."""
-    x = strip_ws(c).try_cast("double")
+    x = parse_number(strip_ws(c), "double")
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 

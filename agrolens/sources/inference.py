@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.constants import NULL_TOKENS
+from agrolens.functions.numeric import parse_number
 from agrolens.sources.files import read_typed_csv
 
 
@@ -18,16 +19,20 @@ def _null_tokens(c: str, tokens) -> F.Column:
 
 
 def infer_types(df: DataFrame, date_cols=(), date_format: str = "yyyy-MM-dd") -> dict:
-    """Column -> Spark type name, from one pass over the text values."""
+    """Column -> Spark type name, from one pass over the text values.
+
+    Only the named ``date_cols`` are tried as dates: date parsing is costly on values that do not parse.
+    """
     checks = []
     for c in df.columns:
         v = F.col(c)
         checks += [
             F.count(v).alias(f"{c}__n"),
-            F.count(v.try_cast("bigint")).alias(f"{c}__long"),
-            F.count(v.try_cast("double")).alias(f"{c}__double"),
-            F.count(F.try_to_date(v, date_format)).alias(f"{c}__date"),
+            F.count(parse_number(v, "bigint")).alias(f"{c}__long"),
+            F.count(parse_number(v, "double")).alias(f"{c}__double"),
         ]
+        if c in date_cols:
+            checks.append(F.count(F.try_to_date(v, date_format)).alias(f"{c}__date"))
     counts = df.agg(*checks).first().asDict()
     types = {}
     for c in df.columns:
@@ -57,5 +62,5 @@ def read_inferred_csv(
         elif t == "string":
             out.append(F.col(c))
         else:
-            out.append(F.col(c).try_cast(t).alias(c))
+            out.append(parse_number(F.col(c), t).alias(c))
     return cleaned.select(*out)
