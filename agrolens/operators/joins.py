@@ -98,6 +98,25 @@ def drill_across(spine: DataFrame, summaries, key, fill=None) -> DataFrame:
     return joined.fillna(fill) if fill else joined
 
 
-def dimension_grid(*dims: DataFrame) -> DataFrame:
-    """Every combination of small, bounded dimension lists (calendar days, divisions, channels)."""
-    return reduce(lambda acc, d: acc.crossJoin(F.broadcast(d)), dims[1:], dims[0])
+def dimension_grid(spine: DataFrame, **members) -> DataFrame:
+    """Every row of ``spine`` repeated for every combination of the given member lists.
+
+    ``members`` maps a column name to the values of a small, fixed-size list (divisions of the reference
+    table, the seven channels). The lists are expanded with ``explode`` on each spine row, so the grid is
+    generated inside the spine's tasks without a join.
+    """
+    out = spine
+    for name, values in members.items():
+        out = out.withColumn(name, F.explode(F.array(*[F.lit(v) for v in values])))
+    return out
+
+
+def single_row(spark, *parts: DataFrame) -> DataFrame:
+    """Put the columns of several one-row aggregates side by side in one row.
+
+    The parts are stacked (each row carries only its own columns) and folded with ``first`` ignoring
+    NULLs, so every part runs once and no join is needed.
+    """
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    cols = [c for part in parts for c in part.columns]
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])

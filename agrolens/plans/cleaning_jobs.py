@@ -63,7 +63,7 @@ def clean_traffic(raw: DataFrame, channels=K.TRAFFIC_CHANNELS) -> Cleaned:
         F.count_if(F.col("_conv_fixed") & F.col("conversions").isNull()).alias("conv_u"),
         *[F.count_if(F.col(f"{c}_missing")).alias(f"{c}") for c in ENGAGEMENT],
         *[F.count_if(F.col(f"{c}_missing") & F.col(c).isNull()).alias(f"{c}_u") for c in ENGAGEMENT],
-    ).crossJoin(raw.agg(F.count("*").alias("rows_before")))
+    ).withColumn("rows_before", raw.agg(F.count("*")).scalar())
     counters = _counter_rows("web_traffic_export", stats, [
         ("rows_before", "rows_before", None),
         ("duplicate_rows_removed", "rows_before - rows_after", None),

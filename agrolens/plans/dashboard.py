@@ -11,7 +11,7 @@ from agrolens import constants as K
 from agrolens.functions.dates import year_month
 from agrolens.functions.numeric import pct, rounded_mean
 from agrolens.operators.derive import filter_selection
-from agrolens.operators.joins import dimension_grid, drill_across
+from agrolens.operators.joins import dimension_grid, drill_across, single_row
 from agrolens.plans.analyses import top_districts_of
 from agrolens.plans.star import Star
 from agrolens.sources.files import read_written, write_table
@@ -163,7 +163,7 @@ def kpi_cards_of(star: Star, division: str = "All") -> DataFrame:
         F.coalesce(F.sum("active_devices"), F.lit(0)).cast("bigint").alias("active_devices")
     )
     csat = filter_selection(star.tickets, "division_name", division).agg(F.avg("csat_score").alias("avg_csat"))
-    return sales.crossJoin(traffic).crossJoin(devices).crossJoin(csat)
+    return single_row(star.raw.spark, sales, traffic, devices, csat)
 
 
 def kpi_cards(spark: SparkSession, base: str, division: str = "All") -> DataFrame:
@@ -190,9 +190,9 @@ def distinct_members(spark: SparkSession, base: str) -> DataFrame:
 
 
 def traffic_grid_of(traffic: DataFrame, calendar: DataFrame, divisions: DataFrame, channels=K.TRAFFIC_CHANNELS) -> DataFrame:
-    spark = traffic.sparkSession
-    chans = spark.createDataFrame([(c,) for c in channels], "channel string")
-    grid = dimension_grid(calendar.select("date"), divisions.select("division_id").distinct(), chans)
+    """Dense date x division x channel grid. The division ids come from the fixed-size reference table."""
+    division_ids = sorted(r[0] for r in divisions.select("division_id").distinct().collect())
+    grid = dimension_grid(calendar.select("date"), division_id=division_ids, channel=list(channels))
     sums = traffic.groupBy("date", "division_id", "channel").agg(
         F.sum("sessions").alias("sessions"), F.sum("conversions").alias("conversions")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from agrolens import constants as K
 from agrolens.functions.dates import year_month
 from agrolens.functions.numeric import exact_mean, pct, ratio
-from agrolens.operators.joins import join_calendar, unique_lookup
+from agrolens.operators.joins import join_calendar, single_row, unique_lookup
 from agrolens.operators.stats import welch_ttest as welch
 from agrolens.operators.windows import share_of_total
 from agrolens.plans.star import Star
@@ -151,7 +151,7 @@ def kpi_summary_of(star: Star) -> DataFrame:
         F.bround(pct(F.count_if("alert_flag"), F.count("*")), 2).alias("pct_iot_readings_with_alert"),
     )
     tickets = star.tickets.agg(F.bround(F.avg("csat_score"), 2).alias("avg_csat_score"))
-    return lift.crossJoin(test).crossJoin(sales).crossJoin(readings).crossJoin(tickets)
+    return single_row(star.spark, lift, test, sales, readings, tickets)
 
 
 def kpi_summary_report(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from agrolens import constants as K
 from agrolens.functions.dates import date_lit, month_start, year_month
 from agrolens.functions.numeric import pct, ratio
+from agrolens.operators.joins import single_row
 from agrolens.operators.windows import calendar_growth, rank_members, year_to_date
 from agrolens.plans.analyses import district_totals
 from agrolens.plans.star import Star
@@ -97,7 +98,8 @@ def support_kpis(spark: SparkSession, base: str) -> DataFrame:
 def customer_kpis_of(customers: DataFrame, sales: DataFrame) -> DataFrame:
     n = customers.agg(F.count_distinct("customer_id").alias("total_customers"))
     rev = sales.agg(F.sum("total_amount_bdt").cast("decimal(28,2)").alias("total_revenue_bdt"))
-    return n.crossJoin(rev).withColumn("revenue_per_customer_bdt", ratio("total_revenue_bdt", "total_customers"))
+    both = single_row(customers.sparkSession, n, rev)
+    return both.withColumn("revenue_per_customer_bdt", ratio("total_revenue_bdt", "total_customers"))
 
 
 def customer_kpis(spark: SparkSession, base: str) -> DataFrame:
