@@ -1,6 +1,6 @@
 -- uses: clean_customers, clean_readings
 WITH g AS (
-  SELECT division_name, count(*) AS total_readings, count_if(alert_flag) AS alert_readings,
+  SELECT division_name, count(*) AS total_readings, CAST(count_if(alert_flag) AS BIGINT) AS alert_readings,
     sum(CAST(round(soil_moisture_pct * 1000) AS HUGEINT)) AS sm, count(soil_moisture_pct) AS nm,
     sum(CAST(round(soil_ph * 1000) AS HUGEINT)) AS sp, count(soil_ph) AS np
   FROM readings GROUP BY division_name

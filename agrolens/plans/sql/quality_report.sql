@@ -1,5 +1,5 @@
 -- uses: clean_traffic, clean_sales, clean_customers
-SELECT * FROM (
+SELECT dataset, metric, CAST(value AS BIGINT) AS value, CAST(unresolved AS BIGINT) AS unresolved FROM (
   SELECT 'web_traffic_export' AS dataset, 'rows_before' AS metric, (SELECT count(*) FROM traffic_export) AS value, CAST(NULL AS BIGINT) AS unresolved
   UNION ALL SELECT 'web_traffic_export', 'duplicate_rows_removed', (SELECT count(*) FROM traffic_export) - (SELECT count(*) FROM clean_traffic), NULL
   UNION ALL SELECT 'web_traffic_export', 'non_numeric_conversions_fixed', count_if(conv_fixed), count_if(conv_fixed AND conversions IS NULL) FROM clean_traffic

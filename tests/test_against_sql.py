@@ -24,6 +24,9 @@ def find_query(name):
 
 SQL = oracle_queries()
 
+# DuckDB type names of the Spark types that results use.
+DUCK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date", "BOOLEAN": "boolean", "INTEGER": "int"}
+
 
 def check(spark, folder, name):
     df = find_query(name)(spark, folder)
@@ -32,6 +35,8 @@ def check(spark, folder, name):
     duck_cols = [d[0] for d in res.description]
     duck_rows = res.fetchall()
     assert df.columns == duck_cols
+    duck_types = [DUCK_TYPES.get(r[1], r[1].lower().replace(" ", "")) for r in con.execute(f"DESCRIBE {SQL[name]}").fetchall()]
+    assert [t for _, t in df.dtypes] == duck_types
     diff = rows_equal([tuple(r) for r in df.collect()], duck_rows)
     assert diff == "", diff
 
