@@ -10,7 +10,7 @@ from tests.compare import duckdb_views, rows_equal
 MODULES = [
     "agrolens.plans.analyses", "agrolens.plans.cleaning_jobs", "agrolens.plans.dashboard",
     "agrolens.plans.derivations", "agrolens.plans.exploration", "agrolens.plans.exports",
-    "agrolens.plans.measures", "agrolens.plans.star", "agrolens.streaming.readings_stream",
+    "agrolens.plans.measures", "agrolens.plans.star", "agrolens.plans.telemetry_ops", "agrolens.streaming.readings_stream",
 ]
 
 

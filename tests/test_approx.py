@@ -36,3 +36,33 @@ def test_division_medians_rank_within_one_percent(spark, sf001):
             hi = n - values[::-1].index(m)
             middle = (n + 1) / 2
             assert min(abs(k - middle) for k in range(lo, hi + 1)) <= 0.01 * n
+
+
+def test_ingest_lateness_against_brute_force(spark):
+    import datetime as dt
+    import math
+
+    from agrolens.plans.telemetry_ops import ingest_lateness_of
+    from agrolens.schemas import SENSOR_READINGS
+
+    utc = dt.timezone.utc
+    rows = []
+    for i in range(400):
+        ts = dt.datetime(2025, 1 + (i % 3), 1 + (i % 27), 6, tzinfo=utc)
+        delay = dt.timedelta(hours=(i * 37) % 200 / 3.0)
+        rows.append((i, "D", "C", "P01", ts, ts + delay, None, None, None, None, None, None, None, None))
+    rows.append(rows[0])  # a resend, counted once
+    out = {r["year_month"]: r for r in ingest_lateness_of(spark.createDataFrame(rows, SENSOR_READINGS)).collect()}
+    by_month = {}
+    for r in rows[:-1]:
+        by_month.setdefault(r[4].strftime("%Y-%m"), []).append((r[5] - r[4]).total_seconds() / 3600)
+    assert set(out) == set(by_month)
+    for m, delays in by_month.items():
+        got = out[m]
+        assert got["readings"] == len(delays)
+        assert got["late_readings"] == sum(d > 24 for d in delays)
+        assert math.isclose(got["max_delay_hours"], max(delays))
+        ordered = sorted(delays)
+        assert got["p99_delay_hours"] in ordered
+        rank = ordered.index(got["p99_delay_hours"]) + 1
+        assert abs(rank - 0.99 * len(delays)) <= 0.01 * len(delays) + 1
