@@ -72,20 +72,25 @@ def first_qualifying(df: DataFrame, key: str, order, cols, where: Column = None)
 
 def assign_keys(
     df: DataFrame, order, prefix: str = "", width: int = 5, seq_col: str = "seq", key_col: str = "key",
-    num_partitions: int = None,
+    num_partitions: int = None, staging_path: str = None,
 ) -> DataFrame:
     """Gapless 1-based sequence numbers in a total order, and ``prefix`` + zero-padded keys.
 
     Rows are range-partitioned on the sort order (so one heavy leading value is split across tasks),
-    sorted within partitions and numbered locally. The numbered table is checkpointed to the shared
-    checkpoint folder, which fixes the numbering even if executors are lost; per-partition counts (one
-    row per partition) then give each partition's offset.
+    sorted within partitions and numbered locally. The numbered rows are then materialised, as a table
+    at ``staging_path`` or else as a checkpoint in the shared checkpoint folder, which fixes the
+    numbering even if executors are lost; per-partition counts (one row per partition) then give each
+    partition's offset.
     """
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     ranged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    ranged = ranged.checkpoint(eager=True)
+    if staging_path:
+        ranged.write.mode("overwrite").parquet(staging_path)
+        ranged = spark.read.parquet(staging_path)
+    else:
+        ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_part").agg(F.count("*").alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))

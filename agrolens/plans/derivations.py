@@ -23,6 +23,7 @@ from agrolens.operators.joins import join_calendar, unique_lookup
 from agrolens.operators.windows import assign_keys, first_qualifying
 from agrolens.plans.star import Star, customer_keys, unique_readings
 from agrolens.sources.tables import Tables
+from agrolens.workspace import output_dir
 
 
 def label_season(spark: SparkSession, base: str) -> DataFrame:
@@ -117,7 +118,8 @@ def order_key_assignment(spark: SparkSession, base: str) -> DataFrame:
     """Gapless sequence numbers and ``ORD``-prefixed keys for cleaned orders in date order (undated last)."""
     sales = Star(spark, base).sales.select("order_id", "date")
     order = [F.col("date").asc_nulls_last(), F.col("order_id").asc_nulls_last()]
-    keyed = assign_keys(sales, order, prefix="ORD", width=5, seq_col="seq", key_col="order_key")
+    staging = output_dir(spark, base, "order_key_assignment") + "/numbered"
+    keyed = assign_keys(sales, order, prefix="ORD", width=5, seq_col="seq", key_col="order_key", staging_path=staging)
     return keyed.select("order_id", "seq", "order_key")
 
 

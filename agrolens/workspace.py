@@ -1,8 +1,9 @@
 """Where jobs put the tables and reports they write.
 
-Outputs live under the shared folder that the cluster names in ``spark.checkpoint.dir``; this module
-never invents a machine-local folder. A stable sub-folder per input location keeps jobs over different
-inputs apart, and reruns over the same input replace their own earlier output.
+Outputs live under the shared folder that the cluster names in ``spark.checkpoint.dir``, or, when none
+is configured, under the catalog's warehouse folder (``spark.sql.warehouse.dir``), which is also shared
+by the cluster; this module never invents a machine-local folder. A stable sub-folder per input location
+keeps jobs over different inputs apart, and reruns over the same input replace their own earlier output.
 """
 
 import hashlib
@@ -18,7 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return root.rstrip("/")
 
 
