@@ -14,7 +14,8 @@ from agrolens.operators.derive import filter_selection
 from agrolens.operators.joins import dimension_grid, drill_across, single_row
 from agrolens.plans.analyses import top_districts_of
 from agrolens.plans.star import Star
-from agrolens.sources.files import read_written, write_table
+from agrolens.operators.ordering import append_batches
+from agrolens.sources.files import read_written, run_concurrently, write_table
 from agrolens.sources.tables import Tables
 from agrolens.workspace import output_dir
 
@@ -273,28 +274,35 @@ def dashboard_publish(spark: SparkSession, base: str) -> DataFrame:
 
     Facts are cleaned once and written with a rebalance on the month, so adaptive execution sizes the
     files of each month (splitting a heavy month, merging light ones). The summaries are then computed
-    from the written facts instead of re-running the cleaning. Every dataset is written with overwrite,
+    from the written facts instead of re-running the cleaning. Independent datasets are written
+    concurrently. Every dataset is written with overwrite,
     so a rerun replaces the previous publication; the returned counts are read back from what was written.
     """
     star = Star(spark, base)
     out = output_dir(spark, base, "dashboard_publish")
+    facts = {name: _with_month(fact) for name, fact in star.facts().items()}
+
+    def write_fact(name, monthly):
+        return lambda: write_table(monthly.hint("rebalance", "year_month"), f"{out}/{name}", partition_by=["year_month"])
+
+    run_concurrently({name: write_fact(name, df) for name, df in facts.items()})
     published, results = {}, []
-    for name, fact in star.facts().items():
-        monthly = _with_month(fact)
-        write_table(monthly.hint("rebalance", "year_month"), f"{out}/{name}", partition_by=["year_month"])
+    for name, monthly in facts.items():
         written = spark.read.schema(monthly.schema).parquet(f"{out}/{name}")
         published[name] = written.drop("year_month")
         results.append(written.agg(
             F.count("*").alias("n_rows"),
             (F.count_distinct("year_month") + F.max(F.col("year_month").isNull().cast("int"))).alias("n_partitions"),
         ).select(F.lit(name).alias("dataset"), "n_rows", F.col("n_partitions").cast("bigint")))
-    for name, df in summaries_of(PublishedStar(star, published)).items():
-        write_table(df.coalesce(1), f"{out}/{name}")
+    summaries = summaries_of(PublishedStar(star, published))
+
+    def write_summary(name, df):
+        return lambda: write_table(df.coalesce(1), f"{out}/{name}")
+
+    run_concurrently({name: write_summary(name, df) for name, df in summaries.items()})
+    for name in summaries:
         written = read_written(spark, f"{out}/{name}")
         results.append(written.agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows", F.lit(1).cast("bigint").alias("n_partitions")
         ))
-    result = results[0]
-    for r in results[1:]:
-        result = result.unionByName(r)
-    return result
+    return append_batches(*results)

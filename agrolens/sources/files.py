@@ -4,6 +4,8 @@ All writes replace earlier output at the same path (Spark's overwrite mode), so
 leaves the same files behind.
 """
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,3 +66,16 @@ def write_json_document(df: DataFrame, path: str) -> None:
 def write_json_text(doc: DataFrame, path: str, column: str = "value") -> None:
     """Write one prepared JSON string column as a single text document."""
     doc.select(F.col(column)).coalesce(1).write.mode("overwrite").text(path)
+
+
+def run_concurrently(tasks: dict, max_parallel: int = 4) -> dict:
+    """Run independent write jobs from a few threads so small jobs overlap on the cluster.
+
+    ``tasks`` maps a name to a function without arguments; returns name -> result. The first failure is
+    raised after all submitted jobs have finished.
+    """
+    if len(tasks) <= 1 or max_parallel <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
