@@ -11,10 +11,14 @@ def _cols(x):
 
 
 def row_growth(df: DataFrame, order: str, value: str, by=(), out: str = "growth_pct") -> DataFrame:
-    """% change on the previous existing row (gaps are skipped); NULL first or after a zero."""
+    """% change on the previous existing row, (value - previous) x 100 / previous; gaps are skipped.
+
+    NULL for the first row or after a zero. Run it over aggregated rows (months, divisions).
+    """
     w = Window.partitionBy(*_cols(by)).orderBy(order)
-    prev = F.lag(value).over(w)
-    return df.withColumn(out, ratio(F.col(value) - prev, prev) * F.lit(100.0))
+    v = F.col(value).cast("double")
+    prev = F.lag(v).over(w)
+    return df.withColumn(out, F.try_divide((v - prev) * F.lit(100.0), prev))
 
 
 def month_spine(df: DataFrame, month_col: str = "month") -> DataFrame:

@@ -5,7 +5,7 @@ Each is one grouped aggregate (partial, then final) over a cleaned fact, followe
 the aggregated rows. Roundings follow the reporting convention of each analysis: half away from zero.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens import constants as K
@@ -47,9 +47,8 @@ def monthly_revenue_growth_of(sales: DataFrame) -> DataFrame:
         .groupBy(year_month("date").alias("year_month"))
         .agg(F.sum("total_amount_bdt").alias("revenue_bdt"), F.count("*").alias("orders"))
     )
-    prev = F.lag(F.col("revenue_bdt").cast("double")).over(Window.orderBy("year_month"))
-    growth = F.try_divide((F.col("revenue_bdt").cast("double") - prev) * F.lit(100.0), prev)
-    return monthly.select("year_month", "revenue_bdt", "orders", F.round(growth, 1).alias("mom_growth_pct"))
+    growth = row_growth(monthly, "year_month", "revenue_bdt", out="_growth")
+    return growth.select("year_month", "revenue_bdt", "orders", F.round("_growth", 1).alias("mom_growth_pct"))
 
 
 def monthly_revenue_growth(spark: SparkSession, base: str) -> DataFrame:
@@ -207,9 +206,3 @@ def customer_order_activity(spark: SparkSession, base: str) -> DataFrame:
         "customer_id", "signup_month", "orders", F.col("revenue_bdt").cast("decimal(28,2)"), "same_month_revenue_bdt"
     )
 
-
-__all__ = [
-    "period_impact", "monthly_revenue_growth", "regional_sales", "product_mix", "top_districts",
-    "segment_value", "device_health", "support_sla", "signup_cohorts", "acquisition_value",
-    "customer_order_activity", "row_growth",
-]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from agrolens import constants as K
 from agrolens.functions.dates import year_month
-from agrolens.functions.numeric import exact_mean, pct, ratio
+from agrolens.functions.numeric import exact_mean, pct
 from agrolens.operators.joins import join_calendar, single_row, unique_lookup
 from agrolens.operators.stats import welch_ttest as welch
 from agrolens.operators.windows import share_of_total

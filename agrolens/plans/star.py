@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolens import constants as K
 from agrolens.functions.dates import utc_date
 from agrolens.operators.derive import band_of, build_calendar, classify_alerts, clip_values, has_sensor, mask_unsupported
 from agrolens.operators.joins import attach_keys, denormalize

@@ -274,3 +274,19 @@ def test_first_qualifying_breaks_ties_on_order_id(spark):
     df = spark.createDataFrame([("c1", D(2025, 1, 2), "O9"), ("c1", D(2025, 1, 2), "O3"), ("c1", D(2025, 1, 5), "O1")], "customer_id string, date date, order_id string")
     got = windows.first_qualifying(df, "customer_id", ["date", "order_id"], ["order_id", "date"]).first()
     assert got["order_id"] == "O3"
+
+
+def test_slice_star_reaches_only_related_facts(spark):
+    from agrolens.operators.joins import slice_star
+    from agrolens.plans.star import STAR_LINKS
+
+    products = spark.createDataFrame([("P01",), ("P03",)], "product_id string")
+    divisions = spark.createDataFrame([("D01",), ("D02",)], "division_id string")
+    sales = spark.createDataFrame([("P01", "D02"), ("P03", "D02"), ("P03", None)], "product_id string, division_id string")
+    traffic = spark.createDataFrame([("D01",), ("D02",), (None,)], "division_id string")
+    facts = {"fact_sales": sales, "fact_web_traffic": traffic}
+    dims = {"dim_product": products, "dim_division": divisions}
+    only_product = slice_star(facts, dims, {"dim_product": F.col("product_id") == "P03"}, STAR_LINKS)
+    assert only_product["fact_sales"].count() == 2 and only_product["fact_web_traffic"].count() == 3
+    both = slice_star(facts, dims, {"dim_product": F.col("product_id") == "P03", "dim_division": F.col("division_id") == "D02"}, STAR_LINKS)
+    assert both["fact_sales"].count() == 1 and both["fact_web_traffic"].count() == 1
