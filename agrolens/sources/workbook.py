@@ -11,10 +11,12 @@ import datetime as _dt
 import io
 import posixpath
 import re
+import sys
 import zipfile
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -115,6 +117,8 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns, patter
     Adds ``source_file`` and ``sheet_row`` (1-based row number in the sheet, header excluded). Workbooks
     without the sheet contribute no rows; columns missing from a sheet's header are NULL.
     """
+    # Ship this module's decoder with the tasks, so executors need only the standard library and pandas.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     columns = list(columns)
     schema = StructType(
         [StructField("source_file", StringType()), StructField("sheet_row", LongType())]
