@@ -25,7 +25,7 @@ def compose(name: str) -> str:
     return f"WITH {ctes}\n{rest}"
 
 
-def oracle_queries() -> dict:
+def sql_statements() -> dict:
     out = {}
     for entry in resources.files(__package__).iterdir():
         name = entry.name

@@ -4,7 +4,7 @@ import importlib
 
 import pytest
 
-from agrolens.plans.sql import oracle_queries
+from agrolens.plans.sql import sql_statements
 from tests.compare import duckdb_views, rows_equal
 
 MODULES = [
@@ -22,7 +22,7 @@ def find_query(name):
     raise LookupError(name)
 
 
-SQL = oracle_queries()
+SQL = sql_statements()
 
 # DuckDB type names of the Spark types that results use.
 DUCK_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "DATE": "date", "BOOLEAN": "boolean", "INTEGER": "int"}
