@@ -28,15 +28,18 @@ def coerce_numeric(c) -> Column:
     return F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
 
 
-def impute_group_median(df: DataFrame, cols, by: str, suffix: str = "_missing") -> DataFrame:
+def impute_group_median(df: DataFrame, cols, by: str, suffix: str = "_missing", few_groups: bool = False) -> DataFrame:
     """Fill NULLs of ``cols`` with the exact median of the column's values in the same ``by`` group.
 
     A NULL group key is a group of its own, present values never change, and a group without values
     stays NULL. Medians come from a grouped aggregate (partial, then final) whose buffer grows with the
-    distinct values per group, not the rows; the small per-group result is joined back on a null-safe key
-    and is broadcast at run time by adaptive execution.
+    distinct values per group, not the rows. The per-group result is joined back on a null-safe key;
+    with ``few_groups`` (the groups are members of a fixed dimension, such as divisions) it is broadcast,
+    so a large group never lands in one join task; otherwise the planner decides at run time.
     """
     medians = df.groupBy(F.col(by).alias("_grp")).agg(*[F.median(c).alias(f"_med_{c}") for c in cols])
+    if few_groups:
+        medians = F.broadcast(medians)
     joined = df.join(medians, df[by].eqNullSafe(medians["_grp"]), "left")
     filled = {c: F.coalesce(F.col(c), F.col(f"_med_{c}")) for c in cols}
     flags = {f"{c}{suffix}": F.col(c).isNull() for c in cols}

@@ -56,7 +56,8 @@ def clean_traffic(raw: DataFrame, channels=K.TRAFFIC_CHANNELS) -> Cleaned:
         "_conv_fixed": parsed.isNull(),
         "conversions": F.coalesce(parsed.try_cast("bigint"), estimate.try_cast("bigint")),
     })
-    filled = impute_group_median(repaired, ENGAGEMENT, "division_name")
+    # Groups are divisions, a fixed-size dimension, so the medians table is broadcast.
+    filled = impute_group_median(repaired, ENGAGEMENT, "division_name", few_groups=True)
     stats = filled.agg(
         F.count("*").alias("rows_after"),
         F.count_if(F.col("_conv_fixed")).alias("conv"),
