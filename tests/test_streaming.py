@@ -71,3 +71,15 @@ def test_daily_alerts_final_days_and_open_days(spark, sf001):
     assert got == {d0: (2, 1, 50.0), d0 + dt.timedelta(days=5): (1, 1, 100.0), d0 + dt.timedelta(days=60): (1, 0, 0.0)}
     emitted = spark.read.parquet(os.path.join(out, "daily"))
     assert emitted.filter(F.col("date") == d0).count() == 1
+
+
+def test_daily_alerts_rerun_adds_nothing(spark, sf001):
+    work = tempfile.mkdtemp(prefix="agrolens-daily2-", dir="/tmp")
+    feed = os.path.join(work, "feed")
+    _write_feed(spark, feed, "batch-0", [_reading(1, 0, 1, 0.1, 10.0), _reading(2, 50, 1, 0.1, 50.0)])
+    landing = _feed_files(spark, feed)
+    out = os.path.join(work, "out")
+    first = sorted(daily_alerts_to_table(spark, landing, sf001, out).collect())
+    again = sorted(daily_alerts_to_table(spark, landing, sf001, out).collect())
+    assert first == again and len(first) == 2
+    assert spark.read.parquet(os.path.join(out, "daily")).count() <= 2
