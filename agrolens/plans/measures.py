@@ -196,3 +196,20 @@ def district_revenue_rank_of(sales: DataFrame) -> DataFrame:
 def district_revenue_rank(spark: SparkSession, base: str) -> DataFrame:
     """Rank (district, division) pairs by revenue; same-named districts of different divisions rank separately."""
     return district_revenue_rank_of(Star(spark, base).sales)
+
+
+def ticket_backlog_of(tickets: DataFrame) -> DataFrame:
+    """Tickets opened per category and month by status, with the share still open (pending or escalated)."""
+    status = F.col("status")
+    g = kpi_set(tickets, ["category", year_month("date").alias("year_month")], {
+        "opened": F.count("*"),
+        "resolved": F.count_if(status == K.STATUS_RESOLVED),
+        "pending": F.count_if(status == "Pending"),
+        "escalated": F.count_if(status == "Escalated"),
+    })
+    return g.withColumn("open_share_pct", pct(F.col("pending") + F.col("escalated"), "opened"))
+
+
+def ticket_backlog(spark: SparkSession, base: str) -> DataFrame:
+    """Support backlog: tickets opened per category and month, how many are resolved, pending or escalated."""
+    return ticket_backlog_of(Star(spark, base).tickets)
