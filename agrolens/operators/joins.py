@@ -33,6 +33,27 @@ def attach_keys(df: DataFrame, dim: DataFrame, on, cols, broadcast: bool = False
     return df.join(F.broadcast(lookup) if broadcast else lookup, on, "left")
 
 
+def salted_lookup(fact: DataFrame, dim: DataFrame, key: str, cols, salt_of, buckets: int = 32) -> DataFrame:
+    """Left lookup by ``key`` that spreads every key over ``buckets`` join partitions.
+
+    Each fact row gets a salt from a hash of ``salt_of`` (a stable row identity, so a recomputed task
+    salts the same way) and the dimension's rows are repeated once per salt, so a key holding a large
+    share of the fact is split over ``buckets`` tasks. The dimension must have one row per key.
+    """
+    salt = F.pmod(F.xxhash64(F.col(salt_of) if isinstance(salt_of, str) else salt_of), F.lit(buckets))
+    salted_fact = fact.withColumn("_salt", salt)
+    salted_dim = dim.select(key, *cols).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
+    return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
+
+
+def adaptive_skew_handling(spark) -> bool:
+    """Whether adaptive execution will split skewed join partitions in this session."""
+    conf = spark.conf
+    return conf.get("spark.sql.adaptive.enabled", "true").lower() == "true" and conf.get(
+        "spark.sql.adaptive.skewJoin.enabled", "true"
+    ).lower() == "true"
+
+
 def denormalize(fact: DataFrame, lookups) -> DataFrame:
     """Copy dimension attributes onto fact rows by chained left lookups; row count is unchanged.
 

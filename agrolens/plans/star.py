@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from agrolens.functions.dates import utc_date
 from agrolens.operators.derive import band_of, build_calendar, classify_alerts, clip_values, has_sensor, mask_unsupported
-from agrolens.operators.joins import attach_keys, denormalize
+from agrolens.operators.joins import adaptive_skew_handling, attach_keys, denormalize, salted_lookup
 from agrolens.plans.cleaning_jobs import clean_customers, clean_sales, clean_traffic
 from agrolens.sources.catalog import load_tables
 from agrolens.sources.files import read_written, write_table
@@ -65,7 +65,8 @@ def enrich_readings(unique: DataFrame, models: DataFrame, customers_clean: DataF
     values, then values are clamped and rounded. Owner geography comes from the cleaned customers; that
     join is left to the planner, which broadcasts a small customer table and otherwise uses a sort-merge
     join whose skewed partitions (a demonstration station owning a large share of rows) adaptive
-    execution splits. Works unchanged on a stream (stream-static joins).
+    execution splits; when the session has adaptive skew splitting off, the lookup is salted instead.
+    Works unchanged on a stream (stream-static joins).
     """
     caps = models.select("product_id", "device_model", has_sensor("sensors_included").alias("_npk"))
     r = attach_keys(unique, caps, "product_id", ["device_model", "_npk"], broadcast=True)
@@ -73,10 +74,14 @@ def enrich_readings(unique: DataFrame, models: DataFrame, customers_clean: DataF
     r = classify_alerts(r)
     r = clip_values(r)
     r = r.withColumn("date", utc_date("reading_ts"))
-    r = denormalize(r, [
-        (customers_clean, "customer_id", ["division_name", "district_name"], False, True),
-        (divisions, "division_name", ["division_id"], True, False),
-    ])
+    owner_cols = ["division_name", "district_name"]
+    division_ids = (divisions, "division_name", ["division_id"], True, False)
+    if adaptive_skew_handling(unique.sparkSession) or unique.isStreaming:
+        r = denormalize(r, [(customers_clean, "customer_id", owner_cols, False, True), division_ids])
+    else:
+        # Without adaptive skew splitting, salt the owner lookup so one owner's readings spread over tasks.
+        r = salted_lookup(r, customers_clean, "customer_id", owner_cols, salt_of="reading_id")
+        r = denormalize(r, [division_ids])
     return r.select(*READING_COLUMNS, *keep)
 
 

@@ -290,3 +290,16 @@ def test_slice_star_reaches_only_related_facts(spark):
     assert only_product["fact_sales"].count() == 2 and only_product["fact_web_traffic"].count() == 3
     both = slice_star(facts, dims, {"dim_product": F.col("product_id") == "P03", "dim_division": F.col("division_id") == "D02"}, STAR_LINKS)
     assert both["fact_sales"].count() == 1 and both["fact_web_traffic"].count() == 1
+
+
+def test_salted_owner_lookup_gives_the_same_readings(spark, sf001):
+    from agrolens.plans.star import Star
+
+    expected = sorted(Star(spark, sf001).readings.collect())
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        salted = Star(spark, sf001).readings
+        assert "xxhash64" in salted._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(salted.collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
