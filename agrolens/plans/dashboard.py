@@ -172,6 +172,35 @@ def kpi_cards(spark: SparkSession, base: str, division: str = "All") -> DataFram
     return kpi_cards_of(Star(spark, base), division)
 
 
+def kpi_cards_by_division_of(star: Star) -> DataFrame:
+    """The six headline cards for every reference division at once, as ``kpi_cards`` gives for one.
+
+    Each fact is aggregated by division first and the aggregates are lined up on the division list.
+    """
+    spine = star.raw.division_ref.select("division_name").distinct()
+    sales = star.sales.groupBy("division_name").agg(
+        F.sum("total_amount_bdt").cast("decimal(28,2)").alias("total_revenue_bdt"), F.sum("quantity").alias("units_sold")
+    )
+    traffic = star.traffic.groupBy("division_name").agg(F.sum("sessions").alias("_s"), F.sum("conversions").alias("_c"))
+    tm = telemetry_monthly_of(star.readings)
+    latest = latest_sales_month(star.sales)
+    devices = tm.join(F.broadcast(latest), tm["year_month"] == latest["latest_month"]).groupBy("division_name").agg(
+        F.sum("active_devices").alias("_d")
+    )
+    csat = star.tickets.groupBy("division_name").agg(F.avg("csat_score").alias("avg_csat"))
+    t = drill_across(spine, [sales, traffic, devices, csat], "division_name")
+    return t.select(
+        "division_name", "total_revenue_bdt", "units_sold", pct("_c", "_s").alias("conversion_rate_pct"),
+        F.col("_s").cast("bigint").alias("total_sessions"), F.coalesce("_d", F.lit(0)).cast("bigint").alias("active_devices"),
+        "avg_csat",
+    )
+
+
+def kpi_cards_by_division(spark: SparkSession, base: str) -> DataFrame:
+    """Headline dashboard cards for every division, one row per division of the reference table."""
+    return kpi_cards_by_division_of(Star(spark, base))
+
+
 def distinct_members_of(star: Star) -> DataFrame:
     months = sales_months(star.sales).select(F.lit("month").alias("member_type"), F.col("year_month").alias("member"))
     cats = star.tickets.select(F.lit("category").alias("member_type"), F.col("category").alias("member")).distinct()

@@ -303,3 +303,16 @@ def test_salted_owner_lookup_gives_the_same_readings(spark, sf001):
         assert sorted(salted.collect()) == expected
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_cards_by_division_equal_filtered_cards(spark, sf001):
+    from agrolens.plans.dashboard import kpi_cards_by_division_of, kpi_cards_of
+    from agrolens.plans.star import Star
+
+    star = Star(spark, sf001)
+    table = {r["division_name"]: r for r in kpi_cards_by_division_of(star).collect()}
+    for name in table:
+        one = kpi_cards_of(star, name).first().asDict()
+        row = table[name].asDict()
+        row.pop("division_name")
+        assert row == one
