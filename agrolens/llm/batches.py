@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_WORD = np.ones(256, dtype=bool)
@@ -72,6 +74,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def with_columns_of_texts(docs: DataFrame, text: str, add: Callable[[pa.Array], list[pa.Array]], schema: str) -> DataFrame:
+    """``docs`` as the struct column ``row`` beside the columns of ``schema``, which ``add`` makes from the texts.
+
+    The rows stay where they are: nothing is shuffled, and no column of ``docs`` can clash with a new one.
+    """
+    at, types = docs.columns.index(text), ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema)
+    names = [part.split()[0] for part in schema.split(",")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(0)
+            texts = pa.RecordBatch.from_arrays([rows, rows.flatten()[at]], ["row", "text"])
+            for block in text_blocks(iter([texts]), "text"):
+                yield pa.RecordBatch.from_arrays([block.column("row"), *add(block.column("text"))], ["row", *names])
+
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")).mapInArrow(run, f"row struct<{types}>, {schema}")
+
+
 _BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
