@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _IS_WORD = np.ones(256, dtype=bool)
@@ -80,7 +81,7 @@ def with_columns_of_texts(docs: DataFrame, text: str, add: Callable[[pa.Array],
     The rows stay where they are: nothing is shuffled, and no column of ``docs`` can clash with a new one.
     """
     at, types = docs.columns.index(text), ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema)
-    names = [part.split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
