@@ -209,6 +209,7 @@ def personal_data_spans(spark, folder: str) -> DataFrame:
     """Personal data of every document: counts by kind, all spans, and a digest of the plain ones."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     found = find_personal_data(docs).select("row.doc_id", "spans")
-    counts = [F.size(F.filter("spans", lambda x, k=kind: x["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.transform("spans", lambda x: x["kind"])
+    counts = [(F.size("spans") - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
     plain = F.filter("spans", lambda x: ~x["disguised"])
     return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

@@ -1,5 +1,6 @@
 """Personal data: plain patterns against a direct search, disguises, and redaction. All data here is made up."""
 
+import hashlib
 import random
 import re
 
@@ -63,3 +64,13 @@ def test_tables_with_odd_rows(spark):
     assert sorted((r.doc_id, r.text, r.spans) for r in clean.where("doc_id in (2, 3)").collect()) == [(2, "", 2)] + 2 * [(3, "to [email] and [ip].", 3)]
     assert clean.where("doc_id = 1").first().text is None
     assert personal.find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_counts_and_digests_of_documents(spark, tmp_path):
+    rows = [(1, "ann@example.com 10.0.0.1, bob (at) example (dot) com"), (2, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r.doc_id: r for r in personal.personal_data_spans(spark, str(tmp_path)).collect()}
+    assert (got[1].n_email, got[1].n_ip, got[1].n_card, got[1].n_phone) == (2, 1, 0, 0)
+    assert got[1].spans == "email:0:15,ip:16:24,email:26:52"
+    assert got[1].base_sha256 == hashlib.sha256(b"email:0:15,ip:16:24").hexdigest()
+    assert got[2].spans == "" and got[2].base_sha256 == hashlib.sha256(b"").hexdigest() and got[2].n_email == 0
