@@ -2,12 +2,23 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.llm.staging import checkpointed
 
 
+def one_of_each_group(group: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """One item of each group among ``linked`` (row numbers of ``group``); then all these groups become one.
+
+    Links to the items returned connect the same things as links to all of ``linked``."""
+    labels, first = np.unique(group[linked], return_index=True)
+    if len(labels) > 1:
+        group[np.isin(group, labels)] = labels[0]
+    return linked[first]
+
+
 def _state(links: DataFrame) -> tuple:
     row = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
     return tuple(row)

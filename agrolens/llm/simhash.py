@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.llm.batches import raw_texts, sections, text_blocks
-from agrolens.llm.links import components
+from agrolens.llm.links import components, one_of_each_group
 from agrolens.llm.staging import staged
 
 SEED = 42
@@ -118,10 +118,9 @@ def _links_at_anchor(group: np.ndarray, distance: int) -> list[np.ndarray]:
     for i in range(1, len(group)):
         near = np.flatnonzero(np.bitwise_count(group[:i] ^ group[i]) <= distance)
         if len(near):
-            roots, first = np.unique(label[near], return_index=True)
-            label[:i][np.isin(label[:i], roots)] = roots[0]
-            label[i] = roots[0]
-            out.append(np.stack([np.full(len(first), group[i]), group[near[first]]], axis=1))
+            first = one_of_each_group(label, near)
+            label[i] = label[near[0]]
+            out.append(np.stack([np.full(len(first), group[i]), group[first]], axis=1))
     return out
 
 
