@@ -75,15 +75,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def with_columns_of_texts(docs: DataFrame, text: str, add: Callable[[pa.Array], list[pa.Array]], schema: str) -> DataFrame:
-    """``docs`` as the struct column ``row`` beside the columns of ``schema``, which ``add`` makes from the texts.
+def with_columns_of_texts(docs: DataFrame, text: str, prepare: Callable[[], Callable[[pa.Array], list[pa.Array]]], schema: str) -> DataFrame:
+    """``docs`` as the struct column ``row`` beside the columns of ``schema``, made from the texts.
 
-    The rows stay where they are: nothing is shuffled, and no column of ``docs`` can clash with a new one.
+    ``prepare`` is called once in each task and returns the function that makes the columns. The rows stay where they are: nothing is shuffled, and no column of ``docs`` can clash with a new one.
     """
     at, types = docs.columns.index(text), ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in docs.schema)
     names = StructType.fromDDL(schema).names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        add = prepare()
         for batch in batches:
             rows = batch.column(0)
             texts = pa.RecordBatch.from_arrays([rows, rows.flatten()[at]], ["row", "text"])

@@ -9,14 +9,16 @@ not accepted, though its best guess is still given (among equals, the language w
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agrolens.llm.batches import raw_texts, with_columns_of_texts
+from agrolens.llm.batches import with_columns_of_texts
 
 UNDETERMINED = "und"
 #: A text is encoded in pieces of so many bytes, so that the dictionary keeps its weight in long texts.
@@ -73,28 +75,27 @@ def identify(docs: DataFrame, profiles: list[Profile], text: str = "text", close
     within which a text is encoded again.
     """
 
-    def add(texts: pa.Array) -> list[pa.Array]:
+    def order(pieces: list[bytes], encoders: list) -> list[tuple[int, int]]:
+        return sorted((sum(len(encoder.compress(piece)) for piece in pieces), i) for i, encoder in enumerate(encoders))
+
+    def prepare() -> Callable[[pa.Array], list[pa.Array]]:
         known = [*profiles, Profile("", b" " * 8, 0)] if len(profiles) == 1 else profiles
         fast = _encoders(known, window_log=17, chain_log=14, hash_log=15, search_log=1, min_match=5, strategy=zstandard.STRATEGY_FAST)
         strong = _encoders(known, window_log=17, chain_log=17, hash_log=17, search_log=7, min_match=3, target_length=256, strategy=zstandard.STRATEGY_BTULTRA2)
 
-        def order(pieces: list[bytes], encoders: list) -> list[tuple[int, int]]:
-            return sorted((sum(len(encoder.compress(piece)) for piece in pieces), i) for i, encoder in enumerate(encoders))
-
-        out: list[tuple[str, float, bool]] = []
-        for raw in raw_texts(texts):
-            letters = _letters(decoded := raw.decode())
-            if not known or not any(map(str.isalpha, decoded)):
-                out.append((UNDETERMINED, 0.0, False))
-                continue
+        def judge(text: str) -> tuple[str, float, bool]:
+            if not known or not any(map(str.isalpha, text)):
+                return UNDETERMINED, 0.0, False
+            letters = _letters(text)
             pieces = [letters[i : i + PIECE] for i in range(0, len(letters), PIECE)]
             (best, i), (second, _), *_ = order(pieces, fast)
             if second - best < close * second + 4:
                 (best, i), (second, _), *_ = order([FILLER + piece for piece in pieces], strong)
-            out.append((known[i].language or profiles[0].language, (second - best) / second, second - best >= min_margin))
-        return [pa.array(column, kind) for column, kind in zip(zip(*out), (pa.string(), pa.float64(), pa.bool_()))]
+            return known[i].language or profiles[0].language, (second - best) / second, second - best >= min_margin
+
+        return lambda texts: [pa.array(column, kind) for column, kind in zip(zip(*map(judge, pc.fill_null(texts, "").to_pylist())), (pa.string(), pa.float64(), pa.bool_()))]
 
-    return with_columns_of_texts(docs, text, add, "lang_pred string, score double, accepted boolean")
+    return with_columns_of_texts(docs, text, prepare, "lang_pred string, score double, accepted boolean")
 
 
 def language_identification(spark, folder: str) -> DataFrame:

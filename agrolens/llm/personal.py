@@ -179,7 +179,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     def add(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([[x._asdict() for x in spans(t)] for t in pc.fill_null(texts, "").to_pylist()], kind)]
 
-    return with_columns_of_texts(docs, text, add, "spans array<struct<kind:string,start:bigint,end:bigint,disguised:boolean>>")
+    return with_columns_of_texts(docs, text, lambda: add, "spans array<struct<kind:string,start:bigint,end:bigint,disguised:boolean>>")
 
 
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -197,7 +197,7 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
             out.append("".join(pieces) + t[done:] if pieces else t)
         return [pa.array(out, pa.string())]
 
-    found = with_columns_of_texts(docs, text, add, f"redacted {kind}")
+    found = with_columns_of_texts(docs, text, lambda: add, f"redacted {kind}")
     return found.select(*(F.col("redacted").alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns))
 
 
