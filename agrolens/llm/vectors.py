@@ -22,6 +22,8 @@ from agrolens.llm.staging import staged
 
 #: Allowance for rounding in the search; what it finds is then decided in double precision.
 SLACK = 1e-5
+#: So many vectors of a box are compared at once, for the distances to stay in the processor's cache.
+TILE = 2048
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -109,9 +111,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, blocks: int = 4,
                 if not keys[start][3]:
                     held.append(part)
                 elif held:
-                    home = home or _Home(held, turns, width, budget - SLACK / 2, threshold)
+                    home = home or _Home(held, turns, place[0], width, budget - SLACK / 2, threshold)
                     for i in range(0, len(part), 256):
-                        yield from home.links(part.slice(i, 256), place[0])
+                        yield from home.links(part.slice(i, 256))
 
     spread_schema = f"block int, box int, part bigint, visits boolean, vector {distinct.schema['vector'].dataType.simpleString()}, first_key bigint, copies bigint"
     met = distinct.mapInArrow(spread, spread_schema).repartition("block", "box", "part").sortWithinPartitions("block", "box", "part", "visits")
@@ -128,26 +130,29 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.9, blocks: int = 4,
 class _Home:
     """The vectors that lie in one box, ready to be compared with those within reach."""
 
-    def __init__(self, held: list[pa.RecordBatch], turns: list[np.ndarray], width: int, budget: float, threshold: float):
+    def __init__(self, held: list[pa.RecordBatch], turns: list[np.ndarray], block: int, width: int, budget: float, threshold: float):
         table = pa.Table.from_batches(held).combine_chunks()
         self.unit = _matrix(table.column("vector").combine_chunks(), width)
         self.keys, self.copies = (table.column(c).to_numpy() for c in ("first_key", "copies"))
-        self.turns, self.width, self.budget, self.threshold = turns, width, budget, threshold
+        self.turns, self.block, self.width, self.budget, self.threshold = turns, block, width, budget, threshold
         self.group = np.arange(len(self.keys))
-        self.near: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        turned = self.unit @ turns[block]
+        #: With these two rows added, one matrix product gives the squared distances within the block.
+        self.near = np.column_stack([turned, (turned**2).sum(axis=1), np.ones(len(turned))]).astype(np.float32).T.copy()
 
-    def links(self, visitors: pa.RecordBatch, block: int) -> Iterator[pa.RecordBatch]:
+    def links(self, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """(visitor, a linked vector of each group it joins, number of linked rows, on the visitor's first row).
 
         A pair is counted in the first block in which it is within budget, and there alone."""
-        if block not in self.near:
-            turned = (self.unit @ self.turns[block]).astype(np.float32)
-            self.near = {block: (turned, (turned**2).sum(axis=1))}
-        turned, squares = self.near[block]
         unit, keys = _matrix(visitors.column("vector"), self.width), visitors.column("first_key").to_numpy()
-        there = (unit @ self.turns[block]).astype(np.float32)
-        apart = squares - 2 * (there @ turned.T) + (there**2).sum(axis=1)[:, None]
-        who, whom = np.nonzero(apart <= self.budget + SLACK)
+        there = unit @ self.turns[self.block]
+        there = np.column_stack([-2 * there, np.ones(len(there)), (there**2).sum(axis=1)]).astype(np.float32)
+        found = []
+        for start in range(0, len(self.keys), TILE):
+            apart = there @ self.near[:, start : start + TILE]
+            near = np.flatnonzero(apart <= self.budget + SLACK)
+            found.append(np.stack([near // apart.shape[1], near % apart.shape[1] + start]))
+        who, whom = np.concatenate(found, axis=1)
         keep = keys[who] != self.keys[whom]
         who, whom = who[keep], whom[keep]
         links = []
@@ -156,7 +161,7 @@ class _Home:
             mates = mates[self.unit[mates] @ unit[i] >= self.threshold]
             gap = self.unit[mates] - unit[i]
             within = np.stack([((gap @ turn) ** 2).sum(axis=1) <= self.budget for turn in self.turns], axis=1)
-            mates = mates[np.argmax(within, axis=1) == block]
+            mates = mates[np.argmax(within, axis=1) == self.block]
             if len(mates):
                 joined = one_of_each_group(self.group, mates)
                 counts = [int(self.copies[mates].sum())] + [0] * (len(joined) - 1)
