@@ -106,8 +106,13 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)[:n]
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the ranges [start, end) of ``values``: equal for equal content wherever it stands."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the byte spans [start, end): equal for equal bytes wherever they stand."""
-    sums = np.zeros(len(text) + 1, dtype=np.uint64)
-    np.cumsum(_BYTES[text] * powers(_BASE, len(text)), out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(text) + 1)[starts] + (ends - starts).astype(np.uint64))
+    """``range_hashes`` of bytes."""
+    return range_hashes(_BYTES[text], starts, ends)
