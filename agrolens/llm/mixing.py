@@ -43,14 +43,15 @@ def _style() -> Column:
     )
 
 
-def learn_domains(labelled: DataFrame, signals: int = 300, sample_rows: int = 20000, key: str = "doc_id", text: str = "text", domain: str = "domain") -> Classifier:
-    """Learn from at most ``sample_rows`` labelled documents (those with the smallest hashes of their keys).
+def learn_domains(docs: DataFrame, labels: DataFrame, signals: int = 300, sample_rows: int = 20000, key: str = "doc_id", text: str = "text") -> Classifier:
+    """Learn from ``labels`` (key, domain), of which at most ``sample_rows`` are used: those with the smallest
+    hashes of their keys. They are few enough to send them to where the texts are.
 
-    The ``signals`` that tell most about the domain are kept: words of the text, and signals of its form. Rows
-    without a domain are ignored; without any labelled row there is one domain named ``unknown``.
+    The ``signals`` that tell most about the domain are kept: words of the text, and signals of its form. Labels
+    without a domain are ignored; without any labelled text there is one domain named ``unknown``.
     """
-    rows = labelled.where(F.col(domain).isNotNull()).select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(domain).alias("domain"))
-    rows = rows.orderBy(F.xxhash64("key"), "domain").limit(sample_rows).withColumn("words", _words("text"))
+    chosen = labels.where("domain is not null").select(F.col(key).alias("key"), "domain").orderBy(F.xxhash64("key"), "domain").limit(sample_rows)
+    rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(F.broadcast(chosen), "key").withColumn("words", _words("text"))
     seen = staged(rows.select("domain", F.concat(F.array_distinct("words"), _style()).alias("signals")))
     totals = {r.domain: r["count"] for r in seen.groupBy("domain").count().collect()}
     if not totals:
@@ -66,7 +67,8 @@ def learn_domains(labelled: DataFrame, signals: int = 300, sample_rows: int = 20
 
 
 def domain_posteriors(docs: DataFrame, classifier: Classifier, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, tokens, posterior): words of each text, and its probability for each of the classifier's domains."""
+    """(key, tokens, posterior): words of each text, and its probability for each of the classifier's domains, to
+    three places."""
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).withColumn("words", _words("text"))
     known = F.array(*map(F.lit, classifier.weights)) if classifier.weights else F.array().cast("array<string>")
     found = rows.select("key", F.size("words").cast("bigint").alias("tokens"), F.array_intersect(F.concat("words", _style()), known).alias("signals"))
@@ -78,8 +80,9 @@ def domain_posteriors(docs: DataFrame, classifier: Classifier, key: str = "doc_i
         return F.aggregate("signals", F.lit(classifier.priors[i]), lambda total, signal: total + table[signal])
 
     scored = found.select("key", "tokens", F.array(*(score(i) for i in range(len(classifier.domains)))).alias("scores"))
+    share = lambda x: F.round(x / F.aggregate("scores", F.lit(0.0), lambda a, b: a + b), 3)
     odds = scored.withColumn("scores", F.transform("scores", lambda x: F.exp(x - F.array_max("scores"))))
-    return odds.select(F.col("key").alias(key), "tokens", F.transform("scores", lambda x: x / F.aggregate("scores", F.lit(0.0), lambda a, b: a + b)).alias("posterior"))
+    return odds.select(F.col("key").alias(key), "tokens", F.transform("scores", share).alias("posterior"))
 
 
 def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, float], tolerance: float = 1e-3, steps: int = 60) -> DataFrame:
@@ -89,7 +92,8 @@ def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str,
     as many tokens as there are now. Steps end when the domains' totals miss their targets by less than
     ``tolerance`` of the whole, or hardly change. Documents without words have rate 0.
     """
-    table = staged(posteriors)
+    documents = staged(posteriors)
+    table = staged(documents.groupBy("posterior").agg(F.sum("tokens").alias("tokens")))  # equal posteriors get equal rates
     count = range(len(domains))
     p = [F.col("posterior")[i] for i in count]
     sums = table.agg(*(F.coalesce(F.sum(F.col("tokens") * p[i] * p[j]), F.lit(0.0)) for i in count for j in count), F.coalesce(F.sum("tokens"), F.lit(0))).first()
@@ -117,24 +121,22 @@ def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str,
             break
         turns.append([*(scale @ apart).tolist(), ahead])
         last, momentum = apart, following
-    return table.withColumn("rate", F.when(F.col("tokens") > 0, rates()).otherwise(0.0))
+    return documents.withColumn("rate", F.when(F.col("tokens") > 0, rates()).otherwise(0.0))
 
 
 #: Shares of the mix by the labels of quality and toxicity.
 QUALITY_MIX = {"good": 0.9, "poor": 0.1, "toxic": 0.0}
 
 
-def with_quality_domain(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(doc_id, text, domain) of the documents that ``labels`` (doc_id, quality, toxic) covers; of several labels
-    of a document, the worst counts."""
+def quality_domains(labels: DataFrame) -> DataFrame:
+    """(doc_id, domain) from labels (doc_id, quality, toxic); of several labels of a document, the worst counts."""
     kind = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    worst = labels.select("doc_id", kind.alias("domain")).groupBy("doc_id").agg(F.max("domain").alias("domain"))
-    return docs.select("doc_id", "text").join(worst, "doc_id")
+    return labels.select("doc_id", kind.alias("domain")).groupBy("doc_id").agg(F.max("domain").alias("domain"))
 
 
 def mix_by_quality(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = QUALITY_MIX) -> DataFrame:
     """(doc_id, tokens, posterior, rate) of each document, for a mix of good, poor and toxic text."""
-    classifier = learn_domains(with_quality_domain(docs, labels))
+    classifier = learn_domains(docs, quality_domains(labels))
     return document_rates(domain_posteriors(docs, classifier), classifier.domains, targets)
 
 
