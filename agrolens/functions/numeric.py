@@ -61,11 +61,11 @@ def rounded_mean(c, places: int, half_even: bool = False, scale: int = 3) -> Col
 # Text shapes of a decimal number (optional sign, digits with an optional fraction, optional exponent)
 # and of an integer.
 NUMBER_SHAPE = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_SHAPE = r"^[+-]?\d{1,18}$"
+INTEGER_SHAPE = r"^[+-]?\d+$"
 
 
 def parse_number(text, to: str = "double") -> Column:
-    """Text read as a number when it has the shape of one, else NULL (no failed casts are attempted)."""
+    """Text read as a number when it has the shape of one, else NULL, also when ``to`` cannot hold it."""
     t = _col(text)
     shape = INTEGER_SHAPE if to in ("bigint", "long", "int") else NUMBER_SHAPE
     return F.when(t.rlike(shape), t.try_cast(to))

@@ -2,22 +2,31 @@
 
 The file is read as text, placeholder tokens become NULL, and a single aggregate counts, per column,
 how many values parse as an integer, a number or a date. Each column then takes the narrowest type that
-every value fits; only that one row of counts reaches the Spark driver.
+every value fits; only that one row of counts reaches the Spark driver. Integers that a double would round
+are never read as one: a column that holds them beside other numbers or integers too large for bigint stays text.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.constants import NULL_TOKENS
-from agrolens.functions.numeric import parse_number
+from agrolens.functions.numeric import INTEGER_SHAPE, parse_number
 from agrolens.sources.files import read_typed_csv
 
+# Up to this size every integer has a double of its own.
+EXACT_IN_DOUBLE = 1 << 53
+
 
 def _null_tokens(c: str, tokens) -> F.Column:
     col = F.col(c)
     return F.when(col.isin(*tokens), F.lit(None).cast("string")).otherwise(col)
 
 
+def _rounded_by_double(v: F.Column) -> F.Column:
+    exact = parse_number(v, "bigint").between(-EXACT_IN_DOUBLE, EXACT_IN_DOUBLE)
+    return v.rlike(INTEGER_SHAPE) & ~F.coalesce(exact, F.lit(False))
+
+
 def infer_types(df: DataFrame, date_cols=(), date_format: str = "yyyy-MM-dd") -> dict:
     """Column -> Spark type name, from one pass over the text values.
 
@@ -30,6 +39,7 @@ def infer_types(df: DataFrame, date_cols=(), date_format: str = "yyyy-MM-dd") ->
             F.count(v).alias(f"{c}__n"),
             F.count(parse_number(v, "bigint")).alias(f"{c}__long"),
             F.count(parse_number(v, "double")).alias(f"{c}__double"),
+            F.count_if(_rounded_by_double(v)).alias(f"{c}__rounded"),
         ]
         if c in date_cols:
             checks.append(F.count(F.try_to_date(v, date_format)).alias(f"{c}__date"))
@@ -41,7 +51,7 @@ def infer_types(df: DataFrame, date_cols=(), date_format: str = "yyyy-MM-dd") ->
             types[c] = "date"
         elif n and counts[f"{c}__long"] == n:
             types[c] = "bigint"
-        elif n and counts[f"{c}__double"] == n:
+        elif n and counts[f"{c}__double"] == n and not counts[f"{c}__rounded"]:
             types[c] = "double"
         else:
             types[c] = "string"

@@ -48,6 +48,17 @@ def test_inferred_csv_types_and_null_tokens(spark):
     assert rows[2]["date"] is None
 
 
+def test_inferred_csv_keeps_long_ids_apart(spark):
+    path = os.path.join(_scratch(), "ids.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("long,longer,mixed\n1234567890123456781,12345678901234567891,9007199254740993\n")
+        fh.write("1234567890123456782,12345678901234567892,0.5\n-9223372036854775808,7,9007199254740992\n")
+    df = read_inferred_csv(spark, path)
+    assert dict(df.dtypes) == {"long": "bigint", "longer": "string", "mixed": "string"}
+    assert {r["long"] for r in df.collect()} == {1234567890123456781, 1234567890123456782, -(2**63)}
+    assert df.select("longer").distinct().count() == df.select("mixed").distinct().count() == 3
+
+
 def test_json_document_is_one_file(spark):
     path = os.path.join(_scratch(), "summary")
     df = spark.createDataFrame([(1, 2.5)], "a long, b double")
