@@ -48,6 +48,8 @@ _DIGIT_WORD = rf"(?:{'|'.join(sorted(_DIGIT_OF, key=len, reverse=True))})"
 _IN_BRACKETS = re.compile(r"[\[({<] ?(?:at|dot) ?[\])}>]", re.I)
 _BARE_DOT = re.compile(" dot ", re.I)
 _SPELLED_RUN = re.compile(rf"\b{_DIGIT_WORD}(?:[ -]{_DIGIT_WORD}){{3,}}\b", re.I)
+#: A spelled digit beside a digit or a plus sign, as in "+1 212 five five five 0199".
+_PARTLY_SPELLED = re.compile(rf"(?:\+[ (]{{0,2}}|[0-9][ ().-]{{1,3}}){_DIGIT_WORD}\b|\b{_DIGIT_WORD}[ ().-]{{1,3}}[0-9]", re.I)
 #: Characters written otherwise that matter where digits or an @ can be near: digits and signs, then letters.
 _OTHER_SIGNS = re.compile(f"[{''.join(map(re.escape, _LOOK_ALIKE))}{_INVISIBLE}！-～٠-٩۰-۹०-९\U0001d7ce-\U0001d7ff]")
 _NUMBER_OR_AT = re.compile(r"[@＠﹫]|\d+")
@@ -142,6 +144,7 @@ def _signs(text: str) -> Iterator[tuple[int, int]]:
     spelled = [word in _DIGIT_OF for word in lower.replace("-", " ").split(" ")]
     if True in spelled and any(map(operator.and_, spelled, spelled[1:])):
         yield from (m.span() for m in _SPELLED_RUN.finditer(text))
+    yield from (m.span() for m in _PARTLY_SPELLED.finditer(text))
     if not text.isascii() and _OTHER_SIGNS.search(text):
         yield from (m.span() for m in _NUMBER_OR_AT.finditer(text) if _OTHER_SIGNS.search(text, max(0, m.start() - 64), m.end() + 64))
 

@@ -43,14 +43,15 @@ def test_plain_spans_equal_a_direct_search():
 def test_disguised_data_is_found_at_its_place():
     cases = {
         "email": ["ann (at) example (dot) com", "ann dot lee at example dot com", "ａｎｎ＠example.com", "аnn@exаmple.com", "ann[AT]example[DOT]org"],
-        "phone": ["plus four nine one five one two three four five six seven", "+49 151​2345 6789"],
+        "phone": ["plus four nine one five one two three four five six seven", "+49 151​2345 6789", "+1 212 five five five 0199", "+one 212 555 0199", "+1 (two one two) 555-019 nine"],
+        "card": ["4111 1111 one one 11 1111"],
         "ip": ["one nine two dot one six eight dot one dot one"],
     }
     for kind, texts in cases.items():
         for hidden in texts:
             text = f"Fluß {hidden}, und mehr"
             assert [(x.kind, text[x.start : x.end], x.disguised) for x in personal.spans(text)] == [(kind, hidden, True)]
-    for clean in ("look at example.com", "the dot at the end", "un deux trois", "вода и хлеб 12", "one two three four five"):
+    for clean in ("look at example.com", "the dot at the end", "un deux trois", "вода и хлеб 12", "one two three four five", "in 2019 one of 3 was +1 or two"):
         assert personal.spans(clean) == []
 
 
