@@ -94,8 +94,12 @@ def slice_star(facts: dict, dims: dict, filters: dict, links: dict) -> dict:
     """Apply dimension filters to the facts related to each dimension, leaving other facts whole.
 
     ``filters`` maps a dimension name to a predicate, ``links`` maps (dimension, fact) to the join key.
-    Each related fact is semi-joined with the filtered dimension (broadcast; dimensions are small).
+    Each related fact is semi-joined with the filtered dimension; the planner broadcasts it when it is
+    small. A dimension without any link is an error: its filter would reach nothing.
     """
+    unknown = sorted(set(filters) - {dim_name for dim_name, _ in links})
+    if unknown:
+        raise ValueError(f"no relationship links these dimensions to a fact: {', '.join(unknown)}")
     out = {}
     for fact_name, fact in facts.items():
         sliced = fact
@@ -104,7 +108,7 @@ def slice_star(facts: dict, dims: dict, filters: dict, links: dict) -> dict:
             if key is None:
                 continue
             keep = dims[dim_name].filter(predicate).select(key).distinct()
-            sliced = sliced.join(F.broadcast(keep), key, "left_semi")
+            sliced = sliced.join(keep, key, "left_semi")
         out[fact_name] = sliced
     return out
 

@@ -1,13 +1,13 @@
 """The star schema: customer dimension, curated readings fact, and loading, slicing and publishing the star."""
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.functions.dates import utc_date
 from agrolens.operators.derive import band_of, build_calendar, classify_alerts, clip_values, has_sensor, mask_unsupported
-from agrolens.operators.joins import adaptive_skew_handling, attach_keys, denormalize, salted_lookup
+from agrolens.operators.joins import adaptive_skew_handling, attach_keys, denormalize, salted_lookup, single_row, slice_star
 from agrolens.plans.cleaning_jobs import clean_customers, clean_sales, clean_traffic
 from agrolens.sources.catalog import load_tables
 from agrolens.sources.files import read_written, write_table
@@ -137,6 +137,14 @@ class Star:
             "stakeholder_gap_analysis": r.stakeholder_log,
         }
 
+    def dimensions(self) -> dict:
+        return {
+            "dim_date": self.calendar,
+            "dim_division": self.raw.division_ref,
+            "dim_product": self.raw.device_models,
+            "dim_customer": self.dim_customer,
+        }
+
     def facts(self) -> dict:
         return {
             "fact_sales": self.sales,
@@ -171,39 +179,35 @@ def star_load(spark: SparkSession, base: str) -> DataFrame:
 
 # Which dimension filters which fact, and through which key.
 STAR_LINKS = {
-    ("dim_product", "fact_sales"): "product_id",
+    ("dim_date", "fact_sales"): "date",
+    ("dim_date", "fact_web_traffic"): "date",
+    ("dim_date", "fact_iot_readings"): "date",
+    ("dim_date", "fact_support_tickets"): "date",
     ("dim_division", "fact_sales"): "division_id",
     ("dim_division", "fact_web_traffic"): "division_id",
     ("dim_division", "fact_iot_readings"): "division_id",
     ("dim_division", "fact_support_tickets"): "division_id",
+    ("dim_product", "fact_sales"): "product_id",
+    ("dim_customer", "fact_sales"): "customer_id",
+    ("dim_customer", "fact_support_tickets"): "customer_id",
+    ("dim_customer", "fact_iot_readings"): "customer_id",
 }
 
 
-def star_slice_counts(star: Star, product_id: str = "P03", division_id: str = "D02") -> DataFrame:
-    """Rows of each fact before and after a product and a division filter reach it."""
-    filters = {"dim_product": F.col("product_id") == product_id, "dim_division": F.col("division_id") == division_id}
-    dims = {"dim_product": star.raw.device_models, "dim_division": star.raw.division_ref}
-    parts = []
-    for fact_name, fact in star.facts().items():
-        flags = []
-        for dim_name, predicate in filters.items():
-            key = STAR_LINKS.get((dim_name, fact_name))
-            if key is None:
-                continue
-            keep = dims[dim_name].filter(predicate).select(key).distinct().withColumn(f"_in_{dim_name}", F.lit(True))
-            fact = fact.join(F.broadcast(keep), key, "left")
-            flags.append(F.coalesce(F.col(f"_in_{dim_name}"), F.lit(False)))
-        passes = F.lit(True)
-        for f in flags:
-            passes = passes & f
-        parts.append(fact.agg(F.count("*").alias("rows_before"), F.count_if(passes).alias("rows_after"))
-                     .select(F.lit(fact_name).alias("fact"), "rows_before", "rows_after"))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+def star_slice_counts(star: Star, filters: dict) -> DataFrame:
+    """Rows of each fact before and after dimension filters (dimension name -> predicate) reach it."""
+    facts = star.facts()
+    sliced = slice_star(facts, star.dimensions(), filters, STAR_LINKS)
+    count = lambda df, name: df.agg(F.count("*").alias(name))
+    parts = [
+        single_row(star.spark, count(fact, "rows_before"), count(sliced[name], "rows_after"))
+        .select(F.lit(name).alias("fact"), "rows_before", "rows_after")
+        for name, fact in facts.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def star_slice(spark: SparkSession, base: str) -> DataFrame:
     """Fact sizes before and after filtering product P03 and division D02 through the star's relationships."""
-    return star_slice_counts(Star(spark, base))
+    filters = {"dim_product": F.col("product_id") == "P03", "dim_division": F.col("division_id") == "D02"}
+    return star_slice_counts(Star(spark, base), filters)

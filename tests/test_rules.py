@@ -292,6 +292,20 @@ def test_slice_star_reaches_only_related_facts(spark):
     assert both["fact_sales"].count() == 1 and both["fact_web_traffic"].count() == 1
 
 
+def test_date_and_customer_filters_reach_every_related_fact(spark):
+    from agrolens.operators.joins import slice_star
+    from agrolens.plans.star import STAR_LINKS
+
+    rows = spark.createDataFrame([(D(2025, 1, 1), "C1"), (D(2025, 1, 2), "C1"), (D(2025, 1, 2), "C2"), (None, None)], "date date, customer_id string")
+    facts = {name: rows for name in ("fact_sales", "fact_web_traffic", "fact_iot_readings", "fact_support_tickets")}
+    filters = {"dim_date": F.col("date") == D(2025, 1, 1), "dim_customer": F.col("customer_id") == "C2"}
+    count = lambda name: [df.count() for df in slice_star(facts, dict.fromkeys(filters, rows), {name: filters[name]}, STAR_LINKS).values()]
+    assert count("dim_date") == [1, 1, 1, 1]
+    assert count("dim_customer") == [1, 4, 1, 1]
+    with pytest.raises(ValueError, match="dim_season"):
+        slice_star(facts, {}, {"dim_season": F.lit(True)}, STAR_LINKS)
+
+
 def test_salted_owner_lookup_gives_the_same_readings(spark, sf001):
     from agrolens.plans.star import Star
 
