@@ -1,4 +1,4 @@
-"""Read one named sheet from every workbook (.xlsx) in a folder as a table of text columns.
+"""Read one named sheet from every workbook (.xlsx) in a folder or a table as a table of text columns.
 
 Spark has no workbook reader, so files are listed with the ``binaryFile`` source and each file is decoded
 inside a task by ``mapInPandas`` (one file per task at most, so parallelism grows with the number of
@@ -9,10 +9,12 @@ dates). Files are packed into tasks by size like any file source. The first row
 
 import datetime as _dt
 import io
+import itertools
 import posixpath
 import re
 import sys
 import zipfile
+import zlib
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -114,8 +116,18 @@ def decode_sheet(content: bytes, sheet: str):
 def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns, pattern: str = "*.xlsx") -> DataFrame:
     """All rows of ``sheet`` from every matching workbook in ``folder``, as text in ``columns``.
 
+    The result is that of ``decode_workbooks``; ``source_file`` is the workbook's path.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
+    return decode_workbooks(files.select("path", "content"), sheet, columns)
+
+
+def decode_workbooks(files: DataFrame, sheet: str, columns) -> DataFrame:
+    """All rows of ``sheet`` from the workbooks in ``files`` (name, content), as text in ``columns``.
+
     Adds ``source_file`` and ``sheet_row`` (1-based row number in the sheet, header excluded). Workbooks
-    without the sheet contribute no rows; columns missing from a sheet's header are NULL.
+    without the sheet contribute no rows; columns missing from a sheet's header are NULL. A damaged workbook
+    doesn't stop the others: a row with its name and no ``sheet_row`` says that the rest of it can't be read.
     """
     # Ship this module's decoder with the tasks, so executors need only the standard library and pandas.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -124,23 +136,21 @@ def read_workbooks(spark: SparkSession, folder: str, sheet: str, columns, patter
         [StructField("source_file", StringType()), StructField("sheet_row", LongType())]
         + [StructField(c, StringType()) for c in columns]
     )
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
+
+    def records(name, content):
+        try:
+            rows = decode_sheet(content, sheet)
+            where = {title: i for i, title in enumerate(next(rows, [])) if title is not None}
+            for n, row in enumerate(rows, start=1):
+                yield [name, n] + [row[where[c]] if c in where and where[c] < len(row) else None for c in columns]
+        except (zipfile.BadZipFile, zlib.error, EOFError, ET.ParseError):
+            yield [name, None] + [None] * len(columns)
 
     def decode(batches):
         for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                rows = decode_sheet(content, sheet)
-                header = next(rows, None)
-                if header is None:
-                    continue
-                where = {name: i for i, name in enumerate(header) if name is not None}
-                out = []
-                for n, row in enumerate(rows, start=1):
-                    out.append([path, n] + [row[where[c]] if c in where and where[c] < len(row) else None for c in columns])
-                    if len(out) >= 10_000:
-                        yield pd.DataFrame(out, columns=schema.fieldNames())
-                        out = []
-                if out:
-                    yield pd.DataFrame(out, columns=schema.fieldNames())
+            for name, content in zip(batch.iloc[:, 0], batch.iloc[:, 1]):
+                found = records(name, content)
+                while out := list(itertools.islice(found, 10_000)):
+                    yield pd.DataFrame(out, columns=schema.fieldNames()).astype({"sheet_row": "Int64"})
 
     return files.mapInPandas(decode, schema)
