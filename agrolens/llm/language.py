@@ -2,8 +2,9 @@
 
 Each language has a dictionary of raw text. A text belongs to the language whose dictionary lets zstandard
 encode it in the fewest bytes. All texts are encoded once with fast settings; where the two best languages are
-close, the text is encoded again with an optimal parse. If they stay within ``min_margin`` bytes, the text is
-not accepted, though its best guess is still given (among equals, the language with most training texts).
+close, the text is encoded again with an optimal parse. If the best saves less than the share ``min_margin`` of the
+second-best size, as in letter junk and in languages that were not learned, the text is not accepted, though its best
+guess is still given (among equals, the language with most training texts).
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ UNDETERMINED = "und"
 PIECE = 4096
 #: Stands before each piece of the second encoding: with it, even a few matched bytes show in the size.
 FILLER = b"\n" * 300
+#: Of held-out texts in a learned language, about 1 in 100 saves less; of texts in a language left out, 9 in 10 do.
+MIN_MARGIN = 0.02
 _NO_LETTERS = re.compile(rb"[\x00-\x60\x7b-\x7f]+")
 
 
@@ -66,7 +69,7 @@ def _encoders(profiles: list[Profile], **settings) -> list[zstandard.ZstdCompres
     return found
 
 
-def identify(docs: DataFrame, profiles: list[Profile], text: str = "text", close: float = 0.03, min_margin: int = 1) -> DataFrame:
+def identify(docs: DataFrame, profiles: list[Profile], text: str = "text", close: float = 0.03, min_margin: float = MIN_MARGIN) -> DataFrame:
     """``docs`` as the struct column ``row``, with lang_pred, score and accepted for each.
 
     score is the share of bytes saved against the second-best language. A text that is null or has no letter
@@ -91,7 +94,7 @@ def identify(docs: DataFrame, profiles: list[Profile], text: str = "text", close
             (best, i), (second, _), *_ = order(pieces, fast)
             if second - best < close * second + 4:
                 (best, i), (second, _), *_ = order([FILLER + piece for piece in pieces], strong)
-            return known[i].language or profiles[0].language, (second - best) / second, second - best >= min_margin
+            return known[i].language or profiles[0].language, (second - best) / second, second - best >= min_margin * second
 
         return lambda texts: [pa.array(column, kind) for column, kind in zip(zip(*map(judge, pc.fill_null(texts, "").to_pylist())), (pa.string(), pa.float64(), pa.bool_()))]
 

@@ -27,6 +27,19 @@ def test_held_out_texts_get_their_language(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_texts_in_no_learned_language_are_not_accepted(spark):
+    """All texts here are made up, the letter junk too."""
+    rng = random.Random(3)
+    profiles = language.learn(spark.createDataFrame(texts(rng, 150, 30), SCHEMA).where("lang != 'fr'"))
+    junk = [(i, "".join(rng.choice("abcdefghijklmnopqrstuvwxyz   ") for _ in range(3000)), "junk", "") for i in range(40)]
+    new = spark.createDataFrame(texts(rng, 150, 8) + texts(rng, 150, 400) + junk, SCHEMA)
+    accepted = {name: [] for name in (*WORDS, "junk")}
+    for r in language.identify(new, profiles).collect():
+        accepted[r.row.lang].append(r.accepted)
+    share = {name: sum(found) / len(found) for name, found in accepted.items()}
+    assert share["en"] > 0.95 and share["de"] > 0.95 and share["junk"] < 0.1, share
+
+
 def test_odd_texts(spark):
     profiles = language.learn(spark.createDataFrame(texts(random.Random(2), 60, 20), SCHEMA))
     odd = [(1, None, None, None), (2, "", None, None), (3, "123 !?\n", None, None), (4, "é", None, None), (5, "дом", None, None)]
