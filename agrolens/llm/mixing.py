@@ -85,12 +85,13 @@ def domain_posteriors(docs: DataFrame, classifier: Classifier, key: str = "doc_i
     return odds.select(F.col("key").alias(key), "tokens", F.transform("scores", share).alias("posterior"))
 
 
-def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, float], tolerance: float = 1e-3, steps: int = 60) -> DataFrame:
+def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str, float], tolerance: float = 1e-3, steps: int = 60, least: float = 0.0) -> DataFrame:
     """``posteriors`` with the column ``rate``: how often to draw each document.
 
     ``targets`` gives each domain's share of the whole; a domain that it doesn't name has target 0. The whole is
     as many tokens as there are now. Steps end when the domains' totals miss their targets by less than
-    ``tolerance`` of the whole, or hardly change. Documents without words have rate 0.
+    ``tolerance`` of the whole, or hardly change. Documents without words have rate 0. All others have a rate of
+    ``least`` or more, except where a domain whose target is given as 0 is more probable than every other one.
     """
     documents = staged(posteriors)
     table = staged(documents.groupBy("posterior").agg(F.sum("tokens").alias("tokens")))  # equal posteriors get equal rates
@@ -102,12 +103,16 @@ def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str,
     # In this metric a step of one is exact as long as no rate meets zero; momentum speeds up the steps after that.
     scale = np.linalg.pinv(np.array(sums[:-1], dtype=float).reshape(len(domains), -1))
     turns: list[list[float]] = []
+    unwanted = [p[i] for i in count if targets.get(domains[i]) == 0]
+    others = [p[i] for i in count if targets.get(domains[i]) != 0]
+    most = lambda shares: F.array_max(F.array(F.lit(0.0), *shares))
+    floor = F.when(most(unwanted) > most(others), 0.0).otherwise(least) if least else F.lit(0.0)
 
     def rates(ahead: float = 0.0) -> Column:
         """The rates after all turns so far, moved on by ``ahead`` of the last change."""
         state = lambda now, last: F.struct(now.alias("now"), last.alias("last"))
         moved = lambda r, by: r["now"] + by * (r["now"] - r["last"])
-        turn = lambda r, t: state(F.greatest(F.lit(0.0), moved(r, t[len(domains)]) - sum((p[i] * t[i] for i in count[1:]), p[0] * t[0])), r["now"])
+        turn = lambda r, t: state(F.greatest(floor, moved(r, t[len(domains)]) - sum((p[i] * t[i] for i in count[1:]), p[0] * t[0])), r["now"])
         every = F.array(*(F.array(*map(F.lit, t)) for t in turns)) if turns else F.array().cast("array<array<double>>")
         return F.aggregate(every, state(F.lit(1.0), F.lit(1.0)), turn, lambda r: moved(r, F.lit(ahead)))
 
@@ -134,10 +139,12 @@ def quality_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", kind.alias("domain")).groupBy("doc_id").agg(F.max("domain").alias("domain"))
 
 
-def mix_by_quality(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = QUALITY_MIX) -> DataFrame:
-    """(doc_id, tokens, posterior, rate) of each document, for a mix of good, poor and toxic text."""
+def mix_by_quality(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = QUALITY_MIX, least: float = 0.0) -> DataFrame:
+    """(doc_id, tokens, posterior, rate) of each document, for a mix of good, poor and toxic text.
+
+    ``least`` is the lowest rate of documents that are not judged toxic."""
     classifier = learn_domains(docs, quality_domains(labels))
-    return document_rates(domain_posteriors(docs, classifier), classifier.domains, targets)
+    return document_rates(domain_posteriors(docs, classifier), classifier.domains, targets, least=least)
 
 
 def source_mixing(spark, folder: str) -> DataFrame:

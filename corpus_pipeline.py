@@ -32,9 +32,13 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
     return personal.redact(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
+#: Documents that are not judged toxic are drawn at this rate at least, however far their kind is over its target.
+LEAST_RATE = 0.1
+
+
 def mixed_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Add ``rate``, how often to draw each document for the mix, and leave out what is never drawn."""
-    rates = mixing.mix_by_quality(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("rate > 0")
+    """Add ``rate``, how often to draw each document for the mix, and leave out toxic documents and those without words."""
+    rates = mixing.mix_by_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), least=LEAST_RATE).where("rate > 0")
     return docs.join(rates.groupBy("doc_id").agg(F.max("rate").alias("rate")), "doc_id")
 
 

@@ -50,6 +50,15 @@ def test_rates_meet_the_targets_or_come_as_close_as_can_be(spark):
         assert np.allclose((tokens * rates) @ p, plain_solution(tokens, p, wanted), atol=0.01 * tokens.sum())
 
 
+def test_only_documents_of_an_unwanted_domain_get_rate_zero(spark):
+    rng = np.random.default_rng(4)
+    p, tokens = rng.dirichlet([3, 1, 1], 200), rng.integers(1, 500, 200)
+    table = spark.createDataFrame([(i, int(t), x.tolist()) for i, (t, x) in enumerate(zip(tokens, p))], "doc_id long, tokens long, posterior array<double>")
+    rates = np.array([r.rate for r in mixing.document_rates(table, ["a", "b", "c"], {"a": 0.9, "b": 0.1, "c": 0.0}, steps=8, least=0.1).orderBy("doc_id").collect()])
+    unwanted = p[:, 2] > p[:, :2].max(axis=1)
+    assert unwanted.any() and (rates[~unwanted] >= 0.1).all() and (rates[unwanted] == 0).any()
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (3, "42 !"), (4, "good words " * 60_000), (4, "good words")], "doc_id long, text string")
     labels = spark.createDataFrame([(4, 1, 0), (4, 1, 0), (9, 0, 1), (1, None, None)], "doc_id long, quality int, toxic int")
