@@ -43,19 +43,19 @@ def zero_if_null(c) -> Column:
     return F.coalesce(_col(c), F.lit(0))
 
 
-def exact_mean(c, scale: int = 3) -> Column:
-    """Mean of values recorded with at most ``scale`` decimals, summed and divided as decimals.
+def exact_mean(c) -> Column:
+    """Mean of values of up to twelve decimals, summed and divided as decimals.
 
     Double sums depend on the order rows arrive in, which can tip a mean that lies exactly on a rounding
     tie either way; decimal sums cannot.
     """
-    return F.avg(_col(c).cast(f"decimal(28,{scale})"))
+    return F.avg(_col(c).cast("decimal(28,12)"))
 
 
-def rounded_mean(c, places: int, half_even: bool = False, scale: int = 3) -> Column:
+def rounded_mean(c, places: int, half_even: bool = False) -> Column:
     """``exact_mean`` rounded to ``places`` (half to even or half away from zero), as a double."""
     rounder = F.bround if half_even else F.round
-    return rounder(exact_mean(c, scale), places).cast("double")
+    return rounder(exact_mean(c), places).cast("double")
 
 
 # Text shapes of a decimal number (optional sign, digits with an optional fraction, optional exponent)

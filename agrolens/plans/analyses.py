@@ -38,7 +38,7 @@ def period_impact_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
 def period_impact(spark: SparkSession, base: str) -> DataFrame:
     """Sessions, daily sessions, conversions and pooled conversion rate before and after the storefront change."""
     s = Star(spark, base)
-    return period_impact_of(s.traffic, s.calendar)
+    return period_impact_of(s.traffic_with("date", "sessions", "conversions"), s.calendar)
 
 
 def monthly_revenue_growth_of(sales: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def device_health_of(readings: DataFrame) -> DataFrame:
 
 def device_health(spark: SparkSession, base: str) -> DataFrame:
     """Readings, alerts, alert rate and mean soil moisture and pH per division."""
-    return device_health_of(Star(spark, base).readings)
+    return device_health_of(Star(spark, base).readings_with("division_name", "alert_flag", "soil_moisture_pct", "soil_ph"))
 
 
 def support_sla_of(tickets: DataFrame) -> DataFrame:

@@ -13,9 +13,10 @@ from agrolens.functions.numeric import pct, rounded_mean
 from agrolens.operators.derive import filter_selection
 from agrolens.operators.joins import dimension_grid, drill_across, single_row
 from agrolens.plans.analyses import top_districts_of
-from agrolens.plans.star import Star
+from agrolens.plans.star import Star, telemetry_monthly_of
 from agrolens.operators.ordering import append_batches
 from agrolens.sources.files import read_written, run_concurrently, write_table
+from agrolens.sources.publication import publish, read_partition
 from agrolens.sources.tables import Tables
 from agrolens.workspace import output_dir
 
@@ -23,20 +24,9 @@ def _zero_money():
     return F.lit(0).cast("decimal(28,2)")
 
 
-def telemetry_monthly_of(readings: DataFrame) -> DataFrame:
-    g = readings.groupBy(year_month("date").alias("year_month"), "division_name").agg(
-        rounded_mean("soil_moisture_pct", 1, half_even=True).alias("avg_soil_moisture_pct"),
-        rounded_mean("soil_ph", 2, half_even=True).alias("avg_soil_ph"),
-        rounded_mean("battery_pct", 1, half_even=True).alias("avg_battery_pct"),
-        F.bround(pct(F.count_if("alert_flag"), F.count("*")), 2).alias("alert_rate_pct"),
-        F.count_distinct("device_id").alias("active_devices"),
-    )
-    return g
-
-
 def telemetry_monthly(spark: SparkSession, base: str) -> DataFrame:
     """Monthly sensor health per division: moisture, pH, battery, alert rate and distinct reporting devices."""
-    return telemetry_monthly_of(Star(spark, base).readings)
+    return Star(spark, base).monthly_telemetry
 
 
 def sales_months(sales: DataFrame) -> DataFrame:
@@ -57,10 +47,10 @@ def monthly_trend_of(star: Star) -> DataFrame:
     sales = star.sales.filter(F.col("date").isNotNull()).groupBy(year_month("date").alias("year_month")).agg(
         F.sum("total_amount_bdt").alias("revenue_bdt"), F.count("*").alias("orders")
     )
-    traffic = star.traffic.groupBy(year_month("date").alias("year_month")).agg(
+    traffic = star.traffic_with("date", "sessions", "conversions").groupBy(year_month("date").alias("year_month")).agg(
         F.sum("sessions").alias("sessions"), F.sum("conversions").alias("conversions")
     )
-    devices = telemetry_monthly_of(star.readings).groupBy("year_month").agg(F.sum("active_devices").alias("active_devices"))
+    devices = star.monthly_telemetry.groupBy("year_month").agg(F.sum("active_devices").alias("active_devices"))
     csat = star.tickets.groupBy(year_month("date").alias("year_month")).agg(F.avg("csat_score").alias("avg_csat"))
     t = drill_across(months, [sales, traffic, devices, csat], "year_month")
     return t.select(
@@ -83,8 +73,8 @@ def monthly_trend(spark: SparkSession, base: str) -> DataFrame:
 def division_summary_of(star: Star) -> DataFrame:
     spine = star.raw.division_ref.select("division_name").distinct()
     sales = star.sales.groupBy("division_name").agg(F.sum("total_amount_bdt").alias("revenue_bdt"), F.count("*").alias("orders"))
-    traffic = star.traffic.groupBy("division_name").agg(F.sum("sessions").alias("sessions"), F.sum("conversions").alias("conversions"))
-    tm = telemetry_monthly_of(star.readings)
+    traffic = star.traffic_with("division_name", "sessions", "conversions").groupBy("division_name").agg(F.sum("sessions").alias("sessions"), F.sum("conversions").alias("conversions"))
+    tm = star.monthly_telemetry
     latest = latest_sales_month(star.sales)
     devices = tm.join(F.broadcast(latest), tm["year_month"] == latest["latest_month"]).groupBy("division_name").agg(
         F.sum("active_devices").alias("devices_latest_month")
@@ -147,7 +137,7 @@ def channel_summary_of(traffic: DataFrame) -> DataFrame:
 
 def channel_summary(spark: SparkSession, base: str) -> DataFrame:
     """Sessions, conversions and pooled conversion rate per traffic channel."""
-    return channel_summary_of(Star(spark, base).traffic)
+    return channel_summary_of(Star(spark, base).traffic_with("channel", "sessions", "conversions"))
 
 
 def kpi_cards_of(star: Star, division: str = "All") -> DataFrame:
@@ -155,10 +145,10 @@ def kpi_cards_of(star: Star, division: str = "All") -> DataFrame:
     sales = filter_selection(star.sales, "division_name", division).agg(
         F.sum("total_amount_bdt").cast("decimal(28,2)").alias("total_revenue_bdt"), F.sum("quantity").alias("units_sold")
     )
-    traffic = filter_selection(star.traffic, "division_name", division).agg(
+    traffic = filter_selection(star.traffic_with("division_name", "sessions", "conversions"), "division_name", division).agg(
         F.sum("sessions").alias("_s"), F.sum("conversions").alias("_c")
     ).select(pct("_c", "_s").alias("conversion_rate_pct"), F.col("_s").cast("bigint").alias("total_sessions"))
-    tm = filter_selection(telemetry_monthly_of(star.readings), "division_name", division)
+    tm = filter_selection(star.monthly_telemetry, "division_name", division)
     latest = latest_sales_month(star.sales)
     devices = tm.join(F.broadcast(latest), tm["year_month"] == latest["latest_month"]).agg(
         F.coalesce(F.sum("active_devices"), F.lit(0)).cast("bigint").alias("active_devices")
@@ -181,8 +171,8 @@ def kpi_cards_by_division_of(star: Star) -> DataFrame:
     sales = star.sales.groupBy("division_name").agg(
         F.sum("total_amount_bdt").cast("decimal(28,2)").alias("total_revenue_bdt"), F.sum("quantity").alias("units_sold")
     )
-    traffic = star.traffic.groupBy("division_name").agg(F.sum("sessions").alias("_s"), F.sum("conversions").alias("_c"))
-    tm = telemetry_monthly_of(star.readings)
+    traffic = star.traffic_with("division_name", "sessions", "conversions").groupBy("division_name").agg(F.sum("sessions").alias("_s"), F.sum("conversions").alias("_c"))
+    tm = star.monthly_telemetry
     latest = latest_sales_month(star.sales)
     devices = tm.join(F.broadcast(latest), tm["year_month"] == latest["latest_month"]).groupBy("division_name").agg(
         F.sum("active_devices").alias("_d")
@@ -204,7 +194,7 @@ def kpi_cards_by_division(spark: SparkSession, base: str) -> DataFrame:
 def distinct_members_of(star: Star) -> DataFrame:
     months = sales_months(star.sales).select(F.lit("month").alias("member_type"), F.col("year_month").alias("member"))
     cats = star.tickets.select(F.lit("category").alias("member_type"), F.col("category").alias("member")).distinct()
-    chans = star.traffic.select(F.lit("channel").alias("member_type"), F.col("channel").alias("member")).distinct()
+    chans = star.traffic_with("channel").select(F.lit("channel").alias("member_type"), F.col("channel").alias("member")).distinct()
     members = months.unionByName(cats).unionByName(chans).filter(F.col("member").isNotNull())
     w = Window.partitionBy("member_type").orderBy("member")
     latest = F.max(F.when(F.col("member_type") == "month", F.col("member"))).over(Window.partitionBy("member_type"))
@@ -237,7 +227,7 @@ def traffic_grid_of(traffic: DataFrame, calendar: DataFrame, divisions: DataFram
 def traffic_grid(spark: SparkSession, base: str) -> DataFrame:
     """Dense grid of every calendar date, division and channel with sessions and conversions (zero when none)."""
     s = Star(spark, base)
-    return traffic_grid_of(s.traffic, s.calendar, s.raw.division_ref)
+    return traffic_grid_of(s.traffic_with("date", "division_id", "channel", "sessions", "conversions"), s.calendar, s.raw.division_ref)
 
 
 PROFILED_TABLES = ("farmers", "device_orders", "traffic_export", "help_tickets", "stakeholder_log")
@@ -277,6 +267,8 @@ def _with_month(df: DataFrame) -> DataFrame:
 class PublishedStar:
     """The star as read back from a publication: facts come from the written files, not recomputed."""
 
+    monthly_telemetry: DataFrame
+
     def __init__(self, star: Star, facts: dict):
         self.raw = star.raw
         self.sales = facts["fact_sales"]
@@ -284,9 +276,12 @@ class PublishedStar:
         self.readings = facts["fact_iot_readings"]
         self.tickets = facts["fact_support_tickets"]
 
+    def traffic_with(self, *columns: str) -> DataFrame:
+        return self.traffic.select(*columns)
+
 
 def summaries_of(star) -> dict:
-    """The dashboard's summary tables, each small (bounded by months, divisions, models or channels)."""
+    """The dashboard's summary tables besides the monthly telemetry, each small (bounded by months, divisions, models or channels)."""
     return {
         "monthly_trend": monthly_trend_of(star),
         "division_summary": division_summary_of(star),
@@ -294,44 +289,82 @@ def summaries_of(star) -> dict:
         "ticket_summary": ticket_summary_of(star.tickets),
         "channel_summary": channel_summary_of(star.traffic),
         "top_districts": top_districts_of(star.sales),
-        "telemetry_monthly": telemetry_monthly_of(star.readings),
     }
 
 
-def dashboard_publish(spark: SparkSession, base: str) -> DataFrame:
-    """Publish the detail facts (partitioned by month) and the summary tables under one folder.
+SUMMARIES = ("monthly_trend", "division_summary", "product_summary", "ticket_summary", "channel_summary", "top_districts", "telemetry_monthly")
 
-    Facts are cleaned once and written with a rebalance on the month, so adaptive execution sizes the
-    files of each month (splitting a heavy month, merging light ones). The summaries are then computed
-    from the written facts instead of re-running the cleaning. Independent datasets are written
-    concurrently. Every dataset is written with overwrite,
-    so a rerun replaces the previous publication; the returned counts are read back from what was written.
-    """
-    star = Star(spark, base)
-    out = output_dir(spark, base, "dashboard_publish")
-    facts = {name: _with_month(fact) for name, fact in star.facts().items()}
 
-    def write_fact(name, monthly):
-        return lambda: write_table(monthly.hint("rebalance", "year_month"), f"{out}/{name}", partition_by=["year_month"])
+def write_facts(facts: dict, path: str) -> None:
+    """Write each fact below ``path``, partitioned by month.
+
+    A rebalance on the month lets adaptive execution size the files of each month (splitting a heavy month, merging
+    light ones). The facts are independent and are written concurrently.
+    """
+    def write_fact(name, fact):
+        return lambda: write_table(_with_month(fact).hint("rebalance", "year_month"), f"{path}/{name}", partition_by=["year_month"])
 
     run_concurrently({name: write_fact(name, df) for name, df in facts.items()})
-    published, results = {}, []
-    for name, monthly in facts.items():
-        written = spark.read.schema(monthly.schema).parquet(f"{out}/{name}")
-        published[name] = written.drop("year_month")
-        results.append(written.agg(
-            F.count("*").alias("n_rows"),
-            (F.count_distinct("year_month") + F.max(F.col("year_month").isNull().cast("int"))).alias("n_partitions"),
-        ).select(F.lit(name).alias("dataset"), "n_rows", F.col("n_partitions").cast("bigint")))
-    summaries = summaries_of(PublishedStar(star, published))
+
+
+def write_dashboard(star: Star, path: str) -> None:
+    """Write the facts and the summary tables below ``path``. Summaries are computed from the written facts."""
+    spark, facts = star.spark, star.facts()
+    write_facts(facts, path)
+    written = {name: spark.read.schema(fact.schema).parquet(f"{path}/{name}") for name, fact in facts.items()}
+    published = PublishedStar(star, written)
+    # The monthly telemetry feeds three summaries; the others read it as written instead of scanning the readings again.
+    write_table(telemetry_monthly_of(published.readings).coalesce(1), f"{path}/telemetry_monthly")
+    published.monthly_telemetry = read_written(spark, f"{path}/telemetry_monthly")
 
     def write_summary(name, df):
-        return lambda: write_table(df.coalesce(1), f"{out}/{name}")
+        return lambda: write_table(df.coalesce(1), f"{path}/{name}")
+
+    run_concurrently({name: write_summary(name, df) for name, df in summaries_of(published).items()})
+
 
-    run_concurrently({name: write_summary(name, df) for name, df in summaries.items()})
-    for name in summaries:
-        written = read_written(spark, f"{out}/{name}")
-        results.append(written.agg(F.count("*").alias("n_rows")).select(
+def dashboard_publish(spark: SparkSession, base: str) -> DataFrame:
+    """Publish the detail facts (partitioned by month) and the summary tables as a whole, and count what was written.
+
+    Readers find the datasets below ``current_publication`` of the output folder: those of the previous run until all
+    of the new ones are complete.
+    """
+    star = Star(spark, base)
+    path = publish(spark, output_dir(spark, base, "dashboard_publish"), lambda place: write_dashboard(star, place))
+    results = []
+    for name, fact in star.facts().items():
+        written = spark.read.schema(_with_month(fact).schema).parquet(f"{path}/{name}")
+        results.append(written.agg(
+            F.count("*").alias("n_rows"),
+            (F.count_distinct("year_month") + F.coalesce(F.max(F.col("year_month").isNull().cast("int")), F.lit(0))).alias("n_partitions"),
+        ).select(F.lit(name).alias("dataset"), "n_rows", F.col("n_partitions").cast("bigint")))
+    for name in SUMMARIES:
+        results.append(read_written(spark, f"{path}/{name}").agg(F.count("*").alias("n_rows")).select(
             F.lit(name).alias("dataset"), "n_rows", F.lit(1).cast("bigint").alias("n_partitions")
         ))
     return append_batches(*results)
+
+
+#: The month read by the published_fact_pruning job.
+PRUNED_MONTH = "2025-12"
+
+
+def month_of_facts(star: Star, path: str, month: str) -> DataFrame:
+    """Rows and date range of each published fact in one month, reading the files of that month only."""
+    parts = []
+    for name, fact in star.facts().items():
+        rows = read_partition(star.spark, f"{path}/{name}", fact.schema, "year_month", month)
+        others = [f for f in rows.inputFiles() if f"/{name}/year_month={month}/" not in f]
+        if others:
+            raise RuntimeError(f"{name}: files outside {month} would be read, such as {others[0]}")
+        parts.append(rows.agg(F.count("*").alias("n_rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")).select(
+            F.lit(name).alias("fact"), "n_rows", "first_date", "last_date"
+        ))
+    return append_batches(*parts)
+
+
+def published_fact_pruning(spark: SparkSession, base: str, month: str = PRUNED_MONTH) -> DataFrame:
+    """Publish the facts by month and report one month of each, from that month's files alone."""
+    star = Star(spark, base)
+    path = publish(spark, output_dir(spark, base, "published_facts"), lambda place: write_facts(star.facts(), place))
+    return month_of_facts(star, path, month)

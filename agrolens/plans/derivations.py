@@ -83,7 +83,7 @@ def model_sensor_list(spark: SparkSession, base: str) -> DataFrame:
 def traffic_calendar_join(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned traffic with calendar period, month and season; dates outside the calendar are dropped."""
     s = Star(spark, base)
-    t = join_calendar(s.traffic.select("traffic_id", "date", "sessions", "conversions"), s.calendar, "inner",
+    t = join_calendar(s.traffic_with("traffic_id", "date", "sessions", "conversions"), s.calendar, "inner",
                       ["period_flag", "year_month", "agri_season"])
     return t.select("traffic_id", "date", "sessions", "conversions", "period_flag", "year_month", "agri_season")
 
@@ -125,7 +125,7 @@ def order_key_assignment(spark: SparkSession, base: str) -> DataFrame:
 
 def approx_active_devices(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """Distinct reporting devices per month and division by HyperLogLog++ (fixed-size sketch per group)."""
-    r = Star(spark, base).readings
+    r = Star(spark, base).readings_with("date", "division_name", "device_id")
     return r.groupBy(year_month("date").alias("year_month"), "division_name").agg(
         F.approx_count_distinct("device_id", rsd).alias("active_devices"), F.count("*").alias("readings")
     )
@@ -133,7 +133,8 @@ def approx_active_devices(spark: SparkSession, base: str, rsd: float = 0.01) ->
 
 def approx_division_medians(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:
     """Per-division medians of bounce rate and duration by a quantile sketch (rank error 1/accuracy)."""
-    t = drop_duplicate_rows(Tables(spark, base).traffic_export)
+    needed = ["traffic_id", "division_name", "bounce_rate_pct", "avg_session_duration_sec"]
+    t = drop_duplicate_rows(Tables(spark, base).traffic_export.select(*needed))
     return t.groupBy("division_name").agg(
         F.percentile_approx("bounce_rate_pct", 0.5, accuracy).alias("bounce_median"),
         F.percentile_approx("avg_session_duration_sec", 0.5, accuracy).alias("duration_median"),

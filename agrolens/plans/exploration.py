@@ -28,7 +28,7 @@ def before_after_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row: mean rate and sessions per day per period (2 places) and both lifts (1 place)."""
     t = join_calendar(traffic, calendar, "inner", ["period_flag"])
     per_period = t.groupBy("period_flag").agg(
-        exact_mean("conversion_rate_pct", 2).alias("rate"),
+        exact_mean("conversion_rate_pct").alias("rate"),
         F.try_divide(F.sum("sessions").cast("decimal(38,0)"), F.count_distinct("date")).alias("daily"),
     )
     pick = lambda label, c: F.max(F.when(F.col("period_flag") == label, F.bround(c, 2).cast("double")))
@@ -49,7 +49,7 @@ def before_after_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
 def before_after_lift(spark: SparkSession, base: str) -> DataFrame:
     """Mean conversion rate and sessions per day before and after the storefront change, with both lifts."""
     s = Star(spark, base)
-    return before_after_of(s.traffic, s.calendar)
+    return before_after_of(s.traffic_with("date", "sessions", "conversion_rate_pct"), s.calendar)
 
 
 def daily_rate_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def daily_rate_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
 def daily_rate(spark: SparkSession, base: str) -> DataFrame:
     """Unweighted mean conversion rate per day with its period: the samples of the significance test."""
     s = Star(spark, base)
-    return daily_rate_of(s.traffic, s.calendar)
+    return daily_rate_of(s.traffic_with("date", "conversion_rate_pct"), s.calendar)
 
 
 def welch_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -70,7 +70,7 @@ def welch_of(traffic: DataFrame, calendar: DataFrame) -> DataFrame:
 def welch_ttest(spark: SparkSession, base: str) -> DataFrame:
     """Two-sided unequal-variance t-test of daily conversion rates after against before the change."""
     s = Star(spark, base)
-    return welch_of(s.traffic, s.calendar)
+    return welch_of(s.traffic_with("date", "conversion_rate_pct"), s.calendar)
 
 
 def monthly_traffic_of(traffic: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def monthly_traffic_of(traffic: DataFrame) -> DataFrame:
 
 def monthly_traffic(spark: SparkSession, base: str) -> DataFrame:
     """Monthly sessions, conversions and pooled conversion rate."""
-    return monthly_traffic_of(Star(spark, base).traffic)
+    return monthly_traffic_of(Star(spark, base).traffic_with("date", "sessions", "conversions"))
 
 
 def revenue_by_division_of(sales: DataFrame, divisions: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def alert_mix_of(readings: DataFrame) -> DataFrame:
 
 def alert_mix(spark: SparkSession, base: str) -> DataFrame:
     """Count and share of each alert type among alerting readings."""
-    return alert_mix_of(Star(spark, base).readings)
+    return alert_mix_of(Star(spark, base).readings_with("alert_flag", "alert_type"))
 
 
 def resolution_by_category_of(tickets: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def resolution_by_category(spark: SparkSession, base: str) -> DataFrame:
 
 def kpi_summary_of(star: Star) -> DataFrame:
     """One-row headline summary; each part is a one-row aggregate, combined by cross joins of single rows."""
-    lift = before_after_of(star.traffic, star.calendar).select(
+    lift = before_after_of(star.traffic_with("date", "sessions", "conversion_rate_pct"), star.calendar).select(
         F.col("pre_avg_conversion_rate_pct").alias("pre_ux_avg_conversion_rate_pct"),
         F.col("post_avg_conversion_rate_pct").alias("post_ux_avg_conversion_rate_pct"),
         "conversion_rate_lift_pct",
@@ -139,14 +139,14 @@ def kpi_summary_of(star: Star) -> DataFrame:
         F.bround("post_avg_daily_sessions", 1).alias("post_ux_avg_daily_sessions"),
         "visitor_traffic_lift_pct",
     )
-    test = welch_of(star.traffic, star.calendar).select(
+    test = welch_of(star.traffic_with("date", "conversion_rate_pct"), star.calendar).select(
         F.bround("t_stat", 3).alias("welch_t_stat"), "p_value",
         F.col("significant").alias("statistically_significant_at_0_05"),
     )
     sales = star.sales.agg(
         F.sum("total_amount_bdt").cast("decimal(28,2)").alias("total_revenue_bdt"), F.count("*").alias("total_orders")
     )
-    readings = star.readings.agg(
+    readings = star.readings_with("device_id", "alert_flag").agg(
         F.count_distinct("device_id").alias("total_devices_deployed"),
         F.bround(pct(F.count_if("alert_flag"), F.count("*")), 2).alias("pct_iot_readings_with_alert"),
     )

@@ -55,7 +55,7 @@ def traffic_kpis_of(traffic: DataFrame) -> DataFrame:
 
 def traffic_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Sessions, conversions, pooled conversion rate and mean bounce rate per month."""
-    return traffic_kpis_of(Star(spark, base).traffic)
+    return traffic_kpis_of(Star(spark, base).traffic_with("date", "sessions", "conversions", "bounce_rate_pct"))
 
 
 def telemetry_kpis_of(readings: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def telemetry_kpis_of(readings: DataFrame) -> DataFrame:
 
 def telemetry_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Active devices (distinct over the group), pooled alert rate, mean moisture and pH per division."""
-    return telemetry_kpis_of(Star(spark, base).readings)
+    return telemetry_kpis_of(Star(spark, base).readings_with("division_name", "device_id", "alert_flag", "soil_moisture_pct", "soil_ph"))
 
 
 def support_kpis_of(tickets: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def period_kpis_of(traffic: DataFrame) -> DataFrame:
 
 def period_kpis(spark: SparkSession, base: str) -> DataFrame:
     """Sessions, pooled conversion rates, conversion lift and traffic lift (totals and per day) before/after."""
-    return period_kpis_of(Star(spark, base).traffic)
+    return period_kpis_of(Star(spark, base).traffic_with("date", "sessions", "conversions"))
 
 
 def _monthly_totals(df: DataFrame, value, name: str) -> DataFrame:
@@ -163,7 +163,7 @@ def sessions_mom_growth_of(traffic: DataFrame) -> DataFrame:
 
 def sessions_mom_growth(spark: SparkSession, base: str) -> DataFrame:
     """Sessions per calendar month with growth on the previous calendar month; empty months count as zero."""
-    return sessions_mom_growth_of(Star(spark, base).traffic)
+    return sessions_mom_growth_of(Star(spark, base).traffic_with("date", "sessions"))
 
 
 def revenue_year_to_date_of(sales: DataFrame) -> DataFrame:

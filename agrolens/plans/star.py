@@ -5,10 +5,12 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agrolens.functions.dates import utc_date
+from agrolens import constants as K
+from agrolens.functions.dates import utc_date, year_month
+from agrolens.functions.numeric import pct, rounded_mean
 from agrolens.operators.derive import band_of, build_calendar, classify_alerts, clip_values, has_sensor, mask_unsupported
 from agrolens.operators.joins import adaptive_skew_handling, attach_keys, denormalize, salted_lookup, single_row, slice_star
-from agrolens.plans.cleaning_jobs import clean_customers, clean_sales, clean_traffic
+from agrolens.plans.cleaning_jobs import TRAFFIC_COLUMNS, clean_customers, clean_sales, clean_traffic
 from agrolens.sources.catalog import load_tables
 from agrolens.sources.files import read_written, write_table
 from agrolens.sources.tables import Tables
@@ -53,36 +55,64 @@ def unique_readings(raw: DataFrame, cols=None) -> DataFrame:
     return raw.select(*(cols or FEED_COLUMNS)).distinct()
 
 
-def curate_readings(raw: DataFrame, models: DataFrame, customers_clean: DataFrame, divisions: DataFrame) -> DataFrame:
-    """Raw telemetry to the readings fact: resends dropped, then enriched as in ``enrich_readings``."""
-    return enrich_readings(unique_readings(raw), models, customers_clean, divisions)
+# Feed columns from which each column of the readings fact is made, where these aren't just the column of that name.
+_OWNER, _ALERT = ["customer_id"], ["battery_pct", "soil_ph", "soil_moisture_pct"]
+READING_SOURCES = {
+    "date": ["reading_ts"], "device_model": ["product_id"], "division_id": _OWNER, "division_name": _OWNER, "district_name": _OWNER,
+    "alert_flag": _ALERT, "alert_type": _ALERT, **{c: [c, "product_id"] for c in K.NUTRIENT_COLUMNS},
+}
+
+
+def curate_readings(raw: DataFrame, models: DataFrame, customers_clean: DataFrame, divisions: DataFrame, columns=READING_COLUMNS) -> DataFrame:
+    """Raw telemetry to the readings fact: resends dropped, then enriched as in ``enrich_readings``.
+
+    Only the feed columns behind ``columns`` are read and compared to drop resends.
+    """
+    needed = {source for c in columns for source in READING_SOURCES.get(c, [c])} | {"reading_id"}
+    unique = unique_readings(raw, [c for c in FEED_COLUMNS if c in needed])
+    return enrich_readings(unique, models, customers_clean, divisions, columns)
 
 
-def enrich_readings(unique: DataFrame, models: DataFrame, customers_clean: DataFrame, divisions: DataFrame, keep=()) -> DataFrame:
+def enrich_readings(unique: DataFrame, models: DataFrame, customers_clean: DataFrame, divisions: DataFrame, columns=READING_COLUMNS) -> DataFrame:
     """Mask absent sensors, classify alerts, clamp and round values, and add model and owner geography.
 
-    Model capabilities come from the fixed model table (broadcast). Alerts are classified on the raw
-    values, then values are clamped and rounded. Owner geography comes from the cleaned customers; that
-    join is left to the planner, which broadcasts a small customer table and otherwise uses a sort-merge
-    join whose skewed partitions (a demonstration station owning a large share of rows) adaptive
-    execution splits; when the session has adaptive skew splitting off, the lookup is salted instead.
+    Steps that none of ``columns`` needs are left out, with their joins. Model capabilities come from the fixed model
+    table (broadcast). Alerts are classified on the raw values, then values are clamped and rounded. Owner geography
+    comes from the cleaned customers; that join is left to the planner, which broadcasts a small customer table and
+    otherwise uses a sort-merge join whose skewed partitions (a demonstration station owning a large share of rows)
+    adaptive execution splits. Where it doesn't, on a stream or with skew splitting off, the lookup is salted instead.
     Works unchanged on a stream (stream-static joins).
     """
-    caps = models.select("product_id", "device_model", has_sensor("sensors_included").alias("_npk"))
-    r = attach_keys(unique, caps, "product_id", ["device_model", "_npk"], broadcast=True)
-    r = mask_unsupported(r, F.col("_npk"))
-    r = classify_alerts(r)
-    r = clip_values(r)
-    r = r.withColumn("date", utc_date("reading_ts"))
-    owner_cols = ["division_name", "district_name"]
-    division_ids = (divisions, "division_name", ["division_id"], True, False)
-    if adaptive_skew_handling(unique.sparkSession) or unique.isStreaming:
-        r = denormalize(r, [(customers_clean, "customer_id", owner_cols, False, True), division_ids])
-    else:
-        # Without adaptive skew splitting, salt the owner lookup so one owner's readings spread over tasks.
-        r = salted_lookup(r, customers_clean, "customer_id", owner_cols, salt_of="reading_id")
-        r = denormalize(r, [division_ids])
-    return r.select(*READING_COLUMNS, *keep)
+    r, columns, nutrients = unique, list(columns), [c for c in K.NUTRIENT_COLUMNS if c in columns]
+    if nutrients or "device_model" in columns:
+        caps = models.select("product_id", "device_model", has_sensor("sensors_included").alias("_npk"))
+        r = attach_keys(r, caps, "product_id", ["device_model", "_npk"], broadcast=True)
+        r = mask_unsupported(r, F.col("_npk"), nutrients)
+    if "alert_flag" in columns or "alert_type" in columns:
+        r = classify_alerts(r)
+    r = clip_values(r, {c: bounds for c, bounds in K.READING_BOUNDS.items() if c in columns})
+    if "date" in columns:
+        r = r.withColumn("date", utc_date("reading_ts"))
+    if {"division_id", "division_name", "district_name"} & set(columns):
+        owner_cols = ["division_name", "district_name"]
+        if adaptive_skew_handling(unique.sparkSession) and not unique.isStreaming:
+            r = denormalize(r, [(customers_clean, "customer_id", owner_cols, False, True)])
+        else:
+            r = salted_lookup(r, customers_clean, "customer_id", owner_cols, salt_of="reading_id")
+        if "division_id" in columns:
+            r = denormalize(r, [(divisions, "division_name", ["division_id"], True, False)])
+    return r.select(*columns)
+
+
+def telemetry_monthly_of(readings: DataFrame) -> DataFrame:
+    """Per month and division: mean moisture, pH and battery, alert rate and distinct reporting devices."""
+    return readings.groupBy(year_month("date").alias("year_month"), "division_name").agg(
+        rounded_mean("soil_moisture_pct", 1, half_even=True).alias("avg_soil_moisture_pct"),
+        rounded_mean("soil_ph", 2, half_even=True).alias("avg_soil_ph"),
+        rounded_mean("battery_pct", 1, half_even=True).alias("avg_battery_pct"),
+        F.bround(pct(F.count_if("alert_flag"), F.count("*")), 2).alias("alert_rate_pct"),
+        F.count_distinct("device_id").alias("active_devices"),
+    )
 
 
 class Star:
@@ -111,12 +141,25 @@ class Star:
 
     @cached_property
     def traffic(self) -> DataFrame:
-        return clean_traffic(self.raw.traffic_export).df
+        return self.traffic_with(*TRAFFIC_COLUMNS)
+
+    def traffic_with(self, *columns: str) -> DataFrame:
+        """The traffic fact with these columns only: the export's other columns aren't read to drop repeated rows."""
+        return clean_traffic(self.raw.traffic_export, columns=columns).df
 
     @cached_property
     def readings(self) -> DataFrame:
+        return self.readings_with(*READING_COLUMNS)
+
+    def readings_with(self, *columns: str) -> DataFrame:
+        """The readings fact with these columns only: the feed's other columns aren't read to drop resends."""
         r = self.raw
-        return curate_readings(r.sensor_readings, r.device_models, self.customers, r.division_ref)
+        return curate_readings(r.sensor_readings, r.device_models, self.customers, r.division_ref, columns)
+
+    @cached_property
+    def monthly_telemetry(self) -> DataFrame:
+        measures = ["soil_moisture_pct", "soil_ph", "battery_pct"]
+        return telemetry_monthly_of(self.readings_with("date", "division_name", "device_id", "alert_flag", *measures))
 
     @cached_property
     def tickets(self) -> DataFrame:

@@ -45,7 +45,7 @@ def reporting_gaps_of(registry: DataFrame, readings: DataFrame, end=K.CALENDAR_E
 def device_reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
     """Weeks in which each deployed device sent no reading, between its purchase and the calendar end."""
     s = Star(spark, base)
-    return reporting_gaps_of(device_registry_of(s.sales, s.raw.device_models), s.readings)
+    return reporting_gaps_of(device_registry_of(s.sales, s.raw.device_models), s.readings_with("customer_id", "date"))
 
 
 def ingest_lateness_of(raw: DataFrame, late_after_hours: float = 24.0, accuracy: int = 10000) -> DataFrame:

@@ -6,6 +6,7 @@ leaves the same files behind.
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -33,6 +34,25 @@ def read_written(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet dataset at ``path``; an empty DataFrame if there is none."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def files_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at ``path``: another one means that they have changed.
+
+    The files are listed, not read.
+    """
+    files = spark.read.format("binaryFile").load(path).select(F.xxhash64("path", "length", "modificationTime").alias("h"))
+    return str(files.agg(F.struct(F.count("*"), F.sum(F.col("h").cast("decimal(38,0)")))).first()[0])
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV folder with a header; NULL is an empty field, an empty string is written as ``""``."""
     df.write.mode("overwrite").options(**CSV_OPTIONS).option("nullValue", "").option("emptyValue", '""').csv(path)

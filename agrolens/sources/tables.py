@@ -17,6 +17,9 @@ class Tables:
         self.spark = spark
         self.base = base.rstrip("/")
 
+    def path(self, name: str) -> str:
+        return f"{self.base}/{name}.parquet"
+
     def __getattr__(self, name: str) -> DataFrame:
         if name not in RAW_TABLES:
             raise AttributeError(name)

@@ -53,7 +53,7 @@ def curate_stream(feed: DataFrame, models: DataFrame, owners: DataFrame, divisio
                   max_lateness: str = MAX_LATENESS) -> DataFrame:
     """Deduplicate the feed within the lateness bound and enrich it like the batch curation."""
     unique = feed.withWatermark("reading_ts", max_lateness).dropDuplicates(["reading_id", "reading_ts"])
-    return enrich_readings(unique, models, owners, divisions, keep=("reading_ts",))
+    return enrich_readings(unique, models, owners, divisions, [*READING_COLUMNS, "reading_ts"])
 
 
 def run_to_end(query) -> None:

@@ -11,7 +11,7 @@ from agrolens.functions.dates import parse_mixed_dates, utc_date
 from agrolens.functions.text import canonical_label, title_case
 from agrolens.operators import cleaning, derive, windows
 from agrolens.operators.stats import welch_ttest
-from agrolens.plans.cleaning_jobs import clean_customers, clean_sales, clean_traffic
+from agrolens.plans.cleaning_jobs import clean_customers, clean_sales, clean_traffic, write_counted
 from agrolens.plans.measures import period_kpis_of
 from agrolens.plans.exploration import before_after_of
 from agrolens.schemas import DEVICE_ORDERS, DISTRICT_REF, FARMERS, TRAFFIC_EXPORT
@@ -125,7 +125,7 @@ def _traffic(spark, rows):
     return spark.createDataFrame(rows, TRAFFIC_EXPORT)
 
 
-def test_traffic_conversion_repair_and_median(spark):
+def test_traffic_conversion_repair_and_median(spark, tmp_path):
     base = (D(2025, 1, 1), "D01", "North", "Direct", "Mobile")
     rows = [
         (1, *base, 50, 1, 1, 1.0, 10.0, "N/A", 5.0),
@@ -143,7 +143,7 @@ def test_traffic_conversion_repair_and_median(spark):
     assert out[5]["bounce_rate_pct"] == 2.5
     assert out[2]["avg_session_duration_sec"] == 20.0
     assert out[6]["bounce_rate_pct"] is None and out[6]["channel"] == "Direct"
-    counters = {r["metric"]: (r["value"], r["unresolved"]) for r in cleaned.counters.collect()}
+    counters = {r["metric"]: (r["value"], r["unresolved"]) for r in write_counted(cleaned, str(tmp_path / "table")).collect()}
     assert counters["rows_before"] == (7, None)
     assert counters["duplicate_rows_removed"] == (1, None)
     assert counters["non_numeric_conversions_fixed"] == (2, 0)
@@ -158,20 +158,20 @@ def test_case_variants_collapse_in_dedup(spark):
     assert clean_traffic(_traffic(spark, rows)).df.count() == 1
 
 
-def test_sales_quantity_repair_keeps_zero(spark):
+def test_sales_quantity_repair_keeps_zero(spark, tmp_path):
     def order(i, q, d="2025-01-01"):
         return (f"O{i}", d, "C1", "D01", "North", "Town", "P01", "M", "Web", q, 100, 0, Decimal("100.00"), "Cash")
     rows = [order(1, -1), order(2, 0), order(3, 1), order(4, 2), order(5, 3), order(6, None, "03/04/2025"), order(7, None, "31/02/2025")]
     cleaned = clean_sales(spark.createDataFrame(rows, DEVICE_ORDERS))
     q = {r["order_id"]: r["quantity"] for r in cleaned.df.collect()}
     assert q == {"O1": 1.5, "O2": 0.0, "O3": 1.0, "O4": 2.0, "O5": 3.0, "O6": 1.5, "O7": 1.5}
-    counters = {r["metric"]: (r["value"], r["unresolved"]) for r in cleaned.counters.collect()}
+    counters = {r["metric"]: (r["value"], r["unresolved"]) for r in write_counted(cleaned, str(tmp_path / "table")).collect()}
     assert counters["mixed_date_formats_standardized"] == (2, 1)
     assert counters["invalid_negative_quantity_fixed"] == (1, 0)
     assert counters["rows_before"] == (7, None) and counters["rows_after"] == (7, None)
 
 
-def test_customer_district_and_division_fill(spark):
+def test_customer_district_and_division_fill(spark, tmp_path):
     districts = spark.createDataFrame(
         [("DT1", "Cox's Bazar", "D1", "Chattogram"), ("DT2", "Mølleby", "D2", "North")], DISTRICT_REF
     )
@@ -189,7 +189,7 @@ def test_customer_district_and_division_fill(spark):
         "C3": ("Mølleby", "Elsewhere"),
         "C4": (None, None),
     }
-    counters = {r["metric"]: (r["value"], r["unresolved"]) for r in cleaned.counters.collect()}
+    counters = {r["metric"]: (r["value"], r["unresolved"]) for r in write_counted(cleaned, str(tmp_path / "table")).collect()}
     assert counters["missing_division_imputed_via_district_lookup"] == (3, 2)
 
 
