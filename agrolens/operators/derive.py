@@ -99,7 +99,7 @@ def net_amount(qty, price, discount_pct) -> Column:
 
 def clip_values(df: DataFrame, bounds=None, round_mode: str = "half_even") -> DataFrame:
     """Clamp each measure into its valid range and round it to its stored places; NULL stays NULL."""
-    bounds = bounds or K.READING_BOUNDS
+    bounds = K.READING_BOUNDS if bounds is None else bounds
     rounder = F.bround if round_mode == "half_even" else F.round
     return df.withColumns({c: rounder(clip(c, lo, hi), places) for c, (lo, hi, places) in bounds.items()})
 

@@ -1,4 +1,4 @@
-"""Sorts, top-k and batch union."""
+"""Top-k and batch union."""
 
 from functools import reduce
 
@@ -10,10 +10,6 @@ def top_k(df: DataFrame, order, k: int) -> DataFrame:
     return df.orderBy(*order).limit(k)
 
 
-def sort_rows(df: DataFrame, keys) -> DataFrame:
-    return df.orderBy(*keys)
-
-
 def append_batches(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name."""
     return reduce(lambda a, b: a.unionByName(b), dfs)

@@ -21,27 +21,41 @@ def row_growth(df: DataFrame, order: str, value: str, by=(), out: str = "growth_
     return df.withColumn(out, F.try_divide((v - prev) * F.lit(100.0), prev))
 
 
-def month_spine(df: DataFrame, month_col: str = "month") -> DataFrame:
-    """Every calendar month (first day) between the first and last month of ``df``."""
-    bounds = df.agg(F.min(month_col).alias("_lo"), F.max(month_col).alias("_hi"))
-    return bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("interval 1 month"))).alias(month_col))
+def fill_months(totals: DataFrame, month_col: str, value: str, by=()) -> DataFrame:
+    """One row per member and calendar month (first day) from the first to the last month of the whole table.
+
+    Months without rows hold 0. Every member gets the same months; a NULL in ``by`` is a member of its own.
+    """
+    by, kind = _cols(by), totals.schema[value].dataType
+    bounds = totals.agg(F.min(month_col).alias("lo"), F.max(month_col).alias("hi")).where("lo IS NOT NULL")
+    months = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("interval 1 month"))).alias(month_col))
+    if by:
+        # A few hundred months at most, so they are repeated for each member by a broadcast.
+        months = totals.select(*by).distinct().crossJoin(F.broadcast(months))
+    dense = totals.select(*by, month_col, value).unionByName(months.withColumn(value, F.lit(0).cast(kind)))
+    return dense.groupBy(*by, month_col).agg(F.sum(value).cast(kind).alias(value))
 
 
-def calendar_growth(totals: DataFrame, month_col: str, value: str, out: str = "mom_growth_pct", zero=0) -> DataFrame:
-    """% change on the previous calendar month; months without rows count as ``zero``.
+def calendar_growth(totals: DataFrame, month_col: str, value: str, by=(), out: str = "mom_growth_pct") -> DataFrame:
+    """% change on the previous calendar month, per member of ``by``; months without rows count as zero.
 
-    ``totals`` holds one row per month (first day of month). The dense month spine is tiny, so the
-    unpartitioned window runs over months, never over fact rows.
+    ``totals`` holds one row per member and month (first day of month), so the windows run over months, never over
+    fact rows. NULL for the first month and after a zero.
     """
-    spine = month_spine(totals, month_col)
-    dense = spine.join(totals, month_col, "left").withColumn(value, F.coalesce(F.col(value), F.lit(zero).cast(totals.schema[value].dataType)))
-    prev = F.lag(value).over(Window.orderBy(month_col))
-    return dense.withColumn(out, ratio(F.col(value) - prev, prev) * F.lit(100.0))
+    prev = F.lag(value).over(Window.partitionBy(*_cols(by)).orderBy(month_col))
+    return fill_months(totals, month_col, value, by).withColumn(out, ratio(F.col(value) - prev, prev) * F.lit(100.0))
 
 
-def year_to_date(totals: DataFrame, month_col: str, value: str, out: str = "ytd") -> DataFrame:
-    """Running total that restarts every 1 January, over one row per month."""
-    w = Window.partitionBy(F.year(month_col)).orderBy(month_col).rowsBetween(Window.unboundedPreceding, 0)
+def year_to_date(totals: DataFrame, date_col: str, value: str, by=(), out: str = "ytd", grain: str = None) -> DataFrame:
+    """Running total that restarts every 1 January, per member of ``by``, over one row per member and period.
+
+    With a ``grain`` ("month", "week", "quarter"), rows are first added up to periods of that size, each dated by its
+    first day.
+    """
+    by = _cols(by)
+    if grain:
+        totals = totals.groupBy(*by, F.trunc(date_col, grain).alias(date_col)).agg(F.sum(value).alias(value))
+    w = Window.partitionBy(*by, F.year(date_col)).orderBy(date_col).rowsBetween(Window.unboundedPreceding, 0)
     return totals.withColumn(out, F.sum(value).over(w))
 
 

@@ -13,7 +13,7 @@ from agrolens import constants as K
 from agrolens.functions.dates import date_lit, month_start, year_month
 from agrolens.functions.numeric import pct, ratio
 from agrolens.operators.joins import single_row
-from agrolens.operators.windows import calendar_growth, rank_members, year_to_date
+from agrolens.operators.windows import calendar_growth, fill_months, rank_members, year_to_date
 from agrolens.plans.analyses import district_totals
 from agrolens.plans.star import Star
 
@@ -168,8 +168,7 @@ def sessions_mom_growth(spark: SparkSession, base: str) -> DataFrame:
 
 def revenue_year_to_date_of(sales: DataFrame) -> DataFrame:
     totals = _monthly_totals(sales, F.sum("total_amount_bdt").cast("decimal(28,2)"), "revenue_bdt")
-    dense = calendar_growth(totals, "month", "revenue_bdt").drop("mom_growth_pct")
-    ytd = year_to_date(dense, "month", "revenue_bdt", out="ytd_revenue_bdt")
+    ytd = year_to_date(fill_months(totals, "month", "revenue_bdt"), "month", "revenue_bdt", out="ytd_revenue_bdt")
     return ytd.select(year_month("month").alias("year_month"), "revenue_bdt", F.col("ytd_revenue_bdt").cast("decimal(28,2)"))
 
 

@@ -5,6 +5,7 @@ column types never depend on the data that happens to be present.
 """
 
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DateType,
     DecimalType,
@@ -61,6 +62,7 @@ HELP_TICKETS = _schema(
     ("ticket_id", S), ("date", DT), ("customer_id", S), ("division_id", S), ("division_name", S),
     ("category", S), ("channel", S), ("resolution_time_hrs", D), ("status", S), ("csat_score", L),
 )
+WORKBOOK_EXPORTS = _schema(("file_name", S), ("content", BinaryType()))
 
 # Raw table name -> declared schema.
 RAW_TABLES = {
@@ -73,6 +75,7 @@ RAW_TABLES = {
     "sensor_readings": SENSOR_READINGS,
     "traffic_export": TRAFFIC_EXPORT,
     "help_tickets": HELP_TICKETS,
+    "workbook_exports": WORKBOOK_EXPORTS,
 }
 
 # Reference tables are fixed in size (a handful of divisions, districts and models), so joins may

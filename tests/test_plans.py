@@ -32,3 +32,14 @@ def test_order_keys_avoid_a_single_partition_window_over_orders(spark, sf001):
     df = derivations.order_key_assignment(spark, sf001)
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert "row_number()" not in plan
+
+
+def test_alert_mix_reads_only_the_alert_measures(spark, sf001):
+    """Repeated readings are told by their id and the columns in use; owners aren't joined."""
+    plan = _plan(exploration.alert_mix(spark, sf001))
+    assert "ReadSchema: struct<reading_id:bigint,soil_moisture_pct:double,soil_ph:double,battery_pct:double>" in plan
+    assert "farmers" not in plan and "Join" not in plan
+
+
+def test_monthly_sessions_read_only_their_columns(spark, sf001):
+    assert "ReadSchema: struct<traffic_id:bigint,date:date,sessions:bigint>" in _plan(measures.sessions_mom_growth(spark, sf001))
