@@ -152,7 +152,8 @@ def device_health(spark: SparkSession, base: str) -> DataFrame:
 
 
 def support_sla_of(tickets: DataFrame) -> DataFrame:
-    t = tickets.withColumn("period", period_of("date", K.CUTOVER, K.SUPPORT_PERIODS))
+    # A ticket without a date counts as one of the current process.
+    t = tickets.withColumn("period", F.coalesce(period_of("date", K.CUTOVER, K.SUPPORT_PERIODS), F.lit(K.SUPPORT_PERIODS[1])))
     g = t.groupBy("category", "period").agg(
         F.count("*").alias("tickets"),
         rounded_mean("resolution_time_hrs", 1).alias("avg_resolution_hrs"),

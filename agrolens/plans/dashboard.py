@@ -162,6 +162,16 @@ def kpi_cards(spark: SparkSession, base: str, division: str = "All") -> DataFram
     return kpi_cards_of(Star(spark, base), division)
 
 
+def kpi_cards_division(spark: SparkSession, base: str, division: str = "Norhaven") -> DataFrame:
+    """The six headline cards of one division with the month that its devices are counted in; sums of nothing are 0."""
+    star = Star(spark, base)
+    cards = single_row(spark, latest_sales_month(star.sales), kpi_cards_of(star, division))
+    return cards.select(
+        "latest_month", F.coalesce("total_revenue_bdt", _zero_money()).alias("total_revenue_bdt"), F.coalesce("units_sold", F.lit(0.0)).alias("units_sold"),
+        "conversion_rate_pct", F.coalesce("total_sessions", F.lit(0)).cast("bigint").alias("total_sessions"), "active_devices", "avg_csat",
+    )
+
+
 def kpi_cards_by_division_of(star: Star) -> DataFrame:
     """The six headline cards for every reference division at once, as ``kpi_cards`` gives for one.
 

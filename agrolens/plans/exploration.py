@@ -4,13 +4,14 @@ The before/after figures follow the exploratory convention: unweighted means of
 distinct day, rounding half to even, and lifts computed from the rounded means.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from agrolens import constants as K
-from agrolens.functions.dates import year_month
-from agrolens.functions.numeric import exact_mean, pct
+from agrolens.functions.dates import date_lit, year_month
+from agrolens.functions.numeric import exact_mean, pct, ratio
 from agrolens.operators.joins import join_calendar, single_row, unique_lookup
+from agrolens.operators.ordering import append_batches
 from agrolens.operators.stats import welch_ttest as welch
 from agrolens.operators.windows import share_of_total
 from agrolens.plans.star import Star
@@ -160,3 +161,37 @@ def kpi_summary_report(spark: SparkSession, base: str) -> DataFrame:
     summary = kpi_summary_of(Star(spark, base))
     write_json_document(summary, out)
     return spark.read.schema(summary.schema).json(out)
+
+
+def lift_breakdown_of(traffic: DataFrame, dimensions) -> DataFrame:
+    """The change of the pooled conversion rate, split by member into a better rate and a different mix of visitors.
+
+    ``traffic`` holds dated rows of both periods. The effects of all members of a dimension add up to the change of the
+    overall rate. Only sums per member are compared, so the windows run over a few rows.
+    """
+    post = F.col("date") >= date_lit(K.CUTOVER)
+    part = lambda column, name: [F.coalesce(F.sum(F.when(when, F.col(column))), F.lit(0)).alias(f"{name}_{p}") for p, when in (("pre", ~post), ("post", post))]
+    parts = [
+        traffic.groupBy(F.col(c).alias("member")).agg(*part("sessions", "sessions"), *part("conversions", "conversions")).select(F.lit(c).alias("dimension"), "*")
+        for c in dimensions
+    ]
+    whole = Window.partitionBy("dimension")
+    total = lambda c: F.sum(c).over(whole)
+    sums = append_batches(*parts).select(
+        "*", *(pct(f"conversions_{p}", f"sessions_{p}").alias(f"rate_{p}_pct") for p in ("pre", "post")),
+        *(ratio(f"sessions_{p}", total(f"sessions_{p}")).alias(f"share_{p}") for p in ("pre", "post")),
+        ((pct(total("conversions_pre"), total("sessions_pre")) + pct(total("conversions_post"), total("sessions_post"))) / 2).alias("overall"),
+    )
+    pre, after = F.coalesce("rate_pre_pct", "rate_post_pct"), F.coalesce("rate_post_pct", "rate_pre_pct")
+    return sums.select(
+        "dimension", "member", "sessions_pre", "sessions_post", "rate_pre_pct", "rate_post_pct",
+        ((after - pre) * (F.col("share_pre") + F.col("share_post")) / 2).alias("rate_effect_pp"),
+        ((F.col("share_post") - F.col("share_pre")) * ((pre + after) / 2 - F.col("overall"))).alias("mix_effect_pp"),
+    )
+
+
+def conversion_lift_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    """How much of the conversion change comes from better rates and how much from other visitors, by three dimensions."""
+    dimensions = ["channel", "device_category", "division_name"]
+    traffic = Star(spark, base).traffic_with("date", "sessions", "conversions", *dimensions)
+    return lift_breakdown_of(traffic.where(F.col("date").between(date_lit(K.CALENDAR_START), date_lit(K.CALENDAR_END))), dimensions)

@@ -6,9 +6,9 @@ WITH reg AS (
   WHERE date IS NOT NULL AND product_id IN (SELECT product_id FROM device_models WHERE category <> 'Entry IoT Sensor')
   QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY date, order_id) = 1
 ), hits AS (
-  SELECT d.customer_id, count(DISTINCT CAST(floor((d.date - r.start) / 7) AS BIGINT)) AS weeks_reported, max(d.date) AS last_reading_date
+  SELECT d.customer_id, count(DISTINCT floor((d.date - r.start) / 7)) FILTER (floor((d.date - r.start) / 7) < r.expected_weeks) AS weeks_reported, max(d.date) AS last_reading_date
   FROM (SELECT DISTINCT customer_id, date FROM readings WHERE date IS NOT NULL) d JOIN reg r ON d.customer_id = r.customer_id
-  WHERE floor((d.date - r.start) / 7) >= 0 AND floor((d.date - r.start) / 7) < r.expected_weeks
+  WHERE d.date >= r.start
   GROUP BY d.customer_id
 )
 SELECT r.customer_id, r.order_id, r.start AS purchase_date, CAST(r.expected_weeks AS BIGINT) AS expected_weeks,

@@ -1,5 +1,5 @@
 WITH t AS (
-  SELECT *, CASE WHEN date < DATE '2025-12-01' THEN 'Pre-Process Fix' WHEN date >= DATE '2025-12-01' THEN 'Post-Process Fix' END AS period
+  SELECT *, CASE WHEN date < DATE '2025-12-01' THEN 'Pre-Process Fix' ELSE 'Post-Process Fix' END AS period
   FROM help_tickets
 ), g AS (
   SELECT category, period, count(*) AS tickets,

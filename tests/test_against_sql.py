@@ -8,9 +8,10 @@ from agrolens.plans.sql import sql_statements
 from tests.compare import duckdb_views, rows_equal
 
 MODULES = [
-    "agrolens.plans.analyses", "agrolens.plans.cleaning_jobs", "agrolens.plans.dashboard",
+    "agrolens.plans.analyses", "agrolens.plans.cleaning_jobs", "agrolens.plans.customers", "agrolens.plans.dashboard",
     "agrolens.plans.derivations", "agrolens.plans.exploration", "agrolens.plans.exports",
-    "agrolens.plans.integrity", "agrolens.plans.measures", "agrolens.plans.report_pages", "agrolens.plans.star", "agrolens.plans.telemetry_ops", "agrolens.streaming.readings_stream",
+    "agrolens.plans.integrity", "agrolens.plans.measures", "agrolens.plans.report_pages", "agrolens.plans.star", "agrolens.plans.support_ops",
+    "agrolens.plans.telemetry_ops", "agrolens.streaming.readings_stream",
 ]
 
 
