@@ -2,8 +2,8 @@
 
 The text is cut into overlapping windows, sized for the notices: a window is longer than a notice by a quarter, and
 the next one starts that quarter further, so some window holds every notice whole. A notice and the window around it
-share at least 45 % of their 5-word shingles even if a fifth of the notice's shingles are changed. Each of 16 bands
-holds the smallest shingle hash under a function of its own and so agrees with that probability; that none does has a
+share at least 45 % of their 5-word shingles even if a fifth of the notice's shingles are changed. Each of the bands, 16
+in this case, holds the smallest shingle hash under a function of its own and so agrees with that probability; that none does has a
 chance below 0.55**16, one in ten thousand. What agrees is verified: the share of the notice's shingles that stand in
 the window.
 
@@ -13,12 +13,15 @@ one could hold enough of its shingles.
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE, BANDS = 5, 16
+SHINGLE = 5
+#: Of the shingles that tell a notice from a similar one of another license, at least this share must be there.
+TELLING_SHARE = 0.5
 
 
 class Notice(NamedTuple):
@@ -32,12 +35,24 @@ class Notice(NamedTuple):
 NOTICES = (
     Notice("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     Notice("MIT", "Released under the MIT License"),
+    Notice("MIT", "Licensed under the MIT License"),
     Notice("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    Notice("GPL-2.0", "licensed under the GNU General Public License, version 2"),
     Notice("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    Notice("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    Notice("GPL-2.0", "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    Notice("GPL-3.0", "redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    Notice("LGPL-2.1", "redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    Notice("LGPL-3.0", "redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    Notice("AGPL-3.0", "redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    Notice("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    Notice("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     Notice("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
     Notice("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    Notice("CC-BY-SA-4.0", "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    Notice("CC-BY-NC-4.0", "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
     Notice("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    Notice("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    Notice("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED"),
     Notice("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
 )
 
@@ -51,9 +66,15 @@ def _shingles(words: Column) -> Column:
     return F.array_distinct(F.transform(starts, lambda i: F.array_join(F.slice(words, i, SHINGLE), " ")))
 
 
-def _bands(shingles: Column) -> Column:
+def bands_for(containment: float) -> int:
+    """How many bands leave a chance of one in ten thousand to miss a notice of which that share is in a window."""
+    alike = containment / (1 + 1.25**2 - containment)  # a window is longer than a notice by a quarter, twice at most
+    return math.ceil(math.log(1e-4) / math.log(1 - alike))
+
+
+def _bands(shingles: Column, bands: int) -> Column:
     hashes = F.transform(shingles, lambda x: F.xxhash64(x))
-    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, band))))
+    return F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda band: F.array_min(F.transform(hashes, lambda x: F.xxhash64(x, band))))
 
 
 def _telling_words(words: list[str], containment: float) -> set[str]:
@@ -79,10 +100,10 @@ def license_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, cont
     """(key, license, containment) for each license with a notice in a text.
 
     ``containment`` is the share of the notice's 5-word shingles that stand together in the text; of several
-    notices and places, the best counts. Case and punctuation don't matter. Null and empty texts have no notice;
+    notices and places, the best counts. Licenses whose notices differ in few words are told by these. Case and punctuation don't matter. Null and empty texts have no notice;
     repeated rows give one result. Works in Spark's own expressions.
     """
-    spark = docs.sparkSession
+    spark, bands = docs.sparkSession, bands_for(containment)
     listed = spark.createDataFrame([(i, *n) for i, n in enumerate(notices)], "notice int, license string, text string")
     listed = listed.withColumn("words", _words(F.col("text"))).where(F.size("words") > 0).select("notice", "license", "words").collect()
     if not listed:
@@ -90,7 +111,12 @@ def license_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, cont
     telling = sorted(set().union(*(_telling_words(n.words, containment) for n in listed)))
     table = spark.createDataFrame([(n.notice, n.license, n.words, _size_class(len(n.words))) for n in listed], "notice int, license string, words array<string>, size int")
     wanted = table.select("notice", "license", "size", _shingles(F.col("words")).alias("wanted"))
-    wanted_bands = wanted.select("*", F.posexplode(_bands(F.col("wanted"))).alias("band", "least"))
+    # For each similar notice of another license, the shingles that this one has and that one hasn't.
+    other = wanted.select(F.col("license").alias("other"), F.col("wanted").alias("theirs"))
+    similar = wanted.join(F.broadcast(other), (F.col("license") != F.col("other")) & F.arrays_overlap("wanted", "theirs"))
+    apart = similar.groupBy("notice").agg(F.collect_set(F.array_except("wanted", "theirs")).alias("apart"))
+    wanted = wanted.join(apart, "notice", "left").withColumn("apart", F.coalesce("apart", F.array().cast("array<array<string>>")))
+    wanted_bands = wanted.select("*", F.posexplode(_bands(F.col("wanted"), bands)).alias("band", "least"))
 
     lower = F.lower(text)
     some = lower.contains(telling[0])
@@ -102,9 +128,10 @@ def license_notices(docs: DataFrame, notices: tuple[Notice, ...] = NOTICES, cont
     places = rows.select("key", "words", steps).select("key", "words", "kind.size", "kind.step", F.explode(F.sequence(F.lit(1), F.size("words"), F.col("kind.step"))).alias("start"))
     windows = places.where("size(words) > 0").select("key", "size", F.slice("words", F.col("start"), F.col("size") + F.col("step")).alias("words"))
     windows = windows.where(F.arrays_overlap("words", F.array(*map(F.lit, telling)))).select("key", "size", _shingles(F.col("words")).alias("shingles"))
-    met = windows.select("*", F.posexplode(_bands(F.col("shingles"))).alias("band", "least")).join(F.broadcast(wanted_bands), ["size", "band", "least"])
+    met = windows.select("*", F.posexplode(_bands(F.col("shingles"), bands)).alias("band", "least")).join(F.broadcast(wanted_bands), ["size", "band", "least"])
     share = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
-    return met.select(F.col("key").alias(key), "license", share.alias("containment")).where(F.col("containment") >= containment).groupBy(key, "license").agg(F.max("containment").alias("containment"))
+    told = F.forall("apart", lambda a: F.size(F.array_intersect(a, F.col("shingles"))) >= TELLING_SHARE * F.size(a))
+    return met.where(told).select(F.col("key").alias(key), "license", share.alias("containment")).where(F.col("containment") >= containment).groupBy(key, "license").agg(F.max("containment").alias("containment"))
 
 
 def license_scan(spark, folder: str) -> DataFrame:

@@ -25,8 +25,10 @@ def test_notices_are_found_whole_or_slightly_changed(spark):
             inside[rng.choice([0, -1, len(inside) // 2])] = "changed"
         docs.append((i, f"{prose(rng.randrange(60))}\n{' '.join(inside).upper()}. {prose(rng.randrange(60))}", "clash"))
         for n in NOTICES:
-            share = len(shingles(words(n.text)) & shingles(words(docs[-1][1]))) / len(shingles(words(n.text)))
-            if share >= 0.8:
+            mine, there = shingles(words(n.text)), shingles(words(docs[-1][1]))
+            share = len(mine & there) / len(mine)
+            others = [mine - shingles(words(o.text)) for o in NOTICES if o.license != n.license and mine & shingles(words(o.text))]
+            if share >= 0.8 and all(len(apart & there) >= len(apart) / 2 for apart in others):
                 want[i, n.license] = max(share, want.get((i, n.license), 0))
     docs += [(300, None, ""), (301, "", ""), (302, "licensed", ""), (303, prose(60_000) + " " + NOTICES[0].text, ""), (0, docs[0][1], "")]
     got = {(r.doc_id, r.license): r.containment for r in license_notices(spark.createDataFrame(docs, "doc_id long, text string, license string")).collect()}
@@ -34,6 +36,30 @@ def test_notices_are_found_whole_or_slightly_changed(spark):
     assert got == want
 
 
+def test_similar_notices_are_told_apart(spark):
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        gnu.format("program", "General Public License", "2"): {"GPL-2.0"},
+        gnu.format("program", "General Public License", "3"): {"GPL-3.0"},
+        gnu.format("library", "Lesser General Public License", "2.1"): {"LGPL-2.1"},
+        gnu.format("library", "Lesser General Public License", "3"): {"LGPL-3.0"},
+        gnu.format("program", "Affero General Public License", "3"): {"AGPL-3.0"},
+        "This project is licensed under the MIT License.": {"MIT"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": {"CC-BY-NC-4.0"},
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.": {"CC-BY-4.0"},
+        f"{fee}, provided that the above copyright notice and this permission notice appear in all copies. THE SOFTWARE IS PROVIDED AS IS": {"ISC"},
+        f"{fee}. THE SOFTWARE IS PROVIDED AS IS": {"0BSD"},
+        gnu.format("program", "General Public License", "2") + " Parts are licensed under the MIT License.": {"GPL-2.0", "MIT"},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: set() for i in range(len(texts))}
+    for r in license_notices(docs).collect():
+        got[r.doc_id].add(r.license)
+    assert list(got.values()) == list(texts.values())
+
+
 def test_without_rows_or_notices(spark):
     docs = spark.createDataFrame([(1, NOTICES[0].text)], "doc_id long, text string")
     assert license_notices(docs.limit(0)).count() == 0
