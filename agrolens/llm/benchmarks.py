@@ -65,6 +65,11 @@ def closest_distance(pattern: str, text: str) -> int:
     return best
 
 
+def _in_word(text: str, at: int) -> bool:
+    """Whether the place before character ``at`` lies within a word."""
+    return 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+
+
 class _Matcher:
     def __init__(self, items: list[Item], edit_share: float):
         self.items, self.budgets = items, [int(len(item.text) * edit_share) for item in items]
@@ -89,6 +94,8 @@ class _Matcher:
                     continue
                 seen.add((n, first))
                 item = self.items[n]
+                if not budget and (_in_word(text, first) or _in_word(text, end + 1)):
+                    continue
                 window = text[max(0, first - budget) : first + len(item.text) + budget]
                 there = {window[i : i + 3] for i in range(len(window) - 2)}
                 if sum(map(there.__contains__, self.triples[n])) < len(self.triples[n]) - 3 * budget:
@@ -104,7 +111,7 @@ def match_items(docs: DataFrame, items: list[Item], text: str = "text", edit_sha
 
     Case and the kind and amount of white space don't matter. Texts are searched whole; null and empty ones match
     nothing. An item matches if at most ``edit_share`` of its length is edited; of several passages, the closest
-    counts. Without items nothing matches.
+    counts. An item too short for any edit must stand there as whole words. Without items nothing matches.
     """
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32())]))
 

@@ -49,8 +49,9 @@ def test_items_within_the_budget_are_found_and_no_others(spark):
     want = {}
     for key, text, _ in docs[:122]:
         for item, pattern in items:
-            distance = closest(pattern, " ".join((text or "").lower().split()))
-            if distance <= int(len(pattern) * 0.1):
+            text = " ".join((text or "").lower().split())
+            distance, budget = closest(pattern, text), int(len(pattern) * 0.1)
+            if distance <= budget and (budget or f" {pattern} " in f" {text} "):
                 want[key, item] = distance
     assert {k: v for k, v in got.items() if k[0] != 202} == want
     assert got[202, 1] == 0
@@ -59,3 +60,10 @@ def test_items_within_the_budget_are_found_and_no_others(spark):
     assert {r.doc_id for r in clean.collect()} == {d[0] for d in docs} - {k for k, _ in got}
     assert sum(len(block) for block in item_blocks(benchmark, block_chars=500)) == 25
     assert contaminated(table.limit(0), benchmark).count() == 0 and contaminated(table, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_are_whole_words(spark):
+    texts = ["we concatenate", "a cat.", "(Cat)", "cats", "bobcat", "cat", "the CAT  sat"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contaminated(docs, spark.createDataFrame([(1, "cat")], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in found) == [1, 2, 5, 6]
