@@ -11,11 +11,15 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from agrolens.llm.staging import staged
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 ALLOW, BLOCK = "allow", "block"
+#: Share of the judged URLs that the parts of a mined rule must stand in.
+MIN_SUPPORT = 0.005
 
 
 class Rule(NamedTuple):
@@ -58,7 +62,27 @@ def _parts() -> Column:
     return F.array_distinct(F.concat(named("host ", "host", r"\."), named("path ", "path", "/"), named("field ", query, "&")))
 
 
-def mine_rules(judged: DataFrame, min_support: float = 0.005, min_confidence: float = 0.9, max_parts: int = 3) -> DataFrame:
+def joint_parts(judged: DataFrame, min_support: float) -> DataFrame:
+    """(part, joint): for each frequent part of the URLs, the first of all parts that stand in exactly the same URLs.
+
+    A folder shared by many URLs brings all its parts along every time. Mined one by one, n such parts would give 2**n
+    combinations that say the same.
+    """
+    each = judged.select(F.xxhash64("parts").alias("url"), F.explode("parts").alias("part"))
+    # Parts of the same URLs agree in how many these are and in the sum of their hashes.
+    sets = each.groupBy("part").agg(F.count("*").alias("n"), F.sum(F.col("url").cast("decimal(38,0)")).alias("urls"))
+    frequent = sets.where(F.col("n") >= min_support * judged.agg(F.count("*")).scalar())
+    return frequent.select("part", F.min("part").over(Window.partitionBy("n", "urls")).alias("joint"))
+
+
+def with_joint_parts(urls: DataFrame, joint: DataFrame) -> DataFrame:
+    """``urls`` (url, parts, ...) with each part replaced by the one that stands for it."""
+    named = urls.select("url", F.explode("parts").alias("part")).join(F.broadcast(joint), "part", "left")
+    parts = named.groupBy("url").agg(F.collect_set(F.coalesce("joint", "part")).alias("parts"))
+    return urls.drop("parts").join(parts, "url", "left").withColumn("parts", F.coalesce("parts", F.array().cast("array<string>")))
+
+
+def mine_rules(judged: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = 0.9, max_parts: int = 3) -> DataFrame:
     """(part, parts, verdict, confidence, support) from the columns ``parts`` and ``verdict`` of judged URLs.
 
     ``part`` is the rule's rarest part. The number of rules is bounded by the support, whatever the input's size.
@@ -78,13 +102,17 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = CRAWL_RULES, key: str
     """(key, host, path, rule, verdict) of each row.
 
     ``rule`` is the listed rule that decided, else null. Among mined rules the most reliable decides, then the
-    best supported, then ``block``. URLs that satisfy none are allowed, and so are null and malformed ones. Each
+    best supported, then ``block``. Parts that stand in the same judged URLs count as one, so that a URL with any of them
+    satisfies a rule that was mined from all. URLs that satisfy none are allowed, and so are null and malformed ones. Each
     different URL is judged once; repeated rows get the same verdict.
     """
     rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"))
     host, path = _host_and_path(F.col("url"))
     urls = rows.where("url is not null").select("url").distinct().withColumns({"host": host, "path": path})
     urls = urls.withColumn("verdict", _listed(rules, "verdict")).withColumn("parts", _parts())
+    urls = staged(urls.select("url", "verdict", "parts"))
+    joint = staged(joint_parts(urls.where("verdict is not null"), mining.get("min_support", MIN_SUPPORT)))
+    urls = staged(with_joint_parts(urls, joint))
     mined = mine_rules(urls.where("verdict is not null"), **mining)
     open_urls = urls.where("verdict is null").select("url", "parts", F.explode("parts").alias("part"))
     fitting = open_urls.join(mined.withColumnRenamed("parts", "needed"), "part").where(F.size(F.array_except("needed", "parts")) == 0)
