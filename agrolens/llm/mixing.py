@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from agrolens.llm.staging import staged
 
 
+#: Probability from which a document counts as one of an unwanted domain. Poor but harmless text often looks more like toxic
+#: text than like good text, so that the most probable domain alone would condemn much of it.
+CERTAIN = 0.97
+
+
 class Classifier(NamedTuple):
     """Domains, the logarithms of their shares, and what each signal adds to them."""
 
@@ -91,7 +96,7 @@ def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str,
     ``targets`` gives each domain's share of the whole; a domain that it doesn't name has target 0. The whole is
     as many tokens as there are now. Steps end when the domains' totals miss their targets by less than
     ``tolerance`` of the whole, or hardly change. Documents without words have rate 0. All others have a rate of
-    ``least`` or more, except where a domain whose target is given as 0 is more probable than every other one.
+    ``least`` or more, except where the domains whose target is given as 0 are as good as certain (``CERTAIN``).
     """
     documents = staged(posteriors)
     table = staged(documents.groupBy("posterior").agg(F.sum("tokens").alias("tokens")))  # equal posteriors get equal rates
@@ -103,10 +108,8 @@ def document_rates(posteriors: DataFrame, domains: list[str], targets: dict[str,
     # In this metric a step of one is exact as long as no rate meets zero; momentum speeds up the steps after that.
     scale = np.linalg.pinv(np.array(sums[:-1], dtype=float).reshape(len(domains), -1))
     turns: list[list[float]] = []
-    unwanted = [p[i] for i in count if targets.get(domains[i]) == 0]
-    others = [p[i] for i in count if targets.get(domains[i]) != 0]
-    most = lambda shares: F.array_max(F.array(F.lit(0.0), *shares))
-    floor = F.when(most(unwanted) > most(others), 0.0).otherwise(least) if least else F.lit(0.0)
+    unwanted = sum((p[i] for i in count if targets.get(domains[i]) == 0), F.lit(0.0))
+    floor = F.when(unwanted >= CERTAIN, 0.0).otherwise(least) if least else F.lit(0.0)
 
     def rates(ahead: float = 0.0) -> Column:
         """The rates after all turns so far, moved on by ``ahead`` of the last change."""
@@ -139,12 +142,13 @@ def quality_domains(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", kind.alias("domain")).groupBy("doc_id").agg(F.max("domain").alias("domain"))
 
 
-def mix_by_quality(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = QUALITY_MIX, least: float = 0.0) -> DataFrame:
-    """(doc_id, tokens, posterior, rate) of each document, for a mix of good, poor and toxic text.
+def mix_by_quality(docs: DataFrame, labels: DataFrame, targets: dict[str, float] = QUALITY_MIX, least: float = 0.0, key: str = "doc_id") -> DataFrame:
+    """(key, tokens, posterior, rate) of each document, for a mix of good, poor and toxic text.
 
+    ``docs`` has doc_id, by which labels are found, and text; ``key`` names the column that tells its rows in the result.
     ``least`` is the lowest rate of documents that are not judged toxic."""
     classifier = learn_domains(docs, quality_domains(labels))
-    return document_rates(domain_posteriors(docs, classifier), classifier.domains, targets, least=least)
+    return document_rates(domain_posteriors(docs, classifier, key), classifier.domains, targets, least=least)
 
 
 def source_mixing(spark, folder: str) -> DataFrame:

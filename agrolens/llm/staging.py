@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from agrolens.workspace import checkpoint_root
 
@@ -23,3 +24,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if not context.getCheckpointDir():
         context.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """(number, doc): each row of ``docs`` as a struct with a number of its own.
+
+    The numbers are written with the rows, so they stay the same whoever reads them, also after an executor is lost. They
+    tell rows apart whose ids are repeated or null, and no column of ``docs`` can clash with them."""
+    return staged(docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc")))

@@ -52,10 +52,10 @@ def test_rates_meet_the_targets_or_come_as_close_as_can_be(spark):
 
 def test_only_documents_of_an_unwanted_domain_get_rate_zero(spark):
     rng = np.random.default_rng(4)
-    p, tokens = rng.dirichlet([3, 1, 1], 200), rng.integers(1, 500, 200)
+    p, tokens = np.vstack([rng.dirichlet([3, 1, 1], 170), rng.dirichlet([0.1, 0.1, 9], 30)]), rng.integers(1, 500, 200)
     table = spark.createDataFrame([(i, int(t), x.tolist()) for i, (t, x) in enumerate(zip(tokens, p))], "doc_id long, tokens long, posterior array<double>")
     rates = np.array([r.rate for r in mixing.document_rates(table, ["a", "b", "c"], {"a": 0.9, "b": 0.1, "c": 0.0}, steps=8, least=0.1).orderBy("doc_id").collect()])
-    unwanted = p[:, 2] > p[:, :2].max(axis=1)
+    unwanted = p[:, 2] >= mixing.CERTAIN
     assert unwanted.any() and (rates[~unwanted] >= 0.1).all() and (rates[unwanted] == 0).any()
 
 
