@@ -330,3 +330,17 @@ def test_cards_by_division_equal_filtered_cards(spark, sf001):
         row = table[name].asDict()
         row.pop("division_name")
         assert row == one
+
+
+def test_growth_and_running_totals_per_member(spark):
+    rows = [("x", D(2025, 11, 1), 10), ("x", D(2026, 1, 1), 30), ("y", D(2025, 12, 1), 5), (None, D(2026, 1, 1), 7)]
+    totals = spark.createDataFrame(rows, "m string, month date, v long")
+    grown = windows.year_to_date(windows.calendar_growth(totals, "month", "v", by="m"), "month", "v", by="m")
+    got = {(r.m, r.month.month): (r.v, r.mom_growth_pct, r.ytd) for r in grown.collect()}
+    assert got == {
+        ("x", 11): (10, None, 10), ("x", 12): (0, -100.0, 10), ("x", 1): (30, None, 30),
+        ("y", 11): (0, None, 0), ("y", 12): (5, None, 5), ("y", 1): (0, -100.0, 0),
+        (None, 11): (0, None, 0), (None, 12): (0, None, 0), (None, 1): (7, None, 7),
+    }
+    days = spark.createDataFrame([(D(2025, 1, 5), 1), (D(2025, 1, 9), 2), (D(2025, 4, 2), 4)], "day date, v long")
+    assert sorted(tuple(r) for r in windows.year_to_date(days, "day", "v", grain="quarter").collect()) == [(D(2025, 1, 1), 3, 3), (D(2025, 4, 1), 4, 7)]
