@@ -63,14 +63,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 _NULL_MARK = "\ue000"
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType = None) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType = None, line_breaks: bool = True) -> DataFrame:
     """Read a headered CSV with declared types; every column is text when no schema is given.
 
     An unquoted empty field is NULL and a quoted empty field is an empty string, mirroring ``write_csv``.
-    ``multiLine`` lets quoted fields hold line breaks.
+    With ``line_breaks``, quoted fields may hold line breaks, and each file is read by one task. Without, large files are
+    split over many tasks: set it to False for large exports whose fields have none.
     """
     reader = (
-        spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
+        spark.read.options(**CSV_OPTIONS).option("multiLine", str(line_breaks).lower()).option("mode", "FAILFAST")
         .option("nullValue", _NULL_MARK).option("emptyValue", "")
     )
     if schema is None:

@@ -59,10 +59,13 @@ def infer_types(df: DataFrame, date_cols=(), date_format: str = "yyyy-MM-dd") ->
 
 
 def read_inferred_csv(
-    spark: SparkSession, path: str, date_cols=(), null_tokens=NULL_TOKENS, date_format: str = "yyyy-MM-dd"
+    spark: SparkSession, path: str, date_cols=(), null_tokens=NULL_TOKENS, date_format: str = "yyyy-MM-dd", line_breaks: bool = True
 ) -> DataFrame:
-    """Read a headered CSV with inferred types, named date columns and placeholder tokens read as missing."""
-    text = read_typed_csv(spark, path)
+    """Read a headered CSV with inferred types, named date columns and placeholder tokens read as missing.
+
+    ``line_breaks`` is as in ``read_typed_csv``: False lets large files be split.
+    """
+    text = read_typed_csv(spark, path, line_breaks=line_breaks)
     cleaned = text.select(*[_null_tokens(c, null_tokens).alias(c) for c in text.columns])
     types = infer_types(cleaned, date_cols, date_format)
     out = []

@@ -35,6 +35,20 @@ def test_typed_csv_round_trip_keeps_awkward_text(spark):
     assert read_typed_csv(spark, path, FARMERS).count() == 3
 
 
+def test_large_csv_files_are_split_without_line_breaks(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("id", "concat('a \"quoted\", text ', id) AS text")
+    write_csv(rows.coalesce(1), str(tmp_path / "csv"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        whole = read_typed_csv(spark, str(tmp_path / "csv"), rows.schema)
+        split = read_typed_csv(spark, str(tmp_path / "csv"), rows.schema, line_breaks=False)
+        assert whole.rdd.getNumPartitions() == 1 and split.rdd.getNumPartitions() > 4
+        assert sorted(split.collect()) == sorted(whole.collect()) == sorted(rows.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_inferred_csv_types_and_null_tokens(spark):
     path = os.path.join(_scratch(), "export.csv")
     with open(path, "w", encoding="utf-8") as fh:
