@@ -4,7 +4,8 @@ The feed is a folder of Parquet files read in arrival order. Resends are dropped
 deduplication on (reading_id, reading_ts): a reading can arrive up to ``max_lateness`` after it was
 measured, so its dedup state is kept that long and then evicted, which bounds the state. Progress (the
 files consumed, the dedup and aggregation state, the sink's commit log) lives in a checkpoint folder, so
-a stopped job resumes without losing or repeating rows.
+a stopped job resumes without losing or repeating rows. The checkpoint knows files by their path alone, so the jobs also
+keep a list of their times and sizes, and begin anew when a file was replaced.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from agrolens.functions.numeric import pct
 from agrolens.plans.cleaning_jobs import clean_customers
 from agrolens.plans.star import READING_COLUMNS, enrich_readings
 from agrolens.schemas import SENSOR_READINGS
-from agrolens.sources.files import read_written, write_table
+from agrolens.sources.files import read_if_there, read_written, write_table
 from agrolens.sources.tables import Tables
 from agrolens.workspace import output_dir
 
@@ -42,6 +43,26 @@ def read_feed(spark: SparkSession, path: str, max_files_per_trigger: int = None)
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
+def progress_folder(spark: SparkSession, feed_path: str, out: str) -> str:
+    """The folder below ``out`` for the table and the checkpoint of a stream over the feed.
+
+    It stays the same while files are only added to the feed or taken from it. Once a listed file has another size or
+    time, rows made from the old file would stay in the table, so the stream begins anew in another folder.
+    """
+    files = spark.read.format("binaryFile").load(feed_path).select("path", "length", "modificationTime")
+    number = 0
+    while True:
+        folder = f"{out}/{number}"
+        listed = read_if_there(spark, f"{folder}/files", files.schema)
+        if listed.join(files, "path", "left_semi").join(files, files.columns, "left_anti").isEmpty():
+            break
+        number += 1
+    added = files.join(listed, "path", "left_anti")
+    if not added.isEmpty():
+        added.write.mode("append").parquet(f"{folder}/files")
+    return folder
+
+
 def owner_snapshot(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Write the cleaned customers once, so every micro-batch joins a fixed table instead of re-cleaning."""
     t = Tables(spark, base)
@@ -80,8 +101,9 @@ def curate_feed_to_table(spark: SparkSession, feed_path: str, base: str, table:
 
 def readings_stream_curation(spark: SparkSession, base: str) -> DataFrame:
     """Curate the telemetry feed as a stream into the readings table, resuming from saved progress."""
-    out = output_dir(spark, base, "readings_stream_curation")
-    return curate_feed_to_table(spark, f"{base.rstrip('/')}/sensor_readings.parquet", base, f"{out}/table", f"{out}/checkpoint")
+    feed = f"{base.rstrip('/')}/sensor_readings.parquet"
+    out = progress_folder(spark, feed, output_dir(spark, base, "readings_stream_curation"))
+    return curate_feed_to_table(spark, feed, base, f"{out}/table", f"{out}/checkpoint")
 
 
 def _open_days(spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -135,5 +157,5 @@ def daily_alerts_to_table(spark: SparkSession, feed_path: str, base: str, out: s
 
 def alert_stream_daily(spark: SparkSession, base: str) -> DataFrame:
     """Daily readings and alerts per division from the telemetry stream, each day final once closed."""
-    out = output_dir(spark, base, "alert_stream_daily")
-    return daily_alerts_to_table(spark, f"{base.rstrip('/')}/sensor_readings.parquet", base, out)
+    feed = f"{base.rstrip('/')}/sensor_readings.parquet"
+    return daily_alerts_to_table(spark, feed, base, progress_folder(spark, feed, output_dir(spark, base, "alert_stream_daily")))

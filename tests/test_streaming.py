@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from agrolens.plans.cleaning_jobs import clean_customers
 from agrolens.plans.star import curate_readings
 from agrolens.schemas import SENSOR_READINGS
 from agrolens.sources.tables import Tables
-from agrolens.streaming.readings_stream import curate_feed_to_table, daily_alerts_to_table
+from agrolens.streaming.readings_stream import curate_feed_to_table, daily_alerts_to_table, progress_folder, readings_stream_curation
 
 UTC = dt.timezone.utc
 
@@ -83,3 +84,28 @@ def test_daily_alerts_rerun_adds_nothing(spark, sf001):
     again = sorted(daily_alerts_to_table(spark, landing, sf001, out).collect())
     assert first == again and len(first) == 2
     assert spark.read.parquet(os.path.join(out, "daily")).count() <= 2
+
+
+def test_replaced_feed_file_is_read_again(spark, sf001):
+    base = tempfile.mkdtemp(prefix="agrolens-replaced-", dir="/tmp")
+    for name in ("farmers", "district_ref", "division_ref", "device_models"):
+        shutil.copy(os.path.join(sf001, f"{name}.parquet"), base)
+    _write_feed(spark, base, "batch-0", [_reading(1, 0, 1, 0.1, 50.0), _reading(2, 0, 2, 0.1, 10.0)])
+    _write_feed(spark, base, "batch-1", [_reading(1, 0, 1, 0.1, 50.0), _reading(2, 0, 2, 0.1, 60.0), _reading(3, 0, 3, 0.1, 50.0)])
+    landing = _feed_files(spark, base)
+    feed = os.path.join(base, "sensor_readings.parquet")
+    got = []
+    for file in ("000.parquet", "001.parquet", "001.parquet"):
+        shutil.copy2(os.path.join(landing, file), feed)
+        got.append(sorted((r.reading_id, r.battery_pct) for r in readings_stream_curation(spark, base).collect()))
+    assert got == [[(1, 50.0), (2, 10.0)]] + 2 * [[(1, 50.0), (2, 60.0), (3, 50.0)]]
+
+
+def test_progress_is_kept_while_feed_files_are_only_added(spark):
+    work = tempfile.mkdtemp(prefix="agrolens-progress-", dir="/tmp")
+    feed, out = os.path.join(work, "feed"), os.path.join(work, "out")
+    os.makedirs(feed)
+    for step, (file, content, folder) in enumerate([("a b", "1", "0"), ("c", "1", "0"), ("c", "22", "1"), ("d", "1", "1"), ("a b", "333", "2")]):
+        with open(os.path.join(feed, file), "w") as f:
+            f.write(content)
+        assert progress_folder(spark, feed, out) == f"{out}/{folder}", step
