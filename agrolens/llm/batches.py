@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -114,5 +115,10 @@ def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
 
 
 def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """``range_hashes`` of bytes."""
-    return range_hashes(_BYTES[text], starts, ends)
+    """64-bit hashes of the spans [start, end) of bytes: equal for equal content wherever it stands.
+
+    Some long, very regular spans that differ have the same ``range_hashes``, so spans over 64 bytes are hashed one by one."""
+    hashes = range_hashes(_BYTES[text], starts, ends)
+    for i in np.flatnonzero(ends - starts > 64).tolist():
+        hashes[i] = xxhash.xxh3_64_intdigest(text[starts[i] : ends[i]])
+    return hashes

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from agrolens.llm.staging import checkpointed
+from agrolens.llm.staging import checkpointed, join_spread
 
 
 def one_of_each_group(group: np.ndarray, linked: np.ndarray) -> np.ndarray:
@@ -24,10 +24,10 @@ def _state(links: DataFrame) -> tuple:
     return tuple(row)
 
 
-def _to_smallest(links: DataFrame) -> DataFrame:
-    """Each link (a, b) with ``low``, the smallest of a and all its partners b."""
-    lowest = links.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-    return links.join(lowest, "a")
+def _to_smallest(links: DataFrame, total: int) -> DataFrame:
+    """Each link (a, b) with ``low``, the smallest of a and all its partners b. There are at most ``total`` links."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("low"), F.count("*").alias("n")).withColumn("low", F.least("a", "low"))
+    return join_spread(links, lowest, "a", total)
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def components(links: DataFrame) -> DataFrame:
     links with a null end are ignored. Returns (node, component) for every node that has a link to another.
     Each step hangs nodes on their smallest neighbour (alternating large-star and small-star), so the number
     of steps grows with the logarithm of the longest chain; a node with very many links is never gathered in
-    one place, as only minima are taken and joins on it can be split.
+    one place, as only minima are taken and its links are dealt over tasks where they are joined.
     """
     a, b = links.columns
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b"), F.col(a).isNotNull() & F.col(b).isNotNull())
@@ -45,8 +45,8 @@ def components(links: DataFrame) -> DataFrame:
     before, now = None, _state(links)
     while before != now:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _to_smallest(both).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        small = _to_smallest(large).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
+        large = _to_smallest(both, 2 * now[0]).where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+        small = _to_smallest(large, 2 * now[0]).select(F.explode(F.array(F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("link"))
         links = checkpointed(small.select("link.a", "link.b").where("a > b").distinct())
         before, now = now, _state(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())

@@ -18,6 +18,21 @@ def staged(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def join_spread(rows: DataFrame, per_key: DataFrame, key: str, total: int, parts: int = 1000) -> DataFrame:
+    """Inner join of ``rows`` with ``per_key``, which has one row per key and in column ``n`` its number of rows.
+
+    No task gets all rows of a frequent key. Keys with more than 1/``parts`` of all ``total`` rows are fewer than
+    ``parts``, so a list of them can be sent to every task. Their rows are dealt by a hash, and their row of ``per_key`` is
+    repeated for each part. ``n`` is left out of the result.
+    """
+    share = F.ceil(F.col("n") * parts / max(total, 1)).cast("int")
+    frequent = per_key.where(F.col("n") * parts > total).select(key, share.alias("parts"))
+    dealt = rows.join(F.broadcast(frequent), key, "left")
+    part = F.coalesce(F.pmod(F.xxhash64(*(c for c in rows.columns if c != key)), F.col("parts")).cast("int"), F.lit(0))
+    repeated = per_key.withColumn("part", F.explode(F.sequence(F.lit(0), F.greatest(share, F.lit(1)) - 1)))
+    return dealt.withColumn("part", part).drop("parts").join(repeated.drop("n"), [key, "part"]).drop("part")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df.checkpoint()``; names a checkpoint folder first if the session has none."""
     context = df.sparkSession.sparkContext

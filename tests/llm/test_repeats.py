@@ -58,6 +58,14 @@ def test_equal_windows_have_equal_symbols():
     assert sum(len(t) - 34 for t in texts) == number.sum() and all(len(s) == 1 for s in by_window.values())
 
 
+def test_long_regular_words_are_told_apart(spark):
+    # Words of two letters in the Thue-Morse order and with the letters swapped.
+    order = [bin(i).count("1") % 2 for i in range(2048)]
+    one, other = ("".join(letters[i] for i in order) for letters in ("ab", "ba"))
+    docs = spark.createDataFrame([(i, f"{word} " + " ".join(map(str, range(34)))) for i, word in enumerate((one, other))], "doc_id long, text string")
+    assert [r.n_removed for r in repeats.remove_repeats(docs).collect()] == [0, 0]
+
+
 def test_repeated_rows_and_empty_table(spark):
     row = (1, " ".join(map(str, range(40))))
     docs = spark.createDataFrame([row, row, (None, row[1] + " end"), (2, "x")], "doc_id long, text string")
