@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agrolens.llm.batches import mixed, range_hashes, raw_texts, span_hashes, text_blocks, word_spans
-from agrolens.llm.staging import join_spread, staged
+from agrolens.llm.staging import staged
 
 #: Rounds of naming pairs. More make symbols stand for more words, until few fit in a window.
 ROUNDS = 4
@@ -147,9 +147,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, key: str = "doc_id", text:
 
     found = rows.select("text", "row").mapInArrow(represent, "symbol bigint, content bigint, row bigint, first int, number int")
     shared = found.groupBy("symbol").agg(F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("agreed")).where("n > 1")
-    shared = staged(shared)
-    total = shared.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    repeats = join_spread(found.drop("content"), shared, "symbol", total)
+    repeats = found.join(shared.drop("n"), "symbol")
     by_text = repeats.groupBy("row").agg(F.collect_set(F.struct("first", "number", "agreed", "symbol")).alias("stretches"))
 
     def finish_or_ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
