@@ -38,12 +38,13 @@ def salted_lookup(fact: DataFrame, dim: DataFrame, key: str, cols, salt_of, buck
 
     Each fact row gets a salt from a hash of ``salt_of`` (a stable row identity, so a recomputed task
     salts the same way) and the dimension's rows are repeated once per salt, so a key holding a large
-    share of the fact is split over ``buckets`` tasks. The dimension must have one row per key.
+    share of the fact is split over ``buckets`` tasks. The dimension must have one row per key. It is never
+    broadcast: the planner judges it by its files, but the repeated rows take many times their size.
     """
     salt = F.pmod(F.xxhash64(F.col(salt_of) if isinstance(salt_of, str) else salt_of), F.lit(buckets))
     salted_fact = fact.withColumn("_salt", salt)
     salted_dim = dim.select(key, *cols).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))))
-    return salted_fact.join(salted_dim, [key, "_salt"], "left").drop("_salt")
+    return salted_fact.join(salted_dim.hint("merge"), [key, "_salt"], "left").drop("_salt")
 
 
 def adaptive_skew_handling(spark) -> bool:

@@ -7,6 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from agrolens.operators.joins import salted_lookup
 from agrolens.plans.cleaning_jobs import clean_customers
 from agrolens.plans.star import curate_readings
 from agrolens.schemas import SENSOR_READINGS
@@ -86,6 +87,14 @@ def test_daily_alerts_rerun_adds_nothing(spark, sf001):
     assert spark.read.parquet(os.path.join(out, "daily")).count() <= 2
 
 
+def test_repeated_owners_are_not_broadcast(spark):
+    owners = spark.createDataFrame([("a", "x"), ("b", "y")], "owner string, area string")
+    readings = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, None)], "id int, owner string")
+    found = salted_lookup(readings, owners, "owner", ["area"], salt_of="id")
+    assert sorted((r.id, r.area) for r in found.collect()) == [(1, "x"), (2, "y"), (3, None), (4, None)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_replaced_feed_file_is_read_again(spark, sf001):
     base = tempfile.mkdtemp(prefix="agrolens-replaced-", dir="/tmp")
     for name in ("farmers", "district_ref", "division_ref", "device_models"):
