@@ -2,12 +2,16 @@
 
 The feed is a folder of Parquet files read in arrival order. Resends are dropped by a watermarked
 deduplication on (reading_id, reading_ts): a reading can arrive up to ``max_lateness`` after it was
-measured, so its dedup state is kept that long and then evicted, which bounds the state. Progress (the
+measured, so its dedup state is kept that long and then evicted, which bounds the state. The state is held on the
+executors' disks, since a first run over a large feed keeps every reading in it. Progress (the
 files consumed, the dedup and aggregation state, the sink's commit log) lives in a checkpoint folder, so
 a stopped job resumes without losing or repeating rows. The checkpoint knows files by their path alone, so the jobs also
 keep a list of their times and sizes, and begin anew when a file was replaced.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +25,11 @@ from agrolens.sources.tables import Tables
 from agrolens.workspace import output_dir
 
 MAX_LATENESS = "35 days"
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -77,9 +86,27 @@ def curate_stream(feed: DataFrame, models: DataFrame, owners: DataFrame, divisio
     return enrich_readings(unique, models, owners, divisions, [*READING_COLUMNS, "reading_ts"])
 
 
-def run_to_end(query) -> None:
-    """Wait for an available-now query and surface its failure, if any."""
-    query.awaitTermination()
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams begun in this context keep their state on disk; a resumed one keeps it where it was."""
+    before = {name: spark.conf.get(name, None) for name in STATE_ON_DISK}
+    try:
+        for name, value in STATE_ON_DISK.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def run_to_end(spark: SparkSession, writer) -> None:
+    """Run an available-now stream until it has read its feed, and surface its failure, if any."""
+    with state_on_disk(spark):
+        query = writer.start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -90,12 +117,11 @@ def curate_feed_to_table(spark: SparkSession, feed_path: str, base: str, table:
     t = Tables(spark, base)
     owners = owner_snapshot(spark, base, f"{checkpoint}_owners")
     curated = curate_stream(read_feed(spark, feed_path, max_files_per_trigger), t.device_models, owners, t.division_ref, max_lateness)
-    query = (
-        curated.select(*READING_COLUMNS).writeStream.format("parquet")
+    run_to_end(
+        spark, curated.select(*READING_COLUMNS).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint).option("path", table)
-        .outputMode("append").trigger(availableNow=True).start()
+        .outputMode("append").trigger(availableNow=True)
     )
-    run_to_end(query)
     return read_written(spark, table)
 
 
@@ -141,12 +167,11 @@ def daily_alerts_to_table(spark: SparkSession, feed_path: str, base: str, out: s
     owners = owner_snapshot(spark, base, f"{out}/owners")
     feed = read_feed(spark, feed_path, max_files_per_trigger)
     curated = curate_stream(feed, t.device_models, owners, t.division_ref, max_lateness)
-    query = (
-        daily_alerts(curated).writeStream.format("parquet")
+    run_to_end(
+        spark, daily_alerts(curated).writeStream.format("parquet")
         .option("checkpointLocation", f"{out}/checkpoint").option("path", f"{out}/daily")
-        .outputMode("append").trigger(availableNow=True).start()
+        .outputMode("append").trigger(availableNow=True)
     )
-    run_to_end(query)
     final = read_written(spark, f"{out}/daily").select("division_name", "date", "readings", "alerts")
     days = final.unionByName(_open_days(spark, f"{out}/checkpoint"))
     return days.select(

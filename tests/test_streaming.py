@@ -95,6 +95,17 @@ def test_repeated_owners_are_not_broadcast(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_state_is_kept_on_disk_and_the_session_stays_as_it_was(spark, sf001):
+    work = tempfile.mkdtemp(prefix="agrolens-state-", dir="/tmp")
+    feed, option = os.path.join(work, "feed"), "spark.sql.streaming.stateStore.providerClass"
+    _write_feed(spark, feed, "batch-0", [_reading(1, 0, 1, 0.1, 50.0)])
+    before = spark.conf.get(option, None)
+    curate_feed_to_table(spark, _feed_files(spark, feed), sf001, os.path.join(work, "table"), os.path.join(work, "ckpt"))
+    with open(os.path.join(work, "ckpt", "offsets", "0")) as f:
+        assert "RocksDBStateStoreProvider" in f.read()
+    assert spark.conf.get(option, None) == before
+
+
 def test_replaced_feed_file_is_read_again(spark, sf001):
     base = tempfile.mkdtemp(prefix="agrolens-replaced-", dir="/tmp")
     for name in ("farmers", "district_ref", "division_ref", "device_models"):
