@@ -3,18 +3,23 @@
 A text is a sequence of words, in lower case, and an end. A word is coded in two steps: first its cell, then the word
 within the cell. A cell holds the learned words of about equal frequency that are at home in the same kind of texts,
 and its words are told apart by their frequency; one cell stands for all new words, which are spelled out byte by
-byte. The most frequent words are sent to all tasks, the others are joined to the texts that hold them. Kinds of texts are found by clustering their byte pairs.
+byte. The most frequent words are sent to all tasks, the others are joined to the texts that hold them. Kinds of texts
+are found by clustering their byte pairs.
 
 Cells and bytes are coded bit by bit. Several predictors each know how often a bit was 0 or 1 in their context: the
 preceding cells, kinds or words, or the preceding bytes of the word. Their counts stand in tables of fixed size,
-addressed by a hash of the context and of the bits before. The predictors' log-odds are added up with weights that
-depend on the longest context seen before and on the bit, learned online, and the sum is refined by how often it came
-true. The bits of all predictions add up to the text's total.
+addressed by a hash of the context and of the bits before. Each predictor's log-odds are rounded to a few steps, and
+the steps of all predictors make up a key. A second pass over all that was learned counts how often a bit was 0 or 1
+after each key, when its own occurrence is left out. From these counts come the weights with which the log-odds are
+added up, for each bit and longest context seen before, and the sum is refined by the key's own counts. All this is
+learned from sums of whole numbers over all texts, so it doesn't depend on how the texts are dealt over tasks. The bits
+of all predictions add up to the text's total.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +33,19 @@ from agrolens.llm.batches import mixed, span_hashes, text_blocks, word_spans
 from agrolens.llm.staging import staged
 
 PREDICTORS, SLOT_BITS = 5, 18
-#: Sums of log-odds are refined in so many steps.
-STEPS = 33
-KINDS = 16
+#: So many bits share a place in the tables.
+GROUP = 3
+#: Each predictor's log-odds are told apart in so many steps of such a width; step 0 stands for no odds.
+STEPS, WIDTHS = (13, 11, 9, 7, 7), (0.8, 1.0, 1.2, 1.5, 1.5)
+KEYS, KEY_BITS = int(np.prod(STEPS)), 20
+#: Room for the zeros and ones after each key, in whole pieces.
+SEEN = -(-2 * KEYS // 512) * 512
+#: The mixed odds weigh as much as so many occurrences of a key.
+PRIOR = 30
+KINDS, PAIRS = 16, 1024
 #: Cells are numbered by kind and by the number of binary digits of the word's frequency, up to 31.
 CELL_BITS, END, SPELLED = 9, 0, 32
+PIECES = "piece int, counts binary"
 
 
 class Symbols(NamedTuple):
@@ -44,11 +57,10 @@ class Symbols(NamedTuple):
 
 
 class Model(NamedTuple):
-    """The log-odds by slot, weights by gate and predictor, and the refined log-odds by gate and step."""
+    """Each predictor's part of the keys, by slot and bits, and what a bit costs by its number, key and value."""
 
-    odds: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
+    keys: np.ndarray
+    costs: np.ndarray
 
 
 class Known(NamedTuple):
@@ -95,110 +107,156 @@ def cell_sequence(cells: np.ndarray, hashes: np.ndarray, first: np.ndarray, text
     return Symbols(cells, _contexts([text_kinds, one * np.uint64(KINDS) + text_kinds.astype(np.uint64), kinds, one * np.uint64(1024) + two, _before(hashes, first, 1) >> np.uint64(8)]), CELL_BITS)
 
 
-def _bits(symbols: Symbols) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each of a symbol's bits: its number, the predictors' slots, and whether it is set."""
-    node = np.ones(len(symbols.values), dtype=np.uint64)
+def _groups(symbols: Symbols) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The symbols' bits in groups of ``GROUP``: the first bit's number, the predictors' slots for the group, and its bits.
+
+    The number is negative where the first group is filled up with zeros in front."""
     base = (np.arange(PREDICTORS) << SLOT_BITS)[:, None]
-    for i in range(symbols.width):
-        slots = ((symbols.contexts ^ node * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) + base
-        one = (symbols.values >> (symbols.width - 1 - i) & 1).astype(np.int64)
-        yield i, slots, one
-        node = node * np.uint64(2) + one.astype(np.uint64)
+    for left in range((symbols.width - 1) // GROUP * GROUP, -1, -GROUP):
+        before = (symbols.values.astype(np.uint64) >> np.uint64(left + GROUP)) + np.uint64(1 << 32 + left)
+        slots = (symbols.contexts ^ before * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS + GROUP)
+        yield symbols.width - GROUP - left, (slots.astype(np.int64) << GROUP) + base, symbols.values.astype(np.int64) >> left & (1 << GROUP) - 1
 
 
 def count_bits(counts: np.ndarray, symbols: Symbols) -> None:
-    """Add the symbols' bits to ``counts``, zeros first and ones second."""
+    """Add the last bit of each of the symbols' groups to ``counts``, zeros first and ones second."""
     flat = counts.reshape(-1)
-    for _, slots, one in _bits(symbols):
-        np.add.at(flat, (slots + one * (PREDICTORS << SLOT_BITS)).ravel(), 1.0)
-
-
-def _odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    return np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
-
-
-def _gate(odds: np.ndarray, bit: int) -> np.ndarray:
-    """By the bit's number and the longest context that has a say."""
-    longest = np.zeros(odds.shape[1], dtype=np.int64)
-    for i in range(PREDICTORS):
-        np.copyto(longest, i + 1, where=odds[i] != 0)
-    return longest * CELL_BITS + bit
-
-
-def _step(total: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(total * 2 + STEPS // 2), 0, STEPS - 1).astype(np.int64)
+    for _, slots, bits in _groups(symbols):
+        np.add.at(flat, (slots + ((1 << GROUP - 1) + (bits >> 1) + (bits & 1) * (PREDICTORS << SLOT_BITS))).ravel(), 1.0)
+
+
+def _keys(counts: np.ndarray, others: bool) -> np.ndarray:
+    """For each predictor's slots and a group's bits: the steps of the log-odds of each of these bits, in ``KEY_BITS`` each.
+
+    The predictors' numbers add up to the keys of all their steps. With ``others``, each bit is predicted from all
+    occurrences but one of its own."""
+    counts = counts.reshape(2, PREDICTORS, -1, 1 << GROUP).astype(float)
+    for node in range((1 << GROUP - 1) - 1, 0, -1):
+        for one in (0, 1):
+            counts[one, ..., node] = counts[..., 2 * node + one].sum(axis=0)
+    keys = np.zeros(counts.shape[1:], dtype=np.int64)
+    for bit in range(GROUP):
+        for path in range(2 << bit):
+            zeros, ones = (np.maximum(counts[one, ..., (2 << bit) + path >> 1] - (others and path & 1 == one), 0) for one in (0, 1))
+            odds = np.log((ones + 0.4) / (zeros + 0.4))
+            for i, (steps, width) in enumerate(zip(STEPS, WIDTHS)):
+                half = steps // 2
+                step = np.where(odds[i] == 0, 0, np.clip(np.floor(odds[i] / width), -half, half - 1) + half + 1).astype(np.int64)
+                values = slice(path << GROUP - 1 - bit, path + 1 << GROUP - 1 - bit)
+                keys[i, :, values] += (step * int(np.prod(STEPS[:i])) << KEY_BITS * bit)[:, None]
+    return keys.ravel()
+
+
+def _keyed_bits(keys: np.ndarray, symbols: Symbols) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the symbols' bits: its number, and for each symbol twice its key, plus one if the bit is set."""
+    for first, slots, bits in _groups(symbols):
+        found = keys.take(slots[0] + bits)
+        for i in range(1, PREDICTORS):
+            found += keys.take(slots[i] + bits)
+        for bit in range(max(0, -first), GROUP):
+            yield first + bit, (found >> KEY_BITS * bit & (1 << KEY_BITS) - 1) * 2 + (bits >> GROUP - 1 - bit & 1)
+
+
+def count_keys(seen: np.ndarray, keys: np.ndarray, symbols: Symbols) -> None:
+    """Add to ``seen`` how often each bit was 0 or 1 after each key."""
+    for bit, found in _keyed_bits(keys, symbols):
+        np.add.at(seen[bit], found, 1.0)
 
 
 def symbol_bits(model: Model, symbols: Symbols) -> np.ndarray:
     """How many bits each symbol takes."""
-    cost, weights = np.zeros(len(symbols.values)), model.weights.T.copy()
-    for bit, slots, one in _bits(symbols):
-        found = model.odds[slots]
-        gate = _gate(found, bit)
-        total = sum(found[i] * weights[i][gate] for i in range(PREDICTORS))
-        total = (total + model.refined[gate, _step(total)]) / 2 * (1 - 2 * one).astype(np.float32)
-        cost += np.maximum(total, 0) + np.log1p(np.exp(-np.abs(total)))
-    return cost / np.log(2)
-
-
-def fit(counts: np.ndarray, parts: list[Symbols], turns: int = 2, rate: float = 0.02) -> Model:
-    """Learn weights and refinement online from symbols that ``counts`` include: each is predicted from all others."""
-    gates = CELL_BITS * (PREDICTORS + 1)
-    weights = np.full((gates, PREDICTORS), 0.3)
-    centres = np.tile((np.arange(STEPS) - STEPS // 2) / 2.0, (gates, 1))
-    seen = np.stack([4 / (1 + np.exp(centres)), 4 / (1 + np.exp(-centres))])
-    for turn in range(turns):
-        for symbols in parts:
-            for bit, slots, one in _bits(symbols):
-                others = counts[:, slots]
-                others[one, np.arange(PREDICTORS)[:, None], np.arange(len(one))] -= 1
-                odds = _odds(*np.maximum(others, 0))
-                gate = _gate(odds, bit)
-                total = np.einsum("in,ni->n", odds, weights[gate])
-                error = one - 1 / (1 + np.exp(-np.clip(total, -30, 30)))
-                share = np.bincount(gate, minlength=gates) + 1
-                for i in range(PREDICTORS):
-                    weights[:, i] += rate * np.bincount(gate, error * odds[i], gates) / np.sqrt(share) / 8
-                if turn == turns - 1:
-                    np.add.at(seen, (one, gate, _step(total)), 1)
-    return Model(*(x.astype(np.float32) for x in (_odds(*counts), weights, np.log(seen[1] / seen[0]))))
-
-
-def cluster(vectors: np.ndarray, turns: int = 15) -> np.ndarray:
-    """Centres of ``KINDS`` clusters; they start at vectors drawn by their distance from those before."""
-    centres, distance, rng = np.zeros((KINDS, vectors.shape[1])), np.ones(len(vectors)), np.random.default_rng(0)
-    for k in range(KINDS if len(vectors) else 0):
-        centres[k] = vectors[rng.choice(len(vectors), p=distance / distance.sum())]
-        distance = np.minimum(distance, np.maximum(1 - vectors @ centres[k], 0) + 1e-9)
+    cost = np.zeros(len(symbols.values))
+    for bit, found in _keyed_bits(model.keys, symbols):
+        cost += model.costs[bit].take(found)
+    return cost
+
+
+def _mixed_odds(seen: np.ndarray, turns: int = 12) -> np.ndarray:
+    """For each key in ``seen`` (zeros and ones by key), the sum of its predictors' log-odds with the best weights."""
+    digits = np.stack(np.unravel_index(np.arange(KEYS), STEPS[::-1])[::-1])
+    odds = np.zeros((KEYS, PREDICTORS + 1))
+    odds[:, -1] = 1
+    for i, steps in enumerate(STEPS):
+        zeros, ones = (np.bincount(digits[i], seen[:, one], steps) for one in (0, 1))
+        odds[:, i] = np.log((ones + 0.4) / (zeros + 0.4))[digits[i]]
+    longest = np.max(np.where(digits > 0, np.arange(1, PREDICTORS + 1)[:, None], 0), axis=0)
+    total, usual = np.zeros(KEYS), np.append(np.full(PREDICTORS, 0.3), 0)
+    for gate in range(PREDICTORS + 1):
+        here = longest == gate
+        some = np.flatnonzero(here & (seen.sum(axis=1) > 0))
+        x, times, ones, weights = odds[some], seen[some].sum(axis=1), seen[some, 1], usual
+        for _ in range(turns):
+            share = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
+            slope = x.T @ (ones - times * share) - 2 * (weights - usual)
+            change = np.linalg.solve((x.T * (times * share * (1 - share))) @ x + 2 * np.eye(PREDICTORS + 1), slope)
+            weights = weights + change / max(1, np.abs(change).max() * 2)
+        total[here] = odds[here] @ weights
+    return np.clip(total, -30, 30)
+
+
+def mix(counts: np.ndarray, seen: np.ndarray) -> Model:
+    """The model of all learned symbols, from their ``counts`` and from what was ``seen`` after each key."""
+    costs = np.empty(seen.shape, dtype=np.float32)
+    for bit, found in enumerate(seen.reshape(len(seen), KEYS, 2).astype(float)):
+        share = 1 / (1 + np.exp(-_mixed_odds(found)))
+        shares = found + PRIOR * np.stack([1 - share, share], axis=1)
+        costs[bit] = -np.log2(shares / shares.sum(axis=1, keepdims=True)).ravel()
+    return Model(_keys(counts, False), costs)
+
+
+def fit(counts: np.ndarray, parts: list[Symbols]) -> Model:
+    """The model of symbols that ``counts`` include: each is predicted from all others."""
+    keys, seen = _keys(counts, True), np.zeros((parts[0].width, 2 * KEYS))
+    for symbols in parts:
+        count_keys(seen, keys, symbols)
+    return mix(counts, seen)
+
+
+def cluster(sums: np.ndarray, turns: int = 15) -> np.ndarray:
+    """Centres of ``KINDS`` clusters of sums of directions; they start at sums drawn by their distance from those before."""
+    sizes = np.linalg.norm(sums, axis=1)
+    sums, sizes = sums[sizes > 0], sizes[sizes > 0]
+    directions, distance, rng = sums / sizes[:, None], sizes, np.random.default_rng(0)
+    centres = np.zeros((KINDS, sums.shape[1]))
+    for k in range(KINDS if len(sums) else 0):
+        centres[k] = directions[rng.choice(len(sums), p=distance / distance.sum())]
+        distance = np.minimum(distance, sizes * (np.maximum(1 - directions @ centres[k], 0) + 1e-9))
     for _ in range(turns):
-        kind = np.argmax(vectors @ centres.T, axis=1)
+        kind = np.argmax(directions @ centres.T, axis=1)
         for k in np.unique(kind):
-            centres[k] = vectors[kind == k].mean(axis=0)
+            centres[k] = sums[kind == k].sum(axis=0)
         centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-9)
     return centres
 
 
+def lowered(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z in lower case; null is empty."""
+    return pc.fill_null(pc.ascii_lower(texts), "")
+
+
+def byte_pairs(texts: pa.Array) -> np.ndarray:
+    """Each text's direction by the square roots of its byte pairs' numbers, pairs hashed to ``PAIRS``."""
+    found = np.zeros((len(texts), PAIRS))
+    for i, text in enumerate(texts):
+        raw = np.frombuffer(text.as_buffer(), dtype=np.uint8).astype(np.uint16)
+        if len(raw) > 1:
+            found[i] = np.bincount((raw[:-1] * np.uint16(31) + raw[1:] * np.uint16(7)) % np.uint16(PAIRS), minlength=PAIRS)
+    found = np.sqrt(found)
+    return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1)
+
+
 class Words:
     """The words of some texts, in lower case, each text with an end after its words."""
 
     def __init__(self, texts: pa.Array) -> None:
-        lower = pc.fill_null(pc.ascii_lower(texts), "")
-        self.text, self.starts, self.ends, self.counts = word_spans(lower)
-        self.bounds = np.append(0, np.cumsum(pc.binary_length(lower).to_numpy(zero_copy_only=False), dtype=np.int64))
+        self.lower = lowered(texts)
+        self.text, self.starts, self.ends, self.counts = word_spans(self.lower)
         self.hashes = span_hashes(self.text, self.starts, self.ends)
         self.of = np.repeat(np.arange(len(self.counts)), self.counts)
 
-    def pairs(self) -> np.ndarray:
-        """Each text's direction by the square roots of its byte pairs' numbers, pairs hashed to 1024."""
-        n, pair = len(self.counts), (self.text[:-1].astype(np.int64) * 31 + self.text[1:] * 7) % 1024
-        of = np.repeat(np.arange(n), np.diff(self.bounds))
-        same = of[:-1] == of[1:]
-        found = np.sqrt(np.bincount(of[:-1][same] * 1024 + pair[same], minlength=n * 1024).reshape(n, 1024))
-        return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1)
-
     def kinds(self, centres: np.ndarray) -> np.ndarray:
         """Each text's kind."""
-        return np.argmax(self.pairs() @ centres.T, axis=1)
+        return np.argmax(byte_pairs(self.lower) @ centres.T, axis=1)
 
     def spelled(self, which: np.ndarray) -> list[bytes]:
         raw = memoryview(self.text)
@@ -226,6 +284,44 @@ class Words:
             yield Symbols(found.values[start - low :], found.contexts[:, start - low :], found.width), of[start : start + size]
 
 
+def _pieces(counts: np.ndarray, size: int = 512) -> pa.RecordBatch:
+    """``counts`` in pieces, without those that are all zero. Bytes of equal rank stand together, since they compress well."""
+    pieces = counts.astype(np.int64).reshape(-1, size)
+    some = np.flatnonzero(pieces.any(axis=1))
+    raw = [piece.view(np.uint8).reshape(size, 8).T.tobytes() for piece in pieces[some]]
+    return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(raw, pa.binary())], ["piece", "counts"])
+
+
+def _summed(found: DataFrame, shape: tuple[int, ...], size: int = 512) -> np.ndarray:
+    """The sum of all tasks' counts, given in pieces."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for piece, raw in zip(batch.column("piece").to_pylist(), batch.column("counts")):
+                counts = np.frombuffer(raw.as_buffer(), dtype=np.uint8).reshape(8, size).T.copy().view(np.int64).ravel()
+                sums[piece] = sums[piece] + counts if piece in sums else counts
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["piece", "counts"])
+
+    rows, total = found.repartition("piece").mapInArrow(run, PIECES).toArrow(), np.zeros((int(np.prod(shape)) // size, size), dtype=np.int64)
+    for piece, raw in zip(rows.column("piece").to_pylist(), rows.column("counts").to_pylist()):
+        total[piece] = np.frombuffer(raw, dtype=np.int64)
+    return total.reshape(shape)
+
+
+def _centres(learned: DataFrame) -> np.ndarray:
+    """The centres of the kinds of texts. Texts are first added up by their most frequent byte pair."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((PAIRS, PAIRS), dtype=np.int64)
+        for block in text_blocks(batches):
+            pairs = np.rint(byte_pairs(lowered(block.column("text"))) * 4096).astype(np.int64)
+            np.add.at(sums, np.argmax(pairs, axis=1), pairs)
+        yield _pieces(sums)
+
+    return cluster(_summed(learned.select("text").mapInArrow(run, PIECES), (PAIRS, PAIRS)).astype(float))
+
+
 def _vocabulary(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     """(word, times, kind) of all texts; ``times`` counts the occurrences in texts to learn from."""
 
@@ -251,7 +347,7 @@ def _vocabulary(docs: DataFrame, centres: np.ndarray) -> DataFrame:
             yield merged(parts)
 
     found = docs.select("text", "learn").mapInArrow(run, "word binary, times bigint, kind int")
-    return found.groupBy("word").agg(F.sum("times").alias("times"), F.max(F.struct("times", "kind"))["kind"].alias("kind"))
+    return found.groupBy("word").agg(F.sum("times").alias("times"), (F.max(F.col("times") * KINDS + F.col("kind")) % KINDS).cast("int").alias("kind"))
 
 
 def _hashed(vocabulary: DataFrame) -> DataFrame:
@@ -289,8 +385,8 @@ def _together(common: Known, more: Known) -> Known:
     return Known(*(np.insert(x, at, y) for x, y in zip(common, more))) if len(at) else common
 
 
-def _with_rare_words(rows: DataFrame, common: Broadcast, rare: DataFrame) -> DataFrame:
-    """``rows`` (key, text, learn) with ``rare``: hash, times and kind of each text's learned words that aren't common."""
+def _with_rare_words(rows: DataFrame, common: Broadcast, rare: DataFrame, centres: np.ndarray) -> DataFrame:
+    """``rows`` (key, text, learn) with each text's kind and ``rare``: hash, times and kind of its learned words that aren't common."""
     key = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -304,10 +400,11 @@ def _with_rare_words(rows: DataFrame, common: Broadcast, rare: DataFrame) -> Dat
             new[1:] = (of[1:] != of[:-1]) | (hashes[1:] != hashes[:-1])
             bounds = np.append(0, np.cumsum(np.bincount(of[new], minlength=n))).astype(np.int32)
             open_ = pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes[new].view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in ("key", "text", "learn")), pa.array(row + np.arange(n)), open_], ["key", "text", "learn", "row", "open"])
+            kinds = pa.array(words.kinds(centres).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([*(block.column(c) for c in ("key", "text", "learn")), kinds, pa.array(row + np.arange(n)), open_], ["key", "text", "learn", "kind", "row", "open"])
             row += n
 
-    placed = staged(rows.mapInArrow(run, f"key {key}, text string, learn boolean, row bigint, open array<bigint>"))
+    placed = staged(rows.mapInArrow(run, f"key {key}, text string, learn boolean, kind int, row bigint, open array<bigint>"))
     found = placed.select("row", F.explode("open").alias("hash")).join(rare, "hash")
     found = found.groupBy("row").agg(F.collect_list(F.struct("hash", "times", "kind")).alias("rare"))
     return staged(placed.drop("open").join(found, "row", "left").drop("row"))
@@ -318,50 +415,47 @@ def _known_in(block: pa.RecordBatch, common: Known, totals: np.ndarray) -> Known
     return _together(common, _known(block.column("rare").flatten(), totals))
 
 
-def _summed(found: DataFrame) -> np.ndarray:
-    """Counts of zeros and ones from rows (slot, n)."""
-    rows = found.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(2 * PREDICTORS << SLOT_BITS)
-    counts[rows.column("slot").to_numpy()] = rows.column("n").to_numpy()
-    return counts.reshape(2, -1)
-
-
-def _sparse(counts: np.ndarray) -> pa.RecordBatch:
-    slots = np.flatnonzero(counts)
-    return pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(counts.ravel()[slots].astype(np.int64))], ["slot", "n"])
-
+def _spelling(once: DataFrame, shape: tuple[int, ...], count: Callable[[np.ndarray, Symbols], None]) -> np.ndarray:
+    """What ``count`` adds up over the bytes of all words that were learned once."""
 
-def _spelling_counts(rare: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, PREDICTORS << SLOT_BITS))
+        counts = np.zeros(shape)
         for batch in batches:
             words, kinds = batch.column("word").to_pylist(), batch.column("kind").to_numpy()
             for start in range(0, len(words), 2048):
-                count_bits(counts, spelling(words[start : start + 2048], kinds[start : start + 2048])[0])
-        yield _sparse(counts)
+                count(counts, spelling(words[start : start + 2048], kinds[start : start + 2048])[0])
+        yield _pieces(counts)
 
-    return _summed(rare.select("word", "kind").mapInArrow(run, "slot int, n bigint"))
+    return _summed(once.select("word", "kind").mapInArrow(run, PIECES), shape)
 
 
-def _cell_counts(texts: DataFrame, common: Broadcast, totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _cells(learned: DataFrame, common: Broadcast, totals: np.ndarray, shape: tuple[int, ...], count: Callable[[np.ndarray, Symbols], None]) -> np.ndarray:
+    """What ``count`` adds up over the cells of all learned texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, common_ = np.zeros((2, PREDICTORS << SLOT_BITS)), Known(*common.value)
+        counts, common_ = np.zeros(shape), Known(*common.value)
         for block in text_blocks(batches):
             words, known = Words(block.column("text")), _known_in(block, common_, totals)
-            for cells, _ in words.cells(known.others, words.places(known), words.kinds(centres)):
-                count_bits(counts, cells)
-        yield _sparse(counts)
+            for cells, _ in words.cells(known.others, words.places(known), block.column("kind").to_numpy()):
+                count(counts, cells)
+        yield _pieces(counts)
+
+    return _summed(learned.select("text", "kind", "rare").mapInArrow(run, PIECES), shape)
 
-    return _summed(texts.select("text", "rare").mapInArrow(run, "slot int, n bigint"))
 
+def _learned(spark: SparkSession, width: int, add_up: Callable[..., np.ndarray]) -> Model:
+    """The model of symbols of ``width`` bits that ``add_up`` goes through: once to count them, once to see what follows each key."""
+    counts = add_up((2, PREDICTORS << SLOT_BITS), count_bits)
+    keys = spark.sparkContext.broadcast(_keys(counts, True))
+    return mix(counts, add_up((width, SEEN), lambda seen, symbols: count_keys(seen, keys.value, symbols))[:, : 2 * KEYS])
 
-def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id", text: str = "text", common_words: int = 500_000, fit_texts: int = 1000, fit_chars: int = 4000, fit_words: int = 20_000) -> DataFrame:
+
+def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id", text: str = "text", common_words: int = 500_000) -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score, bits_per_byte) of each text.
 
-    Counts are learned from all texts whose boolean column ``learn`` is true. Only the kinds of texts and the mixing
-    weights are fitted to samples: a passage of ``fit_chars`` characters from about ``fit_texts`` texts, and about
-    ``fit_words`` words. At most ``common_words`` words, the most frequent ones, are held by every task; the
-    scores don't depend on it. Tokens are the words (up to ASCII white space, A-Z in lower case) and one end; ``n_known``
+    Counts, kinds of texts and mixing weights are learned from the whole of all texts whose boolean column ``learn`` is
+    true. At most ``common_words`` words, the most frequent ones, are held by every task; the scores don't depend on
+    it. Tokens are the words (up to ASCII white space, A-Z in lower case) and one end; ``n_known``
     of them were learned. ``score`` is the model's log10 probability of the text, ``base_score`` that of word
     frequencies with one added to each count. Null and empty texts consist of the end; repeated rows get equal scores;
     without texts to learn from nothing is known.
@@ -372,12 +466,7 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id", text
     learned = rows.where("learn")
     texts = learned.count()
 
-    offset = F.pmod(F.xxhash64("key"), F.greatest(F.length("text") - fit_chars, F.lit(1))).cast("int") + 1
-    some = learned.where(F.pmod(F.xxhash64("key"), F.lit(max(1, texts // fit_texts))) == 0).limit(2 * fit_texts)
-    sample = some.select(F.coalesce(F.substring(F.col("text"), offset, F.lit(fit_chars)), F.lit("")).alias("text")).toArrow().column("text").combine_chunks()
-    passages = Words(sample)
-    centres = cluster(passages.pairs())
-
+    centres = _centres(learned)
     vocabulary = staged(_vocabulary(rows, centres))
     level = F.floor(F.log2("times") * 8).cast("int")
     levels = sorted(vocabulary.where("times > 0").groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("times").alias("times")).collect(), reverse=True)
@@ -387,26 +476,17 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id", text
     totals = _cell_totals(vocabulary)
     known = _known(_hashed(vocabulary.where(level >= least)).toArrow(), totals)
     common = spark.sparkContext.broadcast(tuple(known))
-    if different - (texts > 0) > len(known.hashes):
-        rare = _hashed(vocabulary.where((F.col("times") > 0) & (level < least)))
-        rows = _with_rare_words(rows, common, rare)
-        wanted = pa.table({"hash": np.unique(passages.hashes[passages.places(known) < 0]).view(np.int64)})
-        known = _together(known, _known(rare.join(F.broadcast(spark.createDataFrame(wanted)), "hash").toArrow(), totals))
-    else:
-        rows = rows.withColumn("rare", F.array().cast("array<struct<hash:bigint,times:bigint,kind:int>>"))
-
-    once = vocabulary.where("times = 1")
-    chosen = once.where(F.pmod(F.xxhash64("word"), F.lit(max(1, sum(r.words for r in levels if r.level < 1) // fit_words))) == 0).toArrow()
-    chosen_words, chosen_kinds = chosen.column("word").to_pylist(), chosen.column("kind").to_numpy()
-    speller = fit(_spelling_counts(once), [spelling(chosen_words[i : i + 256], chosen_kinds[i : i + 256])[0] for i in range(0, len(chosen_words), 256)])
-    writer = fit(_cell_counts(rows.where("learn"), common, totals, centres), [cells for cells, _ in passages.cells(known.others, passages.places(known), passages.kinds(centres), 2048)])
+    rare = _hashed(vocabulary.where((F.col("times") > 0) & (level < least)))
+    rows = _with_rare_words(rows, common, rare, centres)
+    speller = _learned(spark, 8, partial(_spelling, vocabulary.where("times = 1")))
+    writer = _learned(spark, CELL_BITS, partial(_cells, rows.where("learn"), common, totals))
     models = spark.sparkContext.broadcast((tuple(speller), tuple(writer)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (speller, writer), common_ = (Model(*m) for m in models.value), Known(*common.value)
         for block in text_blocks(batches):
             words, n, known = Words(block.column("text")), block.num_rows, _known_in(block, common_, totals)
-            places, kinds = words.places(known), words.kinds(centres)
+            places, kinds = words.places(known), block.column("kind").to_numpy()
             hit, rest = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
             at, who = places[hit], words.of[hit]
             bits = np.bincount(who, known.bits[at], n).astype(float)
@@ -421,7 +501,7 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id", text
             columns = [block.column("key"), *map(pa.array, (words.counts + 1, size, np.bincount(who, minlength=n), base, bits + np.log2(KINDS)))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "n_tokens", "size", "known", "base", "bits"])
 
-    scored = rows.select("key", "text", "rare").mapInArrow(add_up, f"key {key_type}, n_tokens bigint, size bigint, known bigint, base double, bits double")
+    scored = rows.select("key", "text", "kind", "rare").mapInArrow(add_up, f"key {key_type}, n_tokens bigint, size bigint, known bigint, base double, bits double")
     base_score = F.col("base") + float(np.log10(texts + 1)) - F.col("n_tokens") * float(np.log10(tokens + different + 1))
     return scored.select(
         F.col("key").alias(key), "n_tokens", (F.col("known") + int(texts > 0)).alias("n_known"),

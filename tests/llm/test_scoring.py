@@ -48,6 +48,20 @@ def test_scores_do_not_depend_on_how_many_words_every_task_holds(spark):
     assert np.allclose(few, all_, rtol=1e-6)
 
 
+def test_scores_do_not_depend_on_how_texts_are_dealt_over_tasks(spark):
+    docs = spark.createDataFrame(texts(random.Random(7), 200), SCHEMA)
+    one, other = (sorted((r.doc_id, r.n_known, r.base_score, r.score) for r in scoring.score_texts(d).collect()) for d in (docs.coalesce(1), docs.repartition(5, "text")))
+    assert np.allclose(one, other, rtol=1e-9)
+
+
+def test_weights_are_learned_from_every_word(spark, monkeypatch):
+    seen, mix = [], scoring.mix
+    monkeypatch.setattr(scoring, "mix", lambda counts, found: seen.append(found.sum(axis=1).tolist()) or mix(counts, found))
+    rows = [(1, "the cat " * 20_000, True), (2, "a dog", True), (3, "not learned", False)]
+    scoring.score_texts(spark.createDataFrame(rows, "doc_id long, text string, learn boolean"))
+    assert seen == [[len("a dog ")] * 8, [40_000 + 2 + 2] * scoring.CELL_BITS]
+
+
 def test_probabilities_add_up_to_one():
     words = [b"ab", b"ba", b""] * 20
     counts = np.zeros((2, scoring.PREDICTORS << scoring.SLOT_BITS))
