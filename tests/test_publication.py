@@ -73,6 +73,7 @@ def test_one_month_is_read_without_the_others(spark, sf001, tmp_path):
 def test_quality_report_uses_saved_counters(spark, sf001, tmp_path, monkeypatch):
     base = str(tmp_path / "tables")
     shutil.copytree(sf001, base, ignore=shutil.ignore_patterns("doc*", "emb*", "pages*", "lineitem*", "sensor*", "events*"))
+    Path(base).chmod(0o755)  # the copy of a read-only folder is read-only too
     tables = cleaning_jobs.Tables(spark, base)
     report = sorted(cleaning_jobs.quality_report(spark, base).collect(), key=str)
     with monkeypatch.context() as m:
