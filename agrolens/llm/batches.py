@@ -14,8 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
-_IS_WORD = np.ones(256, dtype=bool)
-_IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
 
 
 def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = 2 << 20) -> Iterator[pa.RecordBatch]:
@@ -56,7 +54,7 @@ def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
     text = np.frombuffer(data, dtype=np.uint8)[base : offsets[-1]] if data is not None and len(offsets) else np.zeros(0, np.uint8)
     bounds = offsets - base
     inside = np.zeros(len(text) + 1, dtype=bool)
-    inside[:-1] = _IS_WORD[text]
+    inside[:-1] = (text != 0x20) & (text - np.uint8(0x09) > 0x0D - 0x09)
     before = np.zeros(len(text) + 1, dtype=bool)
     before[1:] = inside[:-1]
     before[bounds] = False
@@ -70,7 +68,7 @@ def word_spans(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 def mixed(x: np.ndarray) -> np.ndarray:
     """A bijective mixing of 64-bit values in which every input bit reaches every output bit."""
     x = x ^ (x >> np.uint64(30))
-    x = x * np.uint64(0xBF58476D1CE4E5B9)
+    x *= np.uint64(0xBF58476D1CE4E5B9)
     x ^= x >> np.uint64(27)
     x *= np.uint64(0x94D049BB133111EB)
     return x ^ (x >> np.uint64(31))
@@ -100,25 +98,37 @@ _BASE = 0x5851F42D4C957F2D
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
 
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1), modulo 2**64."""
-    out = np.full(max(n, 1), base, dtype=np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)[:n]
+_POWERS: dict[int, np.ndarray] = {}
+
+
+def powers(base: int, n: int, kept: int = 4 << 20) -> np.ndarray:
+    """base**0 .. base**(n-1), modulo 2**64, not to be written to. Up to ``kept`` of them are kept for later calls."""
+    if n > len(_POWERS.get(base, ())):
+        out = np.full(max(n, 1), base, dtype=np.uint64)
+        out[0] = 1
+        out = np.multiply.accumulate(out)
+        if n > kept:
+            return out
+        _POWERS[base] = out
+    return _POWERS[base][:n] if n else np.zeros(0, dtype=np.uint64)
 
 
 def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the ranges [start, end) of ``values``: equal for equal content wherever it stands."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * powers(_BASE, len(values)), out=sums[1:])
+    np.multiply(values, powers(_BASE, len(values)), out=sums[1:])
+    np.cumsum(sums, out=sums)
     return mixed((sums[ends] - sums[starts]) * powers(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
-def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of the spans [start, end) of bytes: equal for equal content wherever it stands.
+def span_hashes(text: np.ndarray, starts: np.ndarray, ends: np.ndarray, part: int = 4096) -> np.ndarray:
+    """64-bit hashes of the spans [start, end) of bytes, given in order: equal for equal content wherever it stands.
 
-    Some long, very regular spans that differ have the same ``range_hashes``, so spans over 64 bytes are hashed one by one."""
-    hashes = range_hashes(_BYTES[text], starts, ends)
+    ``part`` spans are hashed at once, so that what is needed for them fits into a processor's cache. Some long, very regular spans that differ have the same ``range_hashes``, so spans over 64 bytes are hashed one by one."""
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    for i in range(0, len(starts), part):
+        first, last = starts[i : i + part], ends[i : i + part]
+        hashes[i : i + part] = range_hashes(_BYTES[text[first[0] : last[-1]]], first - first[0], last - first[0])
     for i in np.flatnonzero(ends - starts > 64).tolist():
         hashes[i] = xxhash.xxh3_64_intdigest(text[starts[i] : ends[i]])
     return hashes

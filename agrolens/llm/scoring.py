@@ -30,14 +30,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agrolens.llm.batches import mixed, span_hashes, text_blocks, word_spans
-from agrolens.llm.staging import staged
+from agrolens.llm.staging import DENSE, staged
 
 PREDICTORS, SLOT_BITS = 5, 18
 #: So many bits share a place in the tables.
 GROUP = 3
+#: The most symbols that a task adds up in 32 bits; each adds one to a place for each of its groups at most.
+MOST = 1 << 30
 #: Each predictor's log-odds are told apart in so many steps of such a width; step 0 stands for no odds.
 STEPS, WIDTHS = (13, 11, 9, 7, 7), (0.8, 1.0, 1.2, 1.5, 1.5)
-KEYS, KEY_BITS = int(np.prod(STEPS)), 20
+KEYS, STEP_BITS = int(np.prod(STEPS)), 4
 #: Room for the zeros and ones after each key, in whole pieces.
 SEEN = -(-2 * KEYS // 512) * 512
 #: The mixed odds weigh as much as so many occurrences of a key.
@@ -57,7 +59,7 @@ class Symbols(NamedTuple):
 
 
 class Model(NamedTuple):
-    """Each predictor's part of the keys, by slot and bits, and what a bit costs by its number, key and value."""
+    """Each predictor's steps, by slot and bits, and what a bit costs by its number, key and value."""
 
     keys: np.ndarray
     costs: np.ndarray
@@ -80,10 +82,10 @@ def _contexts(parts: list[np.ndarray]) -> np.ndarray:
     return np.stack([mixed(part.astype(np.uint64) + np.uint64((i + 1) << 56)) for i, part in enumerate(parts)])
 
 
-def _before(values: np.ndarray, first: np.ndarray, back: int, none: int = 0) -> np.ndarray:
-    """The values ``back`` places before, or ``none`` where that is before the place ``first``."""
+def _before(values: np.ndarray, nth: np.ndarray, back: int, none: int = 0) -> np.ndarray:
+    """The values ``back`` places before, or ``none`` for the first ``back`` values of a sequence; ``nth`` counts from 0 in each."""
     out = np.full(len(values), none, dtype=np.uint64)
-    out[back:] = np.where(np.arange(back, len(values)) - back >= first[back:], values[:-back], none)
+    np.copyto(out[back:], values[:-back], where=nth[back:] >= back, casting="unsafe")
     return out
 
 
@@ -92,75 +94,93 @@ def spelling(words: list[bytes], kinds: np.ndarray) -> tuple[Symbols, np.ndarray
     text = np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8)
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words)) + 1
     word = np.repeat(np.arange(len(words)), lengths)
-    first = (np.cumsum(lengths) - lengths)[word]
-    known, parts = np.zeros(len(text), dtype=np.uint64), []
+    nth = np.arange(len(text)) - (np.cumsum(lengths) - lengths)[word]
+    known, parts, symbols = np.zeros(len(text), dtype=np.uint64), [], text.astype(np.uint64) + np.uint64(1)
     for back in range(1, PREDICTORS + 1):
-        known = known * np.uint64(257) + _before(text.astype(np.uint64) + np.uint64(1), first, back)
+        known = known * np.uint64(257) + _before(symbols, nth, back)
         parts.append(known * np.uint64(KINDS) + kinds[word].astype(np.uint64) if back <= 2 else known)
     return Symbols(text, _contexts(parts), 8), word
 
 
 def cell_sequence(cells: np.ndarray, hashes: np.ndarray, first: np.ndarray, text_kinds: np.ndarray) -> Symbols:
     """The cells of texts' words and ends; ``hashes`` are the words' own, ``first`` where each one's text starts."""
-    one, two, three, four = (_before(cells, first, back, 1 << CELL_BITS) for back in range(1, 5))
-    kinds = ((one >> np.uint64(5)) * np.uint64(64) + (two >> np.uint64(5))) * np.uint64(4096) + (three >> np.uint64(5)) * np.uint64(64) + (four >> np.uint64(5))
-    return Symbols(cells, _contexts([text_kinds, one * np.uint64(KINDS) + text_kinds.astype(np.uint64), kinds, one * np.uint64(1024) + two, _before(hashes, first, 1) >> np.uint64(8)]), CELL_BITS)
+    nth = np.arange(len(cells)) - first
+    one, two, three = (_before(cells, nth, back, 1 << CELL_BITS) for back in range(1, 4))
+    kinds = ((one >> np.uint64(5)) * np.uint64(64) + (two >> np.uint64(5))) * np.uint64(4096) + (three >> np.uint64(5)) * np.uint64(64) + (_before(cells, nth, 4, 1 << CELL_BITS) >> np.uint64(5))
+    return Symbols(cells, _contexts([text_kinds, one * np.uint64(KINDS) + text_kinds.astype(np.uint64), kinds, one * np.uint64(1024) + two, _before(hashes, nth, 1) >> np.uint64(8)]), CELL_BITS)
 
 
-def _groups(symbols: Symbols) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The symbols' bits in groups of ``GROUP``: the first bit's number, the predictors' slots for the group, and its bits.
+def _groups(symbols: Symbols) -> Iterator[tuple[int, np.ndarray, Iterator[np.ndarray]]]:
+    """The symbols' bits in groups of ``GROUP``: the first bit's number, the group's bits, and its slots for each predictor.
+
+    The number is negative where the first group is filled up with zeros in front. Predictors come one by one, so that a
+    processor's cache holds the part of the tables that is in use."""
+    values = symbols.values.astype(np.uint64)
+
+    def slots(before: np.ndarray) -> Iterator[np.ndarray]:
+        for i, context in enumerate(symbols.contexts):
+            slot = context ^ before
+            slot *= np.uint64(0xD6E8FEB86659FD93)
+            slot >>= np.uint64(64 - SLOT_BITS + GROUP)
+            slot <<= np.uint64(GROUP)
+            slot += np.uint64(i << SLOT_BITS)
+            yield slot.view(np.int64)
 
-    The number is negative where the first group is filled up with zeros in front."""
-    base = (np.arange(PREDICTORS) << SLOT_BITS)[:, None]
     for left in range((symbols.width - 1) // GROUP * GROUP, -1, -GROUP):
-        before = (symbols.values.astype(np.uint64) >> np.uint64(left + GROUP)) + np.uint64(1 << 32 + left)
-        slots = (symbols.contexts ^ before * np.uint64(0x9E3779B97F4A7C15)) * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(64 - SLOT_BITS + GROUP)
-        yield symbols.width - GROUP - left, (slots.astype(np.int64) << GROUP) + base, symbols.values.astype(np.int64) >> left & (1 << GROUP) - 1
+        before = (values >> np.uint64(left + GROUP)) + np.uint64(1 << 32 + left)
+        yield symbols.width - GROUP - left, (values >> np.uint64(left)).view(np.int64) & (1 << GROUP) - 1, slots(before * np.uint64(0x9E3779B97F4A7C15))
 
 
 def count_bits(counts: np.ndarray, symbols: Symbols) -> None:
     """Add the last bit of each of the symbols' groups to ``counts``, zeros first and ones second."""
-    flat = counts.reshape(-1)
-    for _, slots, bits in _groups(symbols):
-        np.add.at(flat, (slots + ((1 << GROUP - 1) + (bits >> 1) + (bits & 1) * (PREDICTORS << SLOT_BITS))).ravel(), 1.0)
+    flat, one = counts.reshape(-1), counts.dtype.type(1)
+    for _, bits, slots in _groups(symbols):
+        last = (1 << GROUP - 1) + (bits >> 1) + (bits & 1) * (PREDICTORS << SLOT_BITS)
+        for slot in slots:
+            slot += last
+            np.add.at(flat, slot, one)
 
 
 def _keys(counts: np.ndarray, others: bool) -> np.ndarray:
-    """For each predictor's slots and a group's bits: the steps of the log-odds of each of these bits, in ``KEY_BITS`` each.
+    """For each predictor's slots and a group's bits: the steps of the log-odds of each of these bits, in ``STEP_BITS`` each.
 
-    The predictors' numbers add up to the keys of all their steps. With ``others``, each bit is predicted from all
-    occurrences but one of its own."""
+    With ``others``, each bit is predicted from all occurrences but one of its own."""
     counts = counts.reshape(2, PREDICTORS, -1, 1 << GROUP).astype(float)
     for node in range((1 << GROUP - 1) - 1, 0, -1):
         for one in (0, 1):
             counts[one, ..., node] = counts[..., 2 * node + one].sum(axis=0)
-    keys = np.zeros(counts.shape[1:], dtype=np.int64)
+    keys = np.zeros(counts.shape[1:], dtype=np.uint16)
     for bit in range(GROUP):
         for path in range(2 << bit):
             zeros, ones = (np.maximum(counts[one, ..., (2 << bit) + path >> 1] - (others and path & 1 == one), 0) for one in (0, 1))
             odds = np.log((ones + 0.4) / (zeros + 0.4))
             for i, (steps, width) in enumerate(zip(STEPS, WIDTHS)):
                 half = steps // 2
-                step = np.where(odds[i] == 0, 0, np.clip(np.floor(odds[i] / width), -half, half - 1) + half + 1).astype(np.int64)
+                step = np.where(odds[i] == 0, 0, np.clip(np.floor(odds[i] / width), -half, half - 1) + half + 1).astype(np.uint16)
                 values = slice(path << GROUP - 1 - bit, path + 1 << GROUP - 1 - bit)
-                keys[i, :, values] += (step * int(np.prod(STEPS[:i])) << KEY_BITS * bit)[:, None]
+                keys[i, :, values] += (step << STEP_BITS * bit)[:, None]
     return keys.ravel()
 
 
 def _keyed_bits(keys: np.ndarray, symbols: Symbols) -> Iterator[tuple[int, np.ndarray]]:
-    """For each of the symbols' bits: its number, and for each symbol twice its key, plus one if the bit is set."""
-    for first, slots, bits in _groups(symbols):
-        found = keys.take(slots[0] + bits)
-        for i in range(1, PREDICTORS):
-            found += keys.take(slots[i] + bits)
+    """For each of the symbols' bits: its number, and for each symbol twice its key, plus one if the bit is set.
+
+    A key is the number whose digits are all predictors' steps."""
+    for first, bits, slots in _groups(symbols):
+        found = np.zeros((GROUP, len(bits)), dtype=np.uint16)
+        for i, slot in enumerate(slots):
+            slot += bits
+            steps = keys.take(slot)
+            for bit in range(GROUP):
+                found[bit] += (steps >> STEP_BITS * bit & (1 << STEP_BITS) - 1) * np.uint16(np.prod(STEPS[:i]))
         for bit in range(max(0, -first), GROUP):
-            yield first + bit, (found >> KEY_BITS * bit & (1 << KEY_BITS) - 1) * 2 + (bits >> GROUP - 1 - bit & 1)
+            yield first + bit, found[bit].astype(np.int64) * 2 + (bits >> GROUP - 1 - bit & 1)
 
 
 def count_keys(seen: np.ndarray, keys: np.ndarray, symbols: Symbols) -> None:
     """Add to ``seen`` how often each bit was 0 or 1 after each key."""
     for bit, found in _keyed_bits(keys, symbols):
-        np.add.at(seen[bit], found, 1.0)
+        np.add.at(seen[bit], found, seen.dtype.type(1))
 
 
 def symbol_bits(model: Model, symbols: Symbols) -> np.ndarray:
@@ -240,11 +260,44 @@ def byte_pairs(texts: pa.Array) -> np.ndarray:
     for i, text in enumerate(texts):
         raw = np.frombuffer(text.as_buffer(), dtype=np.uint8).astype(np.uint16)
         if len(raw) > 1:
-            found[i] = np.bincount((raw[:-1] * np.uint16(31) + raw[1:] * np.uint16(7)) % np.uint16(PAIRS), minlength=PAIRS)
+            found[i] = np.bincount(raw[:-1] * np.uint16(31) + raw[1:] * np.uint16(7) & np.uint16(PAIRS - 1), minlength=PAIRS)
     found = np.sqrt(found)
     return found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1)
 
 
+class Places:
+    """Finds hashes among others, which are in order, from where those with the same leading bits begin."""
+
+    def __init__(self, hashes: np.ndarray) -> None:
+        bits = len(hashes).bit_length() + 1
+        self.number, self.shift = len(hashes), np.uint64(64 - bits)
+        self.hashes = np.append(hashes, np.uint64((1 << 64) - 1))
+        self.begin = np.zeros((1 << bits) + 1, dtype=np.int64)
+        np.cumsum(np.bincount((hashes >> self.shift).view(np.int64), minlength=1 << bits), out=self.begin[1:])
+
+    def of(self, wanted: np.ndarray) -> np.ndarray:
+        """Each wanted hash's place, or -1."""
+        at = self.begin.take((wanted >> self.shift).view(np.int64))
+        found = self.hashes.take(at)
+        after = np.flatnonzero(found < wanted)
+        while len(after):
+            at[after] += 1
+            found[after] = self.hashes.take(at[after])
+            after = after[found[after] < wanted[after]]
+        return np.where((found == wanted) & (at < self.number), at, -1)
+
+
+def _grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which equal keys stand together, and where each key begins in it.
+
+    Keys are sorted by their leading bits, with their places in the others. In the rare case that different keys have the
+    same leading bits, a key may begin more than once."""
+    low = np.uint64(len(keys).bit_length())
+    order = (np.sort((keys >> low << low) + np.arange(len(keys), dtype=np.uint64)) & np.uint64((1 << int(low)) - 1)).view(np.int64)
+    found = keys[order]
+    return order, np.flatnonzero(np.append(np.ones(min(1, len(keys)), dtype=bool), found[1:] != found[:-1]))
+
+
 class Words:
     """The words of some texts, in lower case, each text with an end after its words."""
 
@@ -262,14 +315,13 @@ class Words:
         raw = memoryview(self.text)
         return [bytes(raw[s:e]) for s, e in zip(self.starts[which].tolist(), self.ends[which].tolist())]
 
-    def places(self, common: Known) -> np.ndarray:
-        """Each word's place among the given words, or -1."""
-        if not len(common.hashes):
-            return np.full(len(self.hashes), -1)
-        at = np.minimum(np.searchsorted(common.hashes, self.hashes), len(common.hashes) - 1)
-        return np.where(common.hashes[at] == self.hashes, at, -1)
+    def taken(self, which: np.ndarray) -> pa.Array:
+        """The same words as ``spelled``, as a binary column."""
+        stops = np.append(0, np.cumsum(self.ends[which] - self.starts[which]))
+        at = np.arange(stops[-1]) + np.repeat(self.starts[which] - stops[:-1], np.diff(stops))
+        return pa.Array.from_buffers(pa.binary(), len(which), [None, pa.py_buffer(stops.astype(np.int32)), pa.py_buffer(self.text[at])])
 
-    def cells(self, cells: np.ndarray, places: np.ndarray, kinds: np.ndarray, size: int = 1 << 14) -> Iterator[tuple[Symbols, np.ndarray]]:
+    def cells(self, cells: np.ndarray, places: np.ndarray, kinds: np.ndarray, size: int = 1 << 16) -> Iterator[tuple[Symbols, np.ndarray]]:
         """The cells of all words and ends in parts of bounded size, and each one's text.
 
         ``cells`` are those of the known words, ``places`` says which of these each word is,
@@ -286,12 +338,24 @@ class Words:
 
 def _pieces(counts: np.ndarray, size: int = 512) -> pa.RecordBatch:
     """``counts`` in pieces, without those that are all zero. Bytes of equal rank stand together, since they compress well."""
-    pieces = counts.astype(np.int64).reshape(-1, size)
+    pieces = counts.reshape(-1, size)
     some = np.flatnonzero(pieces.any(axis=1))
-    raw = [piece.view(np.uint8).reshape(size, 8).T.tobytes() for piece in pieces[some]]
+    raw = [piece.view(np.uint8).reshape(size, -1).T.tobytes() for piece in pieces[some]]
     return pa.RecordBatch.from_arrays([pa.array(some.astype(np.int32)), pa.array(raw, pa.binary())], ["piece", "counts"])
 
 
+def _tallied(parts: Iterator[Symbols], shape: tuple[int, ...], count: Callable[[np.ndarray, Symbols], None]) -> Iterator[pa.RecordBatch]:
+    """What ``count`` adds up over all parts, in pieces."""
+    counts, number = np.zeros(shape, dtype=np.uint32), 0
+    for symbols in parts:
+        if number + len(symbols.values) > MOST:
+            yield _pieces(counts)
+            counts[:], number = 0, 0
+        count(counts, symbols)
+        number += len(symbols.values)
+    yield _pieces(counts)
+
+
 def _summed(found: DataFrame, shape: tuple[int, ...], size: int = 512) -> np.ndarray:
     """The sum of all tasks' counts, given in pieces."""
 
@@ -299,7 +363,8 @@ def _summed(found: DataFrame, shape: tuple[int, ...], size: int = 512) -> np.nda
         sums = {}
         for batch in batches:
             for piece, raw in zip(batch.column("piece").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(raw.as_buffer(), dtype=np.uint8).reshape(8, size).T.copy().view(np.int64).ravel()
+                ranks = np.frombuffer(raw.as_buffer(), dtype=np.uint8).reshape(-1, size)
+                counts = ranks.T.copy().view(f"u{len(ranks)}").ravel().astype(np.int64)
                 sums[piece] = sums[piece] + counts if piece in sums else counts
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array([x.tobytes() for x in sums.values()], pa.binary())], ["piece", "counts"])
 
@@ -327,18 +392,23 @@ def _vocabulary(docs: DataFrame, centres: np.ndarray) -> DataFrame:
 
     def merged(parts: list[tuple]) -> pa.RecordBatch:
         keys, times, kinds = (np.concatenate([p[i] for p in parts]) for i in range(3))
-        _, first, nth = np.unique(keys, return_index=True, return_inverse=True)
+        order, begin = _grouped(keys)
+        first = order[begin]
         words = pa.concat_arrays([p[3] for p in parts]).take(pa.array(first))
-        return pa.RecordBatch.from_arrays([words, pa.array(np.bincount(nth, times, len(first)).astype(np.int64)), pa.array(kinds[first].astype(np.int32))], ["word", "times", "kind"])
+        return pa.RecordBatch.from_arrays([words, pa.array(np.add.reduceat(times[order], begin)), pa.array(kinds[first].astype(np.int32))], ["word", "times", "kind"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, held = [], 0
         for block in text_blocks(batches):
             words = Words(block.column("text"))
             kinds = words.kinds(centres)[words.of]
-            learn = block.column("learn").to_numpy(zero_copy_only=False).astype(float)[words.of]
-            keys, first, nth = np.unique(words.hashes + mixed(kinds.astype(np.uint64) + np.uint64(1)), return_index=True, return_inverse=True)
-            parts.append((keys, np.bincount(nth, learn, len(first)), kinds[first], pa.array(words.spelled(first), pa.binary())))
+            if not len(words.hashes):
+                continue
+            learn = block.column("learn").to_numpy(zero_copy_only=False).astype(np.int64)[words.of]
+            keys = words.hashes + mixed(np.arange(1, KINDS + 1, dtype=np.uint64))[kinds]
+            order, begin = _grouped(keys)
+            first = order[begin]
+            parts.append((keys[first], np.add.reduceat(learn[order], begin), kinds[first], words.taken(first)))
             held += len(first)
             if held > 500_000:
                 yield merged(parts)
@@ -380,20 +450,15 @@ def _known(words: pa.StructArray | pa.Table, totals: np.ndarray) -> Known:
     return Known(hashes, times, cells, np.log2(totals[cells] / times), np.where(times > 1, kinds * 32 + digits(times - 1), SPELLED))
 
 
-def _together(common: Known, more: Known) -> Known:
-    at = np.searchsorted(common.hashes, more.hashes)
-    return Known(*(np.insert(x, at, y) for x, y in zip(common, more))) if len(at) else common
-
-
 def _with_rare_words(rows: DataFrame, common: Broadcast, rare: DataFrame, centres: np.ndarray) -> DataFrame:
     """``rows`` (key, text, learn) with each text's kind and ``rare``: hash, times and kind of its learned words that aren't common."""
     key = rows.schema["key"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_, row = Known(*common.value), TaskContext.get().partitionId() << 40
+        places, row = Places(common.value[0]), TaskContext.get().partitionId() << 40
         for block in text_blocks(batches):
             words, n = Words(block.column("text")), block.num_rows
-            rest = np.flatnonzero(words.places(common_) < 0)
+            rest = np.flatnonzero(places.of(words.hashes) < 0)
             rest = rest[np.lexsort((words.hashes[rest], words.of[rest]))]
             of, hashes = words.of[rest], words.hashes[rest]
             new = np.ones(len(rest), dtype=bool)
@@ -404,43 +469,45 @@ def _with_rare_words(rows: DataFrame, common: Broadcast, rare: DataFrame, centre
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in ("key", "text", "learn")), kinds, pa.array(row + np.arange(n)), open_], ["key", "text", "learn", "kind", "row", "open"])
             row += n
 
-    placed = staged(rows.mapInArrow(run, f"key {key}, text string, learn boolean, kind int, row bigint, open array<bigint>"))
+    placed = staged(rows.mapInArrow(run, f"key {key}, text string, learn boolean, kind int, row bigint, open array<bigint>"), **DENSE)
     found = placed.select("row", F.explode("open").alias("hash")).join(rare, "hash")
     found = found.groupBy("row").agg(F.collect_list(F.struct("hash", "times", "kind")).alias("rare"))
-    return staged(placed.drop("open").join(found, "row", "left").drop("row"))
+    return staged(placed.drop("open").join(found, "row", "left").drop("row"), **DENSE)
 
 
-def _known_in(block: pa.RecordBatch, common: Known, totals: np.ndarray) -> Known:
-    """The common words and the block's rare ones."""
-    return _together(common, _known(block.column("rare").flatten(), totals))
+def _found(blocks: Iterator[pa.RecordBatch], common: Known, totals: np.ndarray) -> Iterator[tuple[pa.RecordBatch, Words, Callable[[str], np.ndarray], np.ndarray]]:
+    """Each block, its words, what is known by name of the common words and then the block's rare ones, and each word's place among these or -1."""
+    places = Places(common.hashes)
+    for block in blocks:
+        words, rare = Words(block.column("text")), _known(block.column("rare").flatten(), totals)
+        at = places.of(words.hashes)
+        rest = np.flatnonzero(at < 0)
+        more = Places(rare.hashes).of(words.hashes[rest])
+        at[rest] = np.where(more < 0, -1, more + len(common.hashes))
+        yield block, words, lambda name, rare=rare: np.concatenate([getattr(common, name), getattr(rare, name)]), at
 
 
 def _spelling(once: DataFrame, shape: tuple[int, ...], count: Callable[[np.ndarray, Symbols], None]) -> np.ndarray:
     """What ``count`` adds up over the bytes of all words that were learned once."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(shape)
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Symbols]:
         for batch in batches:
             words, kinds = batch.column("word").to_pylist(), batch.column("kind").to_numpy()
-            for start in range(0, len(words), 2048):
-                count(counts, spelling(words[start : start + 2048], kinds[start : start + 2048])[0])
-        yield _pieces(counts)
+            for start in range(0, len(words), 8192):
+                yield spelling(words[start : start + 8192], kinds[start : start + 8192])[0]
 
-    return _summed(once.select("word", "kind").mapInArrow(run, PIECES), shape)
+    return _summed(once.select("word", "kind").mapInArrow(lambda batches: _tallied(parts(batches), shape, count), PIECES), shape)
 
 
 def _cells(learned: DataFrame, common: Broadcast, totals: np.ndarray, shape: tuple[int, ...], count: Callable[[np.ndarray, Symbols], None]) -> np.ndarray:
     """What ``count`` adds up over the cells of all learned texts."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, common_ = np.zeros(shape), Known(*common.value)
-        for block in text_blocks(batches):
-            words, known = Words(block.column("text")), _known_in(block, common_, totals)
-            for cells, _ in words.cells(known.others, words.places(known), block.column("kind").to_numpy()):
-                count(counts, cells)
-        yield _pieces(counts)
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Symbols]:
+        for block, words, known, places in _found(text_blocks(batches), Known(*common.value), totals):
+            for cells, _ in words.cells(known("others"), places, block.column("kind").to_numpy()):
+                yield cells
 
-    return _summed(learned.select("text", "kind", "rare").mapInArrow(run, PIECES), shape)
+    return _summed(learned.select("text", "kind", "rare").mapInArrow(lambda batches: _tallied(parts(batches), shape, count), PIECES), shape)
 
 
 def _learned(spark: SparkSession, width: int, add_up: Callable[..., np.ndarray]) -> Model:
@@ -467,7 +534,7 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id", text
     texts = learned.count()
 
     centres = _centres(learned)
-    vocabulary = staged(_vocabulary(rows, centres))
+    vocabulary = staged(_vocabulary(rows, centres), **DENSE)
     level = F.floor(F.log2("times") * 8).cast("int")
     levels = sorted(vocabulary.where("times > 0").groupBy(level.alias("level")).agg(F.count("*").alias("words"), F.sum("times").alias("times")).collect(), reverse=True)
     tokens, different = texts + sum(r.times for r in levels), (texts > 0) + sum(r.words for r in levels)
@@ -483,21 +550,20 @@ def score_texts(docs: DataFrame, learn: str = "learn", key: str = "doc_id", text
     models = spark.sparkContext.broadcast((tuple(speller), tuple(writer)))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (speller, writer), common_ = (Model(*m) for m in models.value), Known(*common.value)
-        for block in text_blocks(batches):
-            words, n, known = Words(block.column("text")), block.num_rows, _known_in(block, common_, totals)
-            places, kinds = words.places(known), block.column("kind").to_numpy()
+        speller, writer = (Model(*m) for m in models.value)
+        for block, words, known, places in _found(text_blocks(batches), Known(*common.value), totals):
+            n, kinds = block.num_rows, block.column("kind").to_numpy()
             hit, rest = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
             at, who = places[hit], words.of[hit]
-            bits = np.bincount(who, known.bits[at], n).astype(float)
-            for cells, of in words.cells(known.cells, places, kinds):
+            bits = np.bincount(who, known("bits")[at], n).astype(float)
+            for cells, of in words.cells(known("cells"), places, kinds):
                 bits += np.bincount(of, symbol_bits(writer, cells), n)
-            for start in range(0, len(rest), 2048):
-                part = rest[start : start + 2048]
+            for start in range(0, len(rest), 8192):
+                part = rest[start : start + 8192]
                 symbols, word = spelling(words.spelled(part), kinds[words.of[part]])
                 bits += np.bincount(words.of[part][word], symbol_bits(speller, symbols), n)
             size = np.bincount(words.of, words.ends - words.starts + 1, n).astype(np.int64) + 1
-            base = np.bincount(who, np.log10(known.times[at] + 1.0), n).astype(float)
+            base = np.bincount(who, np.log10(known("times")[at] + 1.0), n).astype(float)
             columns = [block.column("key"), *map(pa.array, (words.counts + 1, size, np.bincount(who, minlength=n), base, bits + np.log2(KINDS)))]
             yield pa.RecordBatch.from_arrays(columns, ["key", "n_tokens", "size", "known", "base", "bits"])
 

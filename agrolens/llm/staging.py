@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from agrolens.workspace import checkpoint_root
 
 
-def staged(df: DataFrame) -> DataFrame:
-    """Write ``df`` as Parquet under the shared checkpoint folder and read it back with its lineage cut."""
+#: Options for tables that hold whole texts: about a quarter smaller than by default, for little more time.
+DENSE = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+
+def staged(df: DataFrame, **options: str) -> DataFrame:
+    """Write ``df`` as Parquet, with the writer's ``options``, under the shared checkpoint folder and read it back with its lineage cut."""
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/agrolens-llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

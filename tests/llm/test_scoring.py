@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from agrolens.llm import scoring
+from agrolens.llm.batches import span_hashes, word_spans
 
 SCHEMA = "doc_id long, text string, learn boolean, hash string, bits string"
 
@@ -87,3 +88,36 @@ def test_nothing_to_learn_from(spark):
     got = {r.doc_id: r for r in scoring.score_texts(rows).collect()}
     assert (got[1].n_tokens, got[1].n_known, got[1].train_tokens, got[1].base_score) == (3, 0, 0, 0.0)
     assert scoring.score_texts(rows.limit(0)).count() == 0
+
+
+def test_places_of_hashes():
+    rng = np.random.default_rng(1)
+    hashes = np.unique(np.append(rng.integers(0, 1 << 64, 3000, dtype=np.uint64), np.arange(50, dtype=np.uint64)))
+    wanted = np.concatenate([hashes[::-3], hashes + np.uint64(1), np.array([0, (1 << 64) - 1], dtype=np.uint64)])
+    at = {h: i for i, h in enumerate(hashes.tolist())}
+    assert scoring.Places(hashes).of(wanted).tolist() == [at.get(h, -1) for h in wanted.tolist()]
+    assert scoring.Places(hashes[:0]).of(wanted[-2:]).tolist() == [-1, -1]
+
+
+def test_tasks_count_in_small_tables_without_overflow(monkeypatch):
+    parts = [scoring.spelling([b"ab", b"ba", b""] * n, np.zeros(3 * n, dtype=int))[0] for n in (20, 30, 40)]
+    shape = (2, scoring.PREDICTORS << scoring.SLOT_BITS)
+    whole, = scoring._tallied(iter(parts), shape, scoring.count_bits)
+    monkeypatch.setattr(scoring, "MOST", 400)
+    some = list(scoring._tallied(iter(parts), shape, scoring.count_bits))
+
+    def total(batches):
+        found = Counter()
+        for piece, raw in (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns))):
+            counts = np.frombuffer(raw, np.uint8).reshape(4, -1).T.copy().view(np.uint32).ravel()
+            found.update({(piece, i): int(counts[i]) for i in np.flatnonzero(counts)})
+        return found
+
+    assert len(some) == 2 and total(some) == total([whole])
+    assert scoring._keys(np.zeros(shape, dtype=np.uint32), True).itemsize == 2
+
+
+def test_word_hashes_do_not_depend_on_the_parts_they_are_made_in():
+    text, starts, ends, _ = word_spans(pa.array(["one two " * 30, None, "", "x" * 100 + " two one"]))
+    whole, parts = span_hashes(text, starts, ends), span_hashes(text, starts, ends, 7)
+    assert (whole == parts).all() and len(set(whole.tolist())) == 3
